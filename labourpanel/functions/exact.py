@@ -2,7 +2,7 @@
 
 Published figures are decimals, so their means and ratios often fall exactly on a rounding tie. Floating point
 lands just beside the tie (32.3 thousand persons become 32299), and Spark's decimal division rounds early. An
-:class:`Exact` figure therefore carries a fraction of two whole numbers, and divides only when it is rounded.
+:class:`Exact` figure therefore carries a fraction of two whole numbers, which settles every such case.
 
 A fraction that outgrows 38 digits does not fail the job: rounding then uses the double that travels with it.
 """
@@ -21,6 +21,9 @@ WHOLE = "decimal(38,0)"
 # Floating-point input is read as a decimal with this many places.
 FLOAT_PLACES = 9
 
+# Where only the double is left, whatever lies this many places beyond the last one shown is taken for noise.
+FALLBACK_PLACES = 7
+
 # Fractions are summed over this common denominator. It holds exactly any mean of up to 30 two-place figures, or
 # of any number of copies, and every other fraction to within 3e-15.
 COMMON_DENOMINATOR = math.lcm(*range(1, 31)) * 100
@@ -87,12 +90,19 @@ class Exact:
         top = F.try_multiply(self.top, other.bottom)
         return Exact(top, F.try_multiply(self.bottom, other.top), F.try_divide(self.approx, other.approx))
 
+    def _mean_numerator(self, where: Column | None) -> Exact:
+        """Aggregate: the mean of the figures' numerators over the common denominator."""
+        numerator = F.try_divide(self.top * F.lit(COMMON_DENOMINATOR), self.bottom).cast(WHOLE)
+        counted = self.approx.isNotNull() if where is None else self.approx.isNotNull() & where
+        return Exact.fraction(F.sum(F.when(counted, numerator)), F.count_if(counted))
+
     def mean(self, where: Column | None = None) -> Exact:
         """Aggregate: the unweighted mean of the non-null figures, optionally of some rows only."""
-        parts = F.try_divide(self.top * F.lit(COMMON_DENOMINATOR), self.bottom).cast(WHOLE)
-        present = self.approx.isNotNull()
-        counted = present if where is None else present & where
-        return Exact.fraction(F.sum(F.when(counted, parts)), F.count_if(counted).cast(WHOLE) * COMMON_DENOMINATOR)
+        return self._mean_numerator(where) / COMMON_DENOMINATOR
+
+    def mean_difference(self, first: Column | None, second: Column | None) -> Exact:
+        """Aggregate: one :meth:`mean` less another, in half the digits that subtracting the two would take."""
+        return (self._mean_numerator(first) - self._mean_numerator(second)) / COMMON_DENOMINATOR
 
 
 Figure = Exact | str
@@ -105,16 +115,19 @@ def _as_exact(figure: Figure | int) -> Exact:
     return Exact.unpack(figure) if isinstance(figure, str) else figure
 
 
-def _leading_digits(figure: Exact, places: int) -> tuple[Column, Column]:
-    """The figure cut off after ``places`` decimal places, and whether anything was cut."""
-    if not 0 <= places <= 6:
-        raise ValueError("Exact figures can be rounded to between 0 and 5 places.")
-    unit = F.lit(10**places)
-    scaled = F.try_multiply(figure.top, unit)
-    rest = F.try_mod(scaled, figure.bottom)
-    digits = F.try_divide(scaled - rest, F.try_multiply(figure.bottom, unit))
-    fallback = figure.approx.try_cast("decimal(38,6)")
-    return F.when(figure.approx.isNotNull(), F.coalesce(digits, fallback)), rest != 0
+def _stand_in(figure: Figure, places: int) -> Column:
+    """A double that rounds and truncates just as the figure times ``10^places`` would.
+
+    Floating point finds the nearest multiple of one half. Whole-number products then tell whether the figure lies
+    below, on or above it, which takes no slow decimal division.
+    """
+    figure = _as_exact(figure)
+    top, bottom = F.try_multiply(figure.top, F.lit(2 * 10**places)), figure.bottom.cast("double")
+    halves = F.rint(F.try_divide(top.cast("double"), bottom))
+    excess = F.try_subtract(top, F.try_multiply(halves.try_cast("bigint").cast(WHOLE), figure.bottom))
+    side = F.signum(excess.cast("double") * bottom)
+    without_noise = F.round(figure.approx * 10**places, FALLBACK_PLACES)
+    return F.when(figure.approx.isNotNull(), F.coalesce(halves / 2 + side / 4, without_noise))
 
 
 def unrounded(figure: Figure) -> Column:
@@ -124,15 +137,14 @@ def unrounded(figure: Figure) -> Column:
 
 def truncate(figure: Figure) -> Column:
     """The figure cut toward zero, as a bigint."""
-    return _leading_digits(_as_exact(figure), 0)[0].cast("bigint")
+    return _stand_in(figure, 0).cast("bigint")
 
 
 def round_sql(figure: Figure, places: int = 0) -> Column:
-    """The figure as a decimal, with ties rounded away from zero as SQL databases do."""
-    return F.round(_leading_digits(_as_exact(figure), places + 1)[0], places)
+    """The figure with ties rounded away from zero, as SQL databases do. Zero is never negative."""
+    return F.round(_stand_in(figure, places)) / 10**places + 0.0
 
 
 def round_even(figure: Figure, places: int = 0) -> Column:
-    """The figure as a decimal, with ties rounded to the even neighbour."""
-    digits, was_cut = _leading_digits(_as_exact(figure), places + 1)
-    return F.when(was_cut, F.round(digits, places)).otherwise(F.bround(digits, places))
+    """The figure with ties rounded to the even neighbour. Zero is never negative."""
+    return F.rint(_stand_in(figure, places)) / 10**places + 0.0

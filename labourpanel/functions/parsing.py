@@ -25,6 +25,11 @@ def coerce_number(text: Column) -> Column:
     return plain_number(F.trim(text))
 
 
+def as_double(text: Column) -> Column:
+    """Any JSON number as a double. Other text, ``NaN`` included, becomes null."""
+    return F.nanvl(text.try_cast("double"), F.lit(None))
+
+
 def is_strict_number(text: Column, sentinel: str = NOT_AVAILABLE) -> Column:
     """Strict check: true only for a plain decimal or the sentinel, so that junk is never taken for a gap."""
     return F.coalesce((text == sentinel) | text.rlike(PLAIN_DECIMAL), F.lit(False))

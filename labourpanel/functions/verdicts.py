@@ -5,7 +5,7 @@ from typing import Literal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from labourpanel.functions.exact import Figure, round_even
+from labourpanel.functions.exact import Figure, round_even, unrounded
 
 ALPHA = 0.05
 NORMAL = "normal"
@@ -35,9 +35,5 @@ def format_metric(figure: Figure, style: Literal["dollars", "points", "percent"]
     """Display text such as ``$12,345``, ``-1.25 pp`` or ``4.2%``. Ties go to even, and zero is never negative."""
     if style == "dollars":
         return F.concat(F.lit("$"), F.format_number(round_even(figure), 0))
-    if style == "points":
-        signed = F.regexp_replace(round_even(figure, 2).cast("string"), "^(?!-)", "+")
-        return F.concat(signed, F.lit(" pp"))
-    if style == "percent":
-        return F.concat(round_even(figure, 1).cast("string"), F.lit("%"))
-    raise ValueError(f"Unknown metric style {style!r}.")
+    pattern, places = {"points": ("%+.2f pp", 2), "percent": ("%.1f%%", 1)}[style]
+    return F.when(unrounded(figure).isNotNull(), F.format_string(pattern, round_even(figure, places)))

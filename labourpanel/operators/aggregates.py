@@ -80,19 +80,20 @@ def period_means(yearly: DataFrame, keys: Sequence[str], value: str, periods: Ma
 
 def period_change(figure: Exact, pre: Years, post: Years) -> Exact:
     """Aggregate over yearly rows: the mean in ``post`` minus the mean in ``pre``."""
-    return figure.mean(in_years(post)) - figure.mean(in_years(pre))
+    return figure.mean_difference(in_years(post), in_years(pre))
 
 
 def median_vs_mean(yearly: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Each series' exact ``median`` and ``mean`` over its years, and ``excess``, the mean less the median; packed."""
+    """Each series' ``median`` and ``mean`` over its years, and the packed exact ``excess`` of mean over median."""
     figure = Exact.of(yearly, value)
     series = Window.partitionBy(*keys)
     rank = F.row_number().over(series.orderBy(figure.approx.asc_nulls_last()))
     ranked = yearly.withColumn("in_middle", F.abs(2 * rank - 1 - F.count(figure.approx).over(series)) <= 1)
-    centres = ranked.groupBy(*keys).agg(
-        figure.mean(F.col("in_middle")).pack().alias("median"), figure.mean().pack().alias("mean")
+    return ranked.groupBy(*keys).agg(
+        F.avg(F.when(F.col("in_middle"), figure.approx)).alias("median"),
+        F.avg(figure.approx).alias("mean"),
+        figure.mean_difference(None, F.col("in_middle")).pack().alias("excess"),
     )
-    return centres.withColumn("excess", (Exact.unpack("mean") - Exact.unpack("median")).pack())
 
 
 def group_moments(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

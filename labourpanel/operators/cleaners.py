@@ -37,8 +37,8 @@ HOURLY_DOLLARS = "USD_hourly"
 TOTAL_CODE = "00"
 
 
-def _with_area_name(rows: DataFrame, areas: DataFrame, *attributes: str) -> DataFrame:
-    return rows.join(areas.select("area_id", F.col("area_name").alias("area"), *attributes), "area_id")
+def _names(areas: DataFrame, *attributes: str) -> DataFrame:
+    return areas.select("area_id", F.col("area_name").alias("area"), *attributes)
 
 
 def _typed_cells(cells: DataFrame, years: Years) -> DataFrame:
@@ -68,7 +68,7 @@ def ambiguous_measures(cells: DataFrame, keywords: Mapping[str, Sequence[str]] =
 
 def clean_annual_rate(cells: DataFrame, areas: DataFrame, years: Years = PANEL_YEARS) -> DataFrame:
     """One unemployment row per headline cell. The figures are annual already, so nothing is aggregated."""
-    rates = _with_area_name(_typed_cells(headline_rate_cells(cells), years), areas)
+    rates = _typed_cells(headline_rate_cells(cells), years).join(_names(areas), "area_id")
     return conform(rates, CLEAN_PANELS["unemployment_panel"], unemployment_rate=F.col("value"))
 
 
@@ -84,11 +84,12 @@ def wages_from_wage_bill(
     measures = classify_measures(F.col("contents"), WAGE_MEASURES)
     totals = annual_totals(_industry_cells(cells, "wages", years), ["area_id", "industry_code", "contents"])
     marked = totals.withColumn("measure", F.when((F.col("figures") > 0) & (F.array_size(measures) == 1), measures[0]))
-    named = _with_area_name(marked.filter(F.col("measure").isNotNull()), areas, "country", "currency")
+    named = marked.filter(F.col("measure").isNotNull()).join(_names(areas), "area_id")
     wide = named.groupBy("area", "year", "industry_code").agg(
-        F.min(F.struct("area_id", "country", "currency")).alias("place"), *pivot_measures(named, list(WAGE_MEASURES))
+        F.min("area_id").alias("area_id"), *pivot_measures(named, list(WAGE_MEASURES))
     )
-    wages = wide.select("*", "place.*", per_capita(Exact.unpack("bill"), Exact.unpack("heads")).pack().alias("wage"))
+    wages = wide.withColumn("wage", per_capita(Exact.unpack("bill"), Exact.unpack("heads")).pack())
+    wages = wages.join(areas.select("area_id", "country", "currency"), "area_id")
     converted = ppp_convert(wages, factors, Exact.unpack("wage"), fallback_factor)
     return conform(
         harmonise_labels(converted, "industry_code", crosswalk),
@@ -105,7 +106,7 @@ def employment_from_breakdown(
     """Headcounts, and shares of the breakdown's own total row. The industries are a subset, so it is not their sum."""
     totals = annual_totals(_industry_cells(cells, "employment", years), ["area_id", "industry_code"])
     # Copies are already combined, so one shuffle by area and year can serve both the mean and the share.
-    named = _with_area_name(totals, areas).repartition("area", "year")
+    named = totals.join(_names(areas), "area_id").repartition("area", "year")
     yearly = named.groupBy("area", "year", "industry_code").agg(annual_mean(named).pack().alias("thousands"))
     shares = ratio_to_benchmark(yearly, ["area"], "thousands", F.col("industry_code") == TOTAL_LABEL)
     return conform(
@@ -122,7 +123,7 @@ def series_years(points: DataFrame, catalog: DataFrame, areas: DataFrame) -> Dat
     Every monthly point counts, repeated or not. The agency's own annual averages never enter.
     """
     monthly = narrow_to(monthly_observations(points), catalog, "series_id")
-    return _with_area_name(annual_totals(monthly, ["series_id"]).join(catalog, "series_id"), areas, "country")
+    return annual_totals(monthly, ["series_id"]).join(catalog.join(_names(areas, "country"), "area_id"), "series_id")
 
 
 def clean_monthly_rate(totals: DataFrame) -> DataFrame:
@@ -173,7 +174,7 @@ def normalise_wages(totals: DataFrame, factors: DataFrame) -> DataFrame:
         "industry",
         unrounded("wage").alias("wage_local"),
         F.col("unit").alias("wage_local_currency"),
-        round_even("dollars").cast("double").alias("wage_annual_usd_ppp"),
+        round_even("dollars").alias("wage_annual_usd_ppp"),
     )
 
 

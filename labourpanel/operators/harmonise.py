@@ -69,9 +69,10 @@ def suggest_labels(labels: DataFrame, crosswalk: DataFrame, max_distance: int =
     known = crosswalk.select(F.col("label").alias("listed"), "industry", F.lower("label").alias("text"))
     index = _pieces(known, length, F.lit(0), max_distance + 1).withColumnRenamed("text", "listed_text")
     near_lengths = F.explode(F.transform(slack, lambda difference: length + difference))
-    probes = _pieces(labels.select("label", F.lower("label").alias("text")), near_lengths, F.explode(slack), max_distance + 1)
+    unknown = labels.select("label", F.lower("label").alias("text"))
+    probes = _pieces(unknown, near_lengths, F.explode(slack), max_distance + 1)
 
     distance = F.levenshtein("text", "listed_text", max_distance)
-    near = probes.join(index, ["length", "piece", "part"]).withColumn("distance", distance).filter(F.col("distance") >= 0)
+    near = probes.join(index, ["length", "piece", "part"]).filter(distance >= 0).withColumn("distance", distance)
     nearest = near.groupBy("label").agg(F.min(F.struct("distance", "listed", "industry")).alias("nearest"))
     return nearest.select("label", F.col("nearest.industry").alias("suggested_industry"), "nearest.distance")

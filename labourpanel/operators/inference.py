@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from labourpanel.functions.student import two_sided_p
 from labourpanel.functions.units import percent_change
 from labourpanel.functions.verdicts import ALPHA, direction, significance
-from labourpanel.operators.joins import pair_up
+from labourpanel.operators.joins import ARMS, pair_up
 from labourpanel.operators.regression import fit_line
 from labourpanel.operators.shaping import in_years
 from labourpanel.study import Years
@@ -71,7 +71,7 @@ def before_and_after(yearly: DataFrame, keys: Sequence[str], value: Column, pre:
 def diff_in_diff(yearly: DataFrame, areas: DataFrame, value: str, pre: Years, post: Years) -> DataFrame:
     """For every pair, the four period means and ``did_estimate``: the treated change less the control's."""
     changes = before_and_after(yearly, ["area"], F.col(value), pre, post)
-    means = (F.col(f"{arm}.{period}").alias(f"{arm}_{period}") for arm in ("treated", "control") for period in ("pre", "post"))
+    means = (F.col(f"{arm}.{period}").alias(f"{arm}_{period}") for arm in ARMS for period in ("pre", "post"))
     estimate = F.col("treated.change") - F.col("control.change")
     pairs = pair_up(changes, areas, keep_empty=True)
     return pairs.select("area_id", "control_area_id", *means, estimate.alias("did_estimate"))

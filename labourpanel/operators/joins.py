@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 # The most keys that narrow_to will send to every executor.
 BROADCAST_KEYS = 1_000_000
 
+ARMS = ("treated", "control")
+
 
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows to an aggregate over the same keys, even if one key holds a third of the rows.

@@ -74,8 +74,9 @@ def near_neighbours(
     corners = zip(path, coordinates("low", dimensions), coordinates("high", dimensions))
     to_box = F.sqrt(squared_distance(path, [F.greatest(low, F.least(x, high)) for x, low, high in corners]))
     to_member = F.sqrt(squared_distance(path, coordinates("member.path", dimensions)))
-    seen = F.when(F.col("cell").isNotNull(), F.struct(to_member.alias("distance"), F.col("member.id").alias("neighbour")))
-    is_promising = F.col("cell").isNotNull() & (to_box * factor + margin < F.col("best.distance"))
+    met_cell = F.col("cell").isNotNull()
+    seen = F.when(met_cell, F.struct(to_member.alias("distance"), F.col("member.id").alias("neighbour")))
+    is_promising = met_cell & (to_box * factor + margin < F.col("best.distance"))
     # A query's closed cells become one row under a key of its own, which meets no cell and crowds no task.
     still_open = F.when(is_promising, F.col("cell")).otherwise(F.xxhash64("id", F.lit("closed")))
 
@@ -84,5 +85,5 @@ def near_neighbours(
     for parent_level, level in pairwise(grids.descent(candidates, fan_out)):
         met = join_summary(frontier, grids.sub_cells(candidates, parent_level, level), ["open"], "left")
         met = met.withColumn("best", F.min(F.least("best", seen)).over(Window.partitionBy("id")))
-        frontier = met.select("id", "path", "best", still_open.alias("open")).dropDuplicates(["id", "open"])
-    return frontier.dropDuplicates(["id"]).filter(F.col("best").isNotNull()).select("id", "best.neighbour", "best.distance")
+        frontier = met.select("id", "path", "best", still_open.alias("open")).distinct()
+    return frontier.select("id", "best.neighbour", "best.distance").dropna().distinct()

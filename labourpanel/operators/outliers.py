@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from labourpanel.functions.exact import WHOLE, Exact, decimal_places, round_sql
+from labourpanel.functions.exact import WHOLE, Exact, round_sql
 from labourpanel.functions.verdicts import NORMAL, outlier_class
 from labourpanel.operators.aggregates import group_moments
 from labourpanel.operators.joins import join_summary
@@ -17,7 +17,7 @@ def flag_outliers(rows: DataFrame, keys: Sequence[str], value: str, deviations:
     Groups whose extremes are ordinary hold no outlier, and never reach the join.
     """
 
-    def classify(name: str):
+    def classify(name: str) -> Column:
         return outlier_class(F.col(name).cast("double"), F.col("mean"), F.col("std"), deviations)
 
     moments = group_moments(rows, keys, value)
@@ -26,15 +26,14 @@ def flag_outliers(rows: DataFrame, keys: Sequence[str], value: str, deviations:
     return joined.withColumn("classification", classify(value)).filter(F.col("classification") != NORMAL)
 
 
-def attach_group_stats(yearly: DataFrame, keys: Sequence[str], value: str, deviations: float) -> DataFrame:
+def attach_group_stats(yearly: DataFrame, keys: Sequence[str], value: str, places: int, deviations: float) -> DataFrame:
     """Add to every year of a series its ``classification``, and the series' ``mean`` and sample ``std``.
 
-    ``value`` is a decimal. The two statistics are shown at its number of places, but classify unrounded.
+    ``value`` is rounded to ``places``. The two statistics are shown rounded alike, but classify unrounded.
     """
-    places = decimal_places(yearly.schema[value].dataType)
     series = Window.partitionBy(*keys)
     units, n, total = F.col("units"), F.col("n"), F.col("total")
-    sums = yearly.withColumn("units", (F.col(value) * 10**places).cast(WHOLE)).withColumns(
+    sums = yearly.withColumn("units", F.rint(F.col(value) * 10**places).cast("bigint").cast(WHOLE)).withColumns(
         {
             "n": F.count(units).over(series),
             "total": F.sum(units).over(series),
@@ -45,7 +44,7 @@ def attach_group_stats(yearly: DataFrame, keys: Sequence[str], value: str, devia
     std = F.sqrt(Exact.fraction(n * F.col("squares") - total * total, n * (n - 1)).approx)
     return sums.select(
         *yearly.columns,
-        (round_sql(mean).cast("double") / 10**places).alias("mean"),
+        (round_sql(mean) / 10**places).alias("mean"),
         (F.round(std) / 10**places).alias("std"),
         outlier_class(units.cast("double"), mean.approx, std, deviations).alias("classification"),
     )

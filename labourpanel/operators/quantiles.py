@@ -16,6 +16,9 @@ from labourpanel.session import materialise
 SORTABLE_ROWS = 200_000
 BINS = 20_000
 
+# Two or three passes narrow a trillion rows. Stopping early would cost balance, never exactness.
+MAX_PASSES = 10
+
 
 def _position(quantile: float) -> Column:
     return (F.col("n") - 1) * quantile
@@ -25,11 +28,15 @@ def _holds(rank: Column) -> Column:
     return (F.col("below") <= rank) & (rank < F.col("below") + F.col("inside"))
 
 
+def _signed_log(value: Column) -> Column:
+    return F.signum(value) * F.log1p(F.abs(value))
+
+
 def _bin(value: Column, bins: int) -> Column:
     """Bins are even on a log scale while a bracket spans orders of magnitude, as unit slips make it do."""
     low, high = F.col("low"), F.col("high")
-    log_span = F.asinh(high) - F.asinh(low)
-    on_log_scale = F.try_divide(F.asinh(value) - F.asinh(low), log_span)
+    log_span = _signed_log(high) - _signed_log(low)
+    on_log_scale = F.try_divide(_signed_log(value) - _signed_log(low), log_span)
     return F.floor(F.when(log_span > 1, on_log_scale).otherwise(F.try_divide(value - low, high - low)) * bins)
 
 
@@ -71,7 +78,9 @@ def with_quantiles(
     wanted = F.array_contains(F.array(*map(_holds, ranks)), True)
     is_wide = (F.col("inside") > sortable_rows) & (F.col("low") < F.col("high"))
 
-    while not brackets.filter(is_wide).isEmpty():
+    for _ in range(MAX_PASSES):
+        if brackets.filter(is_wide).isEmpty():
+            break
         brackets = materialise(_narrow(values, brackets, keys, _bin(F.col("value"), bins), wanted))
     settled = _narrow(values, brackets, keys, F.col("value"), wanted)
 

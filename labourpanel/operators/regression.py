@@ -76,7 +76,7 @@ def prediction_margin(level: float) -> Column:
 def fit_line(points: DataFrame, keys: Sequence[str], x: str, y: str) -> DataFrame:
     """Per group of any size, in one pass: ``n``, ``slope`` and ``intercept`` of y on x, Pearson's ``r``, x's range.
 
-    The line is null unless x varies, and ``r`` unless both do. That is judged from the extremes, because merged
+    The line is null unless x varies, and ``r`` unless both do. That is read from the extremes, because merged
     variances of a constant are not always exactly zero.
     """
     x_varies, y_varies = F.min(x) < F.max(x), F.min(y) < F.max(y)
@@ -98,7 +98,8 @@ def unit_clamped(r: Column) -> Column:
 
 def regression_line(fits: DataFrame, points: int = 100) -> DataFrame:
     """Each :func:`fit_line` line as evenly spaced ``(step, x, y)`` points, both ends of x's range included."""
-    steps = fits.filter(F.col("slope").isNotNull()).withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
+    lines = fits.filter(F.col("slope").isNotNull())
+    steps = lines.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
     x = F.col("least_x") + (F.col("greatest_x") - F.col("least_x")) * F.col("step") / (points - 1)
     return steps.withColumns({"x": x, "y": F.col("intercept") + F.col("slope") * x})
 

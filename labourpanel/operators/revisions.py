@@ -29,10 +29,11 @@ def observation_changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     earlier = stored.select(*OBSERVATION, F.col("value").alias("stored_value"), F.col("fetched_at").alias("stored_at"))
     is_new = F.col("stored_at").isNull()
     is_same = F.col("value").eqNullSafe(F.col("stored_value"))
+    action = F.when(is_new, INSERTED).when(is_same, "confirmed").otherwise("revised")
     return (
         incoming.join(earlier, list(OBSERVATION), "left")
         .filter(is_new | (F.col("fetched_at") > F.col("stored_at")))
-        .select(*incoming.columns, F.when(is_new, INSERTED).when(is_same, "confirmed").otherwise("revised").alias("action"))
+        .select(*incoming.columns, action.alias("action"))
     )
 
 
@@ -55,9 +56,11 @@ def newest_cubes(usable: DataFrame) -> DataFrame:
     return usable.groupBy(*CUBE).agg(F.max(F.struct("fetched_at", "response_id", "cells")).alias("newest"))
 
 
-def snapshot_decisions(stored_cells: DataFrame, usable: DataFrame) -> DataFrame:
-    """Per area and dataset, whether the newest cube is inserted, replaces the stored cells, or is too old."""
-    stored = stored_cells.groupBy(*CUBE).agg(F.max("fetched_at").alias("stored_at"), F.count("*").alias("stored_cells"))
+def snapshot_decisions(stored: DataFrame, usable: DataFrame) -> DataFrame:
+    """Per area and dataset, whether the newest cube is inserted, replaces the stored cells, or is too old.
+
+    ``stored`` has each held cube's latest fetch, ``stored_at``, and its number of ``stored_cells``.
+    """
     is_new = F.col("stored_at").isNull()
     replaces = F.col("newest.fetched_at") > F.col("stored_at")
     wins = is_new | replaces

@@ -18,7 +18,8 @@ def seasonally_adjust(monthly: DataFrame) -> DataFrame:
 
     is_unbroken = F.lead("clock", 6).over(in_time) - F.lag("clock", 6).over(in_time) == 12
     ends = F.lag("value", 6).over(in_time) + F.lead("value", 6).over(in_time)
-    rows = rows.withColumn("trend", F.when(is_unbroken, (F.sum("value").over(in_time.rowsBetween(-6, 6)) - ends / 2) / 12))
+    weighted_sum = F.sum("value").over(in_time.rowsBetween(-6, 6)) - ends / 2
+    rows = rows.withColumn("trend", F.when(is_unbroken, weighted_sum / 12))
 
     ratio = F.col("value") / F.col("trend")
     raw = [F.avg(F.when(F.col("month") == month, ratio)).over(series) for month in range(1, 13)]

@@ -50,7 +50,9 @@ def _blend_weights(targets: np.ndarray, donors: np.ndarray, ridge: float) -> np.
     return weights
 
 
-def synthetic_gaps(treated: DataFrame, pool: DataFrame, donor: str, length: int, fitted: int, ridge: float) -> DataFrame:
+def synthetic_gaps(
+    treated: DataFrame, pool: DataFrame, donor: str, length: int, fitted: int, ridge: float
+) -> DataFrame:
     """Add to each treated ``path`` its ``gaps`` to the blend of donors that best fits its first ``fitted`` entries.
 
     A donor is the mean path of the ``pool`` rows that share the ``donor`` column. Without donors there are no rows.

@@ -18,7 +18,7 @@ def baseline_change(spark: SparkSession, source: Source, years: Years = SHOWN_YE
     """Show unemployment against each area's first recorded year. ``years`` picks rows but never moves the baseline."""
     changes = windows.change_from_first(figures.exact_rates(spark, source), AREA, RATE)
     return filter_period(changes, years).select(
-        "area", "year", unrounded(RATE).alias(RATE), round_sql("change", 2).cast("double").alias("change_from_baseline")
+        "area", "year", unrounded(RATE).alias(RATE), round_sql("change", 2).alias("change_from_baseline")
     )
 
 
@@ -32,11 +32,13 @@ def panel_premium(spark: SparkSession, source: Source, years: Years = SHOWN_YEAR
         "year",
         unrounded(WAGE).alias("wage"),
         unrounded("benchmark").alias("avg_wage"),
-        round_sql("ratio", 3).cast("double").alias("premium_ratio"),
+        round_sql("ratio", 3).alias("premium_ratio"),
     )
 
 
-def wage_growth_series(spark: SparkSession, source: Source, years: Years = SHOWN_YEARS, focus: str = FOCUS) -> DataFrame:
+def wage_growth_series(
+    spark: SparkSession, source: Source, years: Years = SHOWN_YEARS, focus: str = FOCUS
+) -> DataFrame:
     """Chart yearly focus-industry wage growth, with and without carrying the last wage over missing ones.
 
     Growth is taken over the full history before ``years`` are picked, so the first year shown has its figure.
@@ -53,9 +55,9 @@ def wage_growth_series(spark: SparkSession, source: Source, years: Years = SHOWN
 
 
 def parallel_trends(spark: SparkSession, source: Source, pre: Years = PRE_SHOCK) -> DataFrame:
-    """Index pre-shock unemployment to its first year, to judge whether areas moved in step before the shock."""
+    """Index pre-shock unemployment to its first year, to see whether areas moved in step before the shock."""
     indexed = windows.rebase_index(filter_period(figures.exact_rates(spark, source), pre), AREA, RATE, pre[0])
-    return indexed.select("area", "year", unrounded(RATE).alias(RATE), round_even("index", 1).cast("double").alias("indexed"))
+    return indexed.select("area", "year", unrounded(RATE).alias(RATE), round_even("index", 1).alias("indexed"))
 
 
 def period_means(spark: SparkSession, source: Source, pre: Years = PRE_SHOCK, post: Years = POST_SHOCK) -> DataFrame:

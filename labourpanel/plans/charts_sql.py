@@ -59,7 +59,8 @@ FROM {wages("true")} GROUP BY area, industry
 COUNTRY_COMPARISON = f"""
 SELECT *, weighted_wage / nullif(avg(weighted_wage) OVER (PARTITION BY industry, year), 0) * 100 AS index_vs_average
 FROM (
-    SELECT country, industry, year, count(*) AS areas, sum(e.v) AS employment, sum(e.v * w.v) / sum(e.v) AS weighted_wage
+    SELECT country, industry, year, count(*) AS areas, sum(e.v) AS employment,
+           sum(e.v * w.v) / sum(e.v) AS weighted_wage
     FROM {wages()} w
     JOIN {yearly("employment_panel", "employment_count", keys="area, industry")} e USING (area, industry, year)
     JOIN (SELECT DISTINCT area_name AS area, country FROM areas) USING (area)

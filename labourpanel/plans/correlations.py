@@ -26,8 +26,8 @@ def regression_line(
     spark: SparkSession, source: Source, years: Years = PANEL_YEARS, focus: str = FOCUS, points: int = 100
 ) -> DataFrame:
     """Give the points of each area's plotted line of unemployment on the focus industry's share."""
-    fits = regression.fit_line(filter_period(figures.shares_and_rates(spark, source, focus), years), AREA, "share", "rate")
-    line = regression.regression_line(fits, points)
+    observed = filter_period(figures.shares_and_rates(spark, source, focus), years)
+    line = regression.regression_line(regression.fit_line(observed, AREA, "share", "rate"), points)
     return line.select("area", "step", F.col("x").alias("share"), F.col("y").alias("fitted_rate"))
 
 

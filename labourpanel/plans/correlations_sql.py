@@ -2,7 +2,9 @@
 
 from labourpanel.plans.common_sql import IS_FOCUS, p_value, rates, shares
 
-POINTS = f"(SELECT area, industry, year, s.v AS share, u.v AS rate FROM {shares()} s JOIN {rates()} u USING (area, year))"
+POINTS = f"""(
+    SELECT area, industry, year, s.v AS share, u.v AS rate FROM {shares()} s JOIN {rates()} u USING (area, year)
+)"""
 
 FIT = """
     count(*) AS n, min(share) AS least_share, max(share) AS greatest_share,

@@ -23,7 +23,8 @@ def _area_scores(spark: SparkSession, source: Source, focus: str, year: int, pre
     """One row per area with its side of every comparison. Stacking the panels spares joining them."""
     employment = slice_panel(read_input(spark, source, "employment_panel"), industry=focus)
     shares = collapse_duplicates(employment.filter(F.col("year") == year), figures.AREA, SHARE)
-    yearly = stack_sources([figures.exact_rates(spark, source), figures.exact_focus_wages(spark, source, focus), shares])
+    wages = figures.exact_focus_wages(spark, source, focus)
+    yearly = stack_sources([figures.exact_rates(spark, source), wages, shares])
 
     def of_year(figure: str, wanted: int) -> Column:
         return F.first(F.when(F.col("year") == wanted, F.col(figure)), ignorenulls=True)

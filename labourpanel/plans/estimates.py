@@ -29,7 +29,8 @@ def approx_wage_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate the quartiles of wages across areas, for each industry and year."""
     wages = read_input(spark, source, "wage_panel").filter(F.col(WAGE).isNotNull())
     groups = wages.groupBy("industry", "year").agg(F.count("*").alias("n"), _quartiles(F.col(WAGE).cast("double")))
-    return groups.select("industry", "year", "n", *(F.col("quartiles")[n].alias(name) for n, name in enumerate(QUARTILES)))
+    quartiles = (F.col("quartiles")[place].alias(name) for place, name in enumerate(QUARTILES))
+    return groups.select("industry", "year", "n", *quartiles)
 
 
 def approx_feed_coverage(spark: SparkSession, source: Source) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from labourpanel.operators import inference
 from labourpanel.operators.aggregates import yearly_means
 from labourpanel.operators.inference import before_and_after, sample_summary
-from labourpanel.operators.joins import pair_up, with_area
+from labourpanel.operators.joins import ARMS, pair_up, with_area
 from labourpanel.operators.shaping import filter_period
 from labourpanel.operators.windows import value_where
 from labourpanel.plans import figures
@@ -27,11 +27,11 @@ def two_sample_ttest(spark: SparkSession, source: Source, post: Years = POST_SHO
     """Test for every pair whether unemployment during the shock differed between the two areas."""
     samples = filter_period(figures.rates(spark, source), post).groupBy("area").agg(*sample_summary(F.col("rate")))
     tests = inference.two_sample_ttest(pair_up(samples, read_input(spark, source, "areas")))
-    return tests.select("area_id", "control_area_id", "n_treated", "n_control", "t_stat", "df", "p_value", "significant")
+    return tests.drop("difference")
 
 
 def _gaps(yearly: DataFrame, areas: DataFrame, on: list[str], value: str) -> DataFrame:
-    sides = (F.col(f"{arm}.{value}").alias(f"{arm}_{value}") for arm in ("treated", "control"))
+    sides = (F.col(f"{arm}.{value}").alias(f"{arm}_{value}") for arm in ARMS)
     gaps = inference.entity_gap(yearly, areas, on, value)
     return gaps.select("area_id", "control_area_id", *on, *sides, "gap", "gap_pct", "direction")
 
@@ -50,7 +50,8 @@ def industry_did(spark: SparkSession, source: Source, pre: Years = PRE_SHOCK, po
     """Test per industry whether employment, in log points, held up better in treated areas than in all others."""
     positive = read_input(spark, source, "employment_panel").filter(F.col(HEADCOUNT) > 0)
     counts = yearly_means(positive, SERIES, HEADCOUNT, "persons")
-    changes = with_area(before_and_after(counts, SERIES, 100 * F.log("persons"), pre, post), read_input(spark, source, "areas"))
+    log_changes = before_and_after(counts, SERIES, 100 * F.log("persons"), pre, post)
+    changes = with_area(log_changes, read_input(spark, source, "areas"))
     arms = {"treated": F.col("is_treated"), "control": ~F.col("is_treated")}
     samples = changes.groupBy("industry").agg(
         *(F.struct(*sample_summary(F.when(member, F.col("change")))).alias(arm) for arm, member in arms.items())

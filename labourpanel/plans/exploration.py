@@ -23,7 +23,8 @@ def profile_panels(spark: SparkSession, source: Source) -> DataFrame:
 
 def describe_numeric(spark: SparkSession, source: Source) -> DataFrame:
     """Summarise the wage panel's numeric columns for each industry, with exact quartiles."""
-    return profiling.describe_numeric(read_input(spark, source, "wage_panel"), ["industry"], ["year", "wage_local", WAGE])
+    panel = read_input(spark, source, "wage_panel")
+    return profiling.describe_numeric(panel, ["industry"], ["year", "wage_local", WAGE])
 
 
 def value_counts(spark: SparkSession, source: Source) -> DataFrame:

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from labourpanel.functions.parsing import as_double
 from labourpanel.operators.joins import join_summary
 from labourpanel.operators.shaping import filter_period, monthly_observations
 from labourpanel.schemas import RAW_ANNUAL, RAW_MONTHLY
@@ -110,7 +111,7 @@ def ingest_cube_feed(
     _, raw = run_together(
         spark, partial(archive_responses, store, responses), partial(load_cube_feed, store, responses, selections)
     )
-    return raw.read().withColumn("value", F.col("value").try_cast("double"))
+    return raw.read().withColumn("value", as_double(F.col("value")))
 
 
 def ingest_series_feed(
@@ -123,7 +124,7 @@ def ingest_series_feed(
     _, raw = run_together(
         spark, partial(archive_responses, store, responses), partial(load_series_feed, store, responses, catalog, years)
     )
-    return raw.read().withColumn("value", F.col("value").cast("double"))
+    return raw.read().withColumn("value", as_double(F.col("value")))
 
 
 def archive_payloads(

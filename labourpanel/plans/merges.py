@@ -6,7 +6,7 @@ stopped job leaves the table as it was, and running a job again changes no figur
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labourpanel.functions.exact import unrounded
@@ -39,10 +39,14 @@ def _cell_table(store: Store) -> StoredTable:
     return store.table("current/cube_cells", CURRENT_CELLS, key=CUBE)
 
 
+def _is_cell() -> Column:
+    """False for the row that only records the fetch of a cube without cells."""
+    return F.col("response_id").isNull() | F.col("cell").isNotNull()
+
+
 def current_cube_cells(spark: SparkSession, out_dir: OutDir) -> DataFrame:
     """The cells that :func:`replace_cube_snapshots` keeps, ready to be a cleaner's ``cube_cells``."""
-    is_empty_cube = F.col("response_id").isNotNull() & F.col("cell").isNull()
-    return _cell_table(Store(spark, out_dir)).read().filter(~is_empty_cube)
+    return _cell_table(Store(spark, out_dir)).read().filter(_is_cell())
 
 
 def replace_cube_snapshots(spark: SparkSession, source: Source, out_dir: OutDir = None) -> DataFrame:
@@ -60,7 +64,9 @@ def replace_cube_snapshots(spark: SparkSession, source: Source, out_dir: OutDir
     parsed = jsonstat.parse_cubes(read_input(spark, source, "responses"))
     with cached(jsonstat.flag_cubes(parsed, F.col("dataset").isNull(), "no_dataset")) as cubes:
         run_together(spark, create, partial(store.quarantine, "snapshots", jsonstat.rejected_cubes(cubes)))
-        decisions = store.replace("current/cube_decisions", snapshot_decisions(table.read(), jsonstat.usable_cubes(cubes)))
+        held = table.read().groupBy(*CUBE)
+        stored = held.agg(F.max("fetched_at").alias("stored_at"), F.count_if(_is_cell()).alias("stored_cells"))
+        decisions = store.replace("current/cube_decisions", snapshot_decisions(stored, jsonstat.usable_cubes(cubes)))
         winners = cubes.join(decisions, "response_id", "left_semi")
         table.upsert(jsonstat.with_empty_cubes(jsonstat.slice_cube(winners), winners))
     return decisions
@@ -86,7 +92,8 @@ def merge_series_revisions(spark: SparkSession, source: Source, out_dir: OutDir
     return table.read().withColumn("value", F.col("value").cast("double"))
 
 
-def _rates_of_complete_years(points: DataFrame, catalog: DataFrame, areas: DataFrame) -> DataFrame:
+def _rates_of_complete_years(spark: SparkSession, source: Source) -> DataFrame:
+    points, catalog, areas = read_required(spark, source, "series_points", "series_catalog", "areas").values()
     wanted = slice_panel(catalog, measure="unemployment")
     current = current_values(narrow_to(monthly_observations(points), wanted, "series_id"))
     complete = annual_totals(current, ["series_id"]).filter(F.col("figures") == len(MONTHS))
@@ -99,7 +106,7 @@ def upsert_unemployment_panel(spark: SparkSession, source: Source, out_dir: OutD
 
     Returns the panel, with each row's rate before its last change and what that change was.
     """
-    updates = _rates_of_complete_years(*read_required(spark, source, "series_points", "series_catalog", "areas").values())
+    updates = _rates_of_complete_years(spark, source)
     table = Store(spark, out_dir).table("current/unemployment_panel", CURRENT_RATES, key=["area", "year"])
     if not table.exists():
         panel = collapse_duplicates(read_input(spark, source, "unemployment_panel"), ["area"], RATE)

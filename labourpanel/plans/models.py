@@ -56,7 +56,9 @@ def match_controls(spark: SparkSession, source: Source, pre: Years = PRE_SHOCK)
     return matches.toDF("area_id", "matched_area_id", "distance")
 
 
-def fixed_effects_did(spark: SparkSession, source: Source, pre: Years = PRE_SHOCK, post: Years = POST_SHOCK) -> DataFrame:
+def fixed_effects_did(
+    spark: SparkSession, source: Source, pre: Years = PRE_SHOCK, post: Years = POST_SHOCK
+) -> DataFrame:
     """Estimate one effect of the safety net over all areas, net of each area's level and each year's conditions."""
     years = (pre[0], post[1])
     rates = with_area(filter_period(figures.plausible_rates(spark, source), years), read_input(spark, source, "areas"))
@@ -64,7 +66,9 @@ def fixed_effects_did(spark: SparkSession, source: Source, pre: Years = PRE_SHOC
     return two_way_fixed_effects(panel, "area_id", "rate", "exposed", years)
 
 
-def robust_wage_trend(spark: SparkSession, source: Source, centre_year: int = 2017, tolerance: float = 0.02) -> DataFrame:
+def robust_wage_trend(
+    spark: SparkSession, source: Source, centre_year: int = 2017, tolerance: float = 0.02
+) -> DataFrame:
     """Fit to every area and industry a wage trend that unit slips and zeros cannot drag."""
     lines = huber_trend(figures.wages(spark, source), SERIES, "wage", centre_year, tolerance)
     return lines.withColumnRenamed("level", f"level_{centre_year}")
@@ -84,7 +88,8 @@ def synthetic_control(
     centred = _rate_paths(spark, source, years).withColumn("path", F.array(*(rate - level for rate in rates)))
     paths = with_area(centred, read_input(spark, source, "areas"))
 
-    blended = synthetic_gaps(paths.filter("is_treated"), paths.filter(~F.col("is_treated")), "country", length, before, ridge)
+    treated, untreated = paths.filter(F.col("is_treated")), paths.filter(~F.col("is_treated"))
+    blended = synthetic_gaps(treated, untreated, "country", length, before, ridge)
     gaps = coordinates("gaps", length)
     return blended.select(
         "area_id",

@@ -83,8 +83,10 @@ def youth_gap(spark: SparkSession, source: Source) -> DataFrame:
     measures = {"youth_rate": "youth_unemployment", "overall_rate": "unemployment"}
     catalog = _series_measuring(spark, source, *measures.values())
     points = _current_months(narrow_to(read_input(spark, source, "series_points"), catalog, "series_id"))
+    # Refetches are already resolved, so one shuffle by area and year can serve both levels of averaging.
     months = (
         points.join(catalog, "series_id")
+        .repartition("area_id", "year")
         .groupBy("area_id", "year", "month")
         .agg(*(mean_of(points, "value", F.col("measure") == measure).alias(name) for name, measure in measures.items()))
     )

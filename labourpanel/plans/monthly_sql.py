@@ -59,7 +59,8 @@ WHERE y.measure = 'youth_unemployment' AND o.measure = 'unemployment' GROUP BY a
 SEASONAL_ADJUSTMENT = f"""
 WITH trends AS (
     SELECT series_id, year, month, value::DOUBLE AS value,
-           if(count(*) OVER thirteen = 13, (sum(value) OVER thirteen + sum(value) OVER eleven)::DOUBLE / 24, NULL) AS trend
+           if(count(*) OVER thirteen = 13, (sum(value) OVER thirteen + sum(value) OVER eleven)::DOUBLE / 24, NULL)
+               AS trend
     FROM {CURRENT_MONTHS} WHERE value > 0
     WINDOW thirteen AS (PARTITION BY series_id ORDER BY year * 12 + month RANGE BETWEEN 6 PRECEDING AND 6 FOLLOWING),
            eleven AS (PARTITION BY series_id ORDER BY year * 12 + month RANGE BETWEEN 5 PRECEDING AND 5 FOLLOWING)

@@ -21,7 +21,8 @@ panels AS MATERIALIZED (
 unemployment_panel AS (SELECT * FROM panels WHERE panel = 'unemployment'),
 wage_panel AS (SELECT * FROM panels WHERE panel = 'wages'),
 employment_panel AS (SELECT * FROM panels WHERE panel = 'employment')
-SELECT 'employment' AS fact, area_id, industry_id, year, employment_pct::DECIMAL(12,2) AS value, employment_count, source
+SELECT 'employment' AS fact, area_id, industry_id, year, employment_pct::DECIMAL(12,2) AS value,
+       employment_count, source
 FROM ({EMPLOYMENT_FACT})
 UNION ALL SELECT 'wages', area_id, industry_id, year, wage_annual_usd_ppp::DECIMAL(12,2), NULL, source
 FROM ({WAGES_FACT})

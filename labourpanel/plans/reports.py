@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labourpanel.functions.exact import Exact, Figure, round_sql, unrounded
+from labourpanel.functions.exact import Exact, round_sql, unrounded
 from labourpanel.operators import windows
 from labourpanel.operators.aggregates import collapse_duplicates, median_vs_mean, period_change
 from labourpanel.operators.joins import known_areas
@@ -58,10 +58,6 @@ def _area_name() -> Column:
     return F.col("area").alias("area_name")
 
 
-def _shown(figure: Figure, places: int) -> Column:
-    return round_sql(figure, places).cast("double")
-
-
 def employment_share_trend(spark: SparkSession, source: Source, focus: str = FOCUS) -> DataFrame:
     """Track the focus industry's share of each area's workforce, and its change since the previous year present."""
     panel = slice_panel(read_input(spark, source, "employment_panel"), industry=focus)
@@ -71,7 +67,7 @@ def employment_share_trend(spark: SparkSession, source: Source, focus: str = FOC
         _area_name(),
         unrounded(SHARE).alias(SHARE),
         unrounded("previous").alias("prev_year_pct"),
-        _shown("change", 2).alias("yoy_change"),
+        round_sql("change", 2).alias("yoy_change"),
     ).orderBy("year", "area_name")
 
 
@@ -79,16 +75,15 @@ def wage_index(spark: SparkSession, source: Source, focus: str = FOCUS) -> DataF
     """Index each area's focus-industry wage against the unweighted mean of all areas that year, as 100."""
     indexed = windows.index_vs_mean(_known_focus_wages(spark, source, focus), ["year"], WAGE)
     return indexed.select(
-        "year", _area_name(), unrounded(WAGE).alias(WAGE), _shown("index", 1).alias("index_vs_average")
+        "year", _area_name(), unrounded(WAGE).alias(WAGE), round_sql("index", 1).alias("index_vs_average")
     ).orderBy("year", "area_name")
 
 
 def shock_impact(spark: SparkSession, source: Source, years: Years = SHOCK_AND_RECOVERY) -> DataFrame:
     """Show how far unemployment moved through the shock, from each area's earliest rate within those years."""
     changes = windows.change_from_first(filter_period(_known_rates(spark, source), years), AREA, RATE)
-    return changes.select(
-        "year", _area_name(), unrounded(RATE).alias(RATE), _shown("change", 2).alias(f"change_from_{years[0]}_baseline")
-    ).orderBy("year", "area_name")
+    change = round_sql("change", 2).alias(f"change_from_{years[0]}_baseline")
+    return changes.select("year", _area_name(), unrounded(RATE).alias(RATE), change).orderBy("year", "area_name")
 
 
 def industry_composition(spark: SparkSession, source: Source, year: int | None = None) -> DataFrame:
@@ -114,7 +109,7 @@ def wage_premium(spark: SparkSession, source: Source, focus: str = FOCUS) -> Dat
             _area_name(),
             unrounded(WAGE).alias("tech_wage_ppp"),
             unrounded("benchmark").alias("avg_wage_ppp"),
-            _shown("ratio", 2).alias("tech_premium_ratio"),
+            round_sql("ratio", 2).alias("tech_premium_ratio"),
         )
         .orderBy("year", "area_name")
     )
@@ -130,7 +125,7 @@ def did_table(spark: SparkSession, source: Source, pre: Years = PRE_SHOCK, post:
     deltas = changes.select("area_name", round_sql("change", 3).alias("delta"))
     return (
         windows.adjacent_difference(deltas, "area_name", "delta")
-        .select("area_name", F.col("delta").cast("double"), F.col("difference").cast("double").alias("did_estimate"))
+        .select("area_name", "delta", F.round("difference", 3).alias("did_estimate"))
         .orderBy("area_name")
     )
 
@@ -144,29 +139,25 @@ def _rounded_growth(spark: SparkSession, source: Source, focus: str) -> DataFram
 def wage_growth_quartiles(spark: SparkSession, source: Source, focus: str = FOCUS) -> DataFrame:
     """Sort each area's years into quartiles of focus-industry wage growth, 4 being the fastest."""
     quartile = windows.quantile_buckets(["area_name"], "yoy_growth_pct", 4)
-    return (
-        _rounded_growth(spark, source, focus)
-        .select("area_name", "year", F.col("yoy_growth_pct").cast("double"), quartile.alias("growth_quartile"))
-        .orderBy("area_name", "year")
-    )
+    return _rounded_growth(spark, source, focus).withColumn("growth_quartile", quartile).orderBy("area_name", "year")
 
 
 def wage_median(spark: SparkSession, source: Source, focus: str = FOCUS) -> DataFrame:
     """Compare each area's median and mean focus-industry wage over all years; a wide gap points to skew."""
     return median_vs_mean(_known_focus_wages(spark, source, focus), AREA, WAGE).select(
         _area_name(),
-        unrounded("median").alias("median_tech_wage_ppp"),
-        unrounded("mean").alias("mean_tech_wage_ppp"),
-        _shown("excess", 0).alias("mean_minus_median"),
+        F.col("median").alias("median_tech_wage_ppp"),
+        F.col("mean").alias("mean_tech_wage_ppp"),
+        round_sql("excess", 0).alias("mean_minus_median"),
     )
 
 
 def wage_growth_outliers(spark: SparkSession, source: Source, focus: str = FOCUS, deviations: float = 1) -> DataFrame:
     """Flag the years in which focus-industry wage growth lay unusually far from the area's own mean."""
+    growth = _rounded_growth(spark, source, focus)
     return (
-        attach_group_stats(_rounded_growth(spark, source, focus), ["area_name"], "yoy_growth_pct", deviations)
+        attach_group_stats(growth, ["area_name"], "yoy_growth_pct", places=2, deviations=deviations)
         .withColumnsRenamed({"mean": "area_mean", "std": "area_stddev"})
-        .withColumn("yoy_growth_pct", F.col("yoy_growth_pct").cast("double"))
         .orderBy("area_name", "year")
     )
 
@@ -204,7 +195,9 @@ def report_suite(spark: SparkSession, source: Source, out_dir: OutDir = None, fo
     return table_counts(dict(zip(reports, written)), "report", F.count_distinct("area_name").alias("areas"))
 
 
-def warehouse_report_suite(spark: SparkSession, source: Source, out_dir: OutDir = None, focus: str = FOCUS) -> DataFrame:
+def warehouse_report_suite(
+    spark: SparkSession, source: Source, out_dir: OutDir = None, focus: str = FOCUS
+) -> DataFrame:
     """Reload the star schema and run the nine reports on it, so that rejected rows cannot distort them."""
     folder = Store(spark, out_dir).path
     refresh_warehouse(spark, source, folder)

@@ -2,7 +2,9 @@
 
 from labourpanel.plans.common_sql import IS_KNOWN_AREA, IS_MONTH, MONTH, current
 
-AREA_KEYS = "(SELECT area_name AS area, min(area_id) AS area_id, arg_min(agency, area_id) AS source FROM areas GROUP BY 1)"
+AREA_KEYS = """(
+    SELECT area_name AS area, min(area_id) AS area_id, arg_min(agency, area_id) AS source FROM areas GROUP BY 1
+)"""
 INDUSTRY_KEYS = "(SELECT common_name AS industry, min(industry_id) AS industry_id FROM industries GROUP BY 1)"
 
 # Every panel row, with the load rules that it meets and breaks.

@@ -19,17 +19,32 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Payloads and observations compress tenfold and more, so even a small file is worth splitting.
+    # Payloads and observations compress tenfold and more, so even few bytes are worth splitting.
     "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # A refresh generates several hundred classes, many of them twice. Spark's default keeps a hundred.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression triples the time spent building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
-def build_session(master: str | None = None, overrides: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the library's settings. Leave ``master`` unset under ``spark-submit``."""
-    builder = SparkSession.builder.appName("labourpanel").config(map={**SETTINGS, **(overrides or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
+    """A session with the library's settings, on whatever master ``spark-submit`` names."""
+    return SparkSession.builder.appName("labourpanel").config(map={**SETTINGS, **(overrides or {})}).getOrCreate()
+
+
+def local_session(cores: int, memory: str = "4g", overrides: Mapping[str, str] | None = None) -> SparkSession:
+    """A session sized for one machine, where short tasks make fixed costs matter most."""
+    settings = {
+        "spark.master": f"local[{cores}]",
+        "spark.driver.memory": memory,
+        "spark.buffer.pageSize": "2m",
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    return build_session(settings | dict(overrides or {}))
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -1,14 +1,19 @@
 """Headed CSV tables that give back exactly the text that was written."""
 
+import csv
 import logging
 import uuid
+from collections import defaultdict
 from collections.abc import Sequence
-from functools import reduce
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial, reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
+from labourpanel.sources import files
 from labourpanel.sources.inputs import MissingInput, empty_table, expecting
 
 log = logging.getLogger(__name__)
@@ -22,6 +27,11 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+BYTE_ORDER_MARK = "\ufeff"
+
+# Headers are fetched this many at a time, as each costs a round trip to the store.
+HEADER_READERS = 16
+
 
 class MissingColumn(ValueError):
     """A delivery lacks a column that its schema declares."""
@@ -38,32 +48,48 @@ def write_csv_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()
     rows.write.options(**DIALECT).partitionBy(*partition_by).csv(path)
 
 
-def _typed(field: StructField) -> Column:
-    text = F.col(f"`{field.name}`")
+def _typed(text: Column, field: StructField) -> Column:
     if isinstance(field.dataType, StringType):
         return text
     figure = F.when(~F.trim(text).isin("", "NaN"), text)
     if isinstance(field.dataType, IntegralType):
         figure = figure.cast("decimal(38,18)")
-    return figure.cast(field.dataType).alias(field.name)
+    return figure.cast(field.dataType)
+
+
+def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+    """The files of a delivery, grouped by the column names in their first line."""
+    with expecting(path):
+        addresses = sorted(spark.read.text(path).inputFiles())
+    paths = [unquote(address) for address in addresses]
+    groups = defaultdict(list)
+    with ThreadPoolExecutor(HEADER_READERS) as pool:
+        for file, line in zip(paths, pool.map(partial(files.first_line, spark), paths)):
+            if line:
+                groups[tuple(next(csv.reader([line.removeprefix(BYTE_ORDER_MARK)])))].append(file)
+    if not groups:
+        raise MissingInput(f"Input {path} holds no CSV file.")
+    return groups
+
+
+def _read_alike(spark: SparkSession, paths: list[str], header: Sequence[str], declared: StructType) -> DataFrame:
+    missing = [name for name in declared.names if name not in header]
+    if missing:
+        raise MissingColumn(f"{paths[0]} lacks the columns {', '.join(missing)}.")
+    by_position = ", ".join(f"field_{place} string" for place in range(len(header)))
+    texts = csv_reader(spark).load([files.escape_glob(path) for path in paths], schema=by_position)
+    return texts.select(*(_typed(texts[header.index(field.name)], field).alias(field.name) for field in declared))
 
 
 def read_csv_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read a delivery (a file, folder or glob) with a declared schema, binding columns by header name.
+    """Read a delivery (a file, folder or glob) with a declared schema, binding each file's columns by header name.
 
     Spark alone binds a schema by position, and would silently swap the columns of a reordered file. Extra columns
-    are ignored, and fractions in whole-number columns are cut toward zero. The files of one delivery must share a
-    header; the read fails if they do not.
+    are ignored, and fractions in whole-number columns are cut toward zero.
     """
     declared = StructType.fromDDL(schema)
-    with expecting(path):
-        header = csv_reader(spark).load(path).columns
-    missing = [name for name in declared.names if name not in header]
-    if missing:
-        raise MissingColumn(f"{path} lacks the columns {', '.join(missing)}.")
-    as_text = StructType([StructField(name, StringType()) for name in header])
-    texts = csv_reader(spark).schema(as_text).option("enforceSchema", False).load(path)
-    return texts.select(*map(_typed, declared))
+    alike = _files_by_header(spark, path).items()
+    return reduce(DataFrame.unionByName, (_read_alike(spark, paths, header, declared) for header, paths in alike))
 
 
 def read_optional(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -1,5 +1,8 @@
 """The few file-system calls that jobs need, made through Hadoop so that they work on any store Spark can read."""
 
+import re
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -21,6 +24,21 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in file_system.listStatus(location)]
 
 
+def first_line(spark: SparkSession, path: str) -> str | None:
+    """The first line of a UTF-8 file, which may be compressed; None if the file is empty."""
+    file_system, location = _locate(spark, path)
+    java = spark._jvm
+    codec = java.org.apache.hadoop.io.compress.CompressionCodecFactory(file_system.getConf()).getCodec(location)
+    stream = codec.createInputStream(file_system.open(location)) if codec else file_system.open(location)
+    with closing(java.java.io.BufferedReader(java.java.io.InputStreamReader(stream, "UTF-8"))) as lines:
+        return lines.readLine()
+
+
+def escape_glob(path: str) -> str:
+    """The glob that matches just this path. Spark's readers take every path for a glob."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file. It either exists or does not, so it can mark a step as finished."""
     file_system, location = _locate(spark, path)

@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from labourpanel.functions.parsing import as_double
 from labourpanel.sources.payloads import compute_once, parse_responses
 
 FEED = "cube"
@@ -158,7 +159,7 @@ def decode_jsonstat(cubes: DataFrame) -> DataFrame:
             cell.alias("cell"),
             F.transform("axes", lambda axis: _category(axis, "codes", cell)).alias("codes"),
             F.transform("axes", lambda axis: _category(axis, "labels", cell)).alias("labels"),
-            figure.try_cast("double").alias("value"),
+            as_double(figure).alias("value"),
         )
 
     cells = F.inline(F.transform("figures", describe))

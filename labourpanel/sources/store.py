@@ -72,9 +72,9 @@ class StoredTable:
             raise MissingInput(f"Table {self.path} has not been written.")
         rows = self._load(live)
         if self.key and len(live) > 1:
-            patched = self._load(live[1:]).groupBy(*self.key).agg(F.max("version").alias("newest"))
+            patched = self._load(live[1:]).groupBy(*self.key).agg(F.max("version").alias("version"))
             same_key = [F.col(f"stored.{name}") == F.col(f"patched.{name}") for name in self.key]
-            outdated = F.col("version") < F.col("newest")
+            outdated = F.col("stored.version") < F.col("patched.version")
             rows = rows.alias("stored").join(patched.alias("patched"), [*same_key, outdated], "left_anti")
         return rows.drop("version")
 

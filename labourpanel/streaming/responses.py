@@ -17,7 +17,9 @@ from labourpanel.streaming.runner import maintain_table, run_stream
 
 OBSERVATIONS = "series_id string, year int, month int, value double, area_id bigint, measure string"
 SNAPSHOT_CELLS = "area_id bigint, dataset string, cell bigint, response_id bigint, codes array<string>, value double"
-SNAPSHOT_HEADS = "area_id bigint, dataset string, newest struct<fetched_at: timestamp, response_id: bigint, cells: bigint>"
+SNAPSHOT_HEADS = (
+    "area_id bigint, dataset string, newest struct<fetched_at: timestamp, response_id: bigint, cells: bigint>"
+)
 
 
 def _append_once(table: StoredTable, rows: DataFrame, batch_id: int) -> None:
@@ -27,7 +29,9 @@ def _append_once(table: StoredTable, rows: DataFrame, batch_id: int) -> None:
         draft.publish("patch", label)
 
 
-def stream_series_ingest(spark: SparkSession, source: Source, out_dir: OutDir = None, every: str | None = None) -> DataFrame:
+def stream_series_ingest(
+    spark: SparkSession, source: Source, out_dir: OutDir = None, every: str | None = None
+) -> DataFrame:
     """Append each distinct monthly observation of a catalogued series once, however often it is delivered.
 
     A revised value is a new observation. Unreadable responses and malformed observations are quarantined.
@@ -59,7 +63,9 @@ def stream_series_ingest(spark: SparkSession, source: Source, out_dir: OutDir =
     return table.read_or_empty()
 
 
-def stream_cube_snapshots(spark: SparkSession, source: Source, out_dir: OutDir = None, every: str | None = None) -> DataFrame:
+def stream_cube_snapshots(
+    spark: SparkSession, source: Source, out_dir: OutDir = None, every: str | None = None
+) -> DataFrame:
     """Keep the newest sound cube of every area and dataset decoded; no cell of a superseded cube remains.
 
     A small table of heads says which response each stored cube came from. It is updated after the cells, so a
@@ -88,7 +94,9 @@ def stream_cube_snapshots(spark: SparkSession, source: Source, out_dir: OutDir =
     return cells.read_or_empty().filter(F.col("cell").isNotNull())
 
 
-def stream_feed_health(spark: SparkSession, source: Source, out_dir: OutDir = None, every: str | None = None) -> DataFrame:
+def stream_feed_health(
+    spark: SparkSession, source: Source, out_dir: OutDir = None, every: str | None = None
+) -> DataFrame:
     """Maintain hourly counts per feed of responses, HTTP failures, unreadable bodies, refusals and bytes."""
     sized = stream_input(spark, source, "responses").withColumn("bytes", F.coalesce(F.octet_length("body"), F.lit(0)))
     problem = F.col("problem")

@@ -48,5 +48,6 @@ def maintain_table(changes: DataFrame, store: Store, name: str, key: Sequence[st
     A batch that is replayed after a stop upserts the same rows again, which changes nothing.
     """
     table = store.table(f"live/{name}", changes.schema, key=key)
-    run_stream(changes.writeStream.outputMode("update").foreachBatch(lambda rows, _: table.upsert(rows)), store, name, every)
+    writer = changes.writeStream.outputMode("update").foreachBatch(lambda rows, _batch_id: table.upsert(rows))
+    run_stream(writer, store, name, every)
     return table.read_or_empty()
