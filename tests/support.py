@@ -61,6 +61,8 @@ def tuples(result: DataFrame | pa.Table) -> list[tuple]:
 
 
 def _agree(one, other) -> bool:
+    if isinstance(one, tuple):
+        return len(one) == len(other) and all(map(_agree, one, other))
     if isinstance(one, float) and isinstance(other, float):
         return math.isclose(one, other, rel_tol=1e-9, abs_tol=1e-7)
     return one == other
@@ -70,7 +72,7 @@ def assert_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | l
     """Both hold the same rows equally often, in any order. Doubles may differ by rounding noise."""
     got = sorted(tuples(actual), key=_sort_key)
     wanted = sorted(expected if isinstance(expected, list) else tuples(expected), key=_sort_key)
-    wrong = [(one, other) for one, other in zip(got, wanted) if len(one) != len(other) or not all(map(_agree, one, other))]
+    wrong = [(one, other) for one, other in zip(got, wanted) if not _agree(one, other)]
     assert not wrong and len(got) == len(wanted), f"{len(got)} rows for {len(wanted)}, {len(wrong)} differ: {wrong[:3]}"
 
 
@@ -83,8 +85,8 @@ def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, family(field.type)) for field in table.schema]
 
 
-def assert_matches_sql(result: DataFrame, statement: str, folder: str) -> None:
+def assert_matches_sql(actual: pa.Table, statement: str, folder: str) -> None:
     """The result has the columns, types and rows that DuckDB gets from the statement over the same folder."""
-    actual, expected = result.toArrow(), run_in_duckdb(statement, folder)
+    expected = run_in_duckdb(statement, folder)
     assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"
     assert_rows(actual, expected)
