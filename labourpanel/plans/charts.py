@@ -22,7 +22,7 @@ def baseline_change(spark: SparkSession, source: Source, years: Years = SHOWN_YE
     )
 
 
-def panel_premium(spark: SparkSession, source: Source, years: Years = SHOWN_YEARS) -> DataFrame:
+def panel_premium(spark: SparkSession, source: Source, years: Years = SHOWN_YEARS, places: int = 3) -> DataFrame:
     """Give every industry's wage as a multiple of the all-industry wage of the same area and year."""
     is_total = F.col("industry") == TOTAL
     ratios = windows.ratio_to_benchmark(filter_period(figures.exact_wages(spark, source), years), AREA, WAGE, is_total)
@@ -32,7 +32,7 @@ def panel_premium(spark: SparkSession, source: Source, years: Years = SHOWN_YEAR
         "year",
         unrounded(WAGE).alias("wage"),
         unrounded("benchmark").alias("avg_wage"),
-        round_sql("ratio", 3).alias("premium_ratio"),
+        round_sql("ratio", places).alias("premium_ratio"),
     )
 
 

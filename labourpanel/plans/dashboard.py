@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from labourpanel.functions.exact import Exact, unrounded
 from labourpanel.functions.units import percent_change
 from labourpanel.functions.verdicts import format_metric
-from labourpanel.operators.aggregates import collapse_duplicates, period_change
+from labourpanel.operators.aggregates import period_change
 from labourpanel.operators.joins import pair_up
 from labourpanel.operators.profiling import table_counts
-from labourpanel.operators.shaping import slice_panel, stack_sources
+from labourpanel.operators.shaping import filter_period, stack_sources
 from labourpanel.plans import charts, correlations, experiments, figures, trends
-from labourpanel.session import run_together
+from labourpanel.session import cached, run_together
 from labourpanel.sources.inputs import Source, read_input, read_required
 from labourpanel.sources.store import OutDir, Store
 from labourpanel.study import FOCUS, PANELS, POST_SHOCK, PRE_SHOCK, RATE, SHARE, SHOWN_YEARS, WAGE, Years
@@ -21,10 +21,9 @@ from labourpanel.study import FOCUS, PANELS, POST_SHOCK, PRE_SHOCK, RATE, SHARE,
 
 def _area_scores(spark: SparkSession, source: Source, focus: str, year: int, pre: Years, post: Years) -> DataFrame:
     """One row per area with its side of every comparison. Stacking the panels spares joining them."""
-    employment = slice_panel(read_input(spark, source, "employment_panel"), industry=focus)
-    shares = collapse_duplicates(employment.filter(F.col("year") == year), figures.AREA, SHARE)
-    wages = figures.exact_focus_wages(spark, source, focus)
-    yearly = stack_sources([figures.exact_rates(spark, source), wages, shares])
+    shares = figures.exact_focus_shares(spark, source, focus).filter(F.col("year") == year)
+    rates = filter_period(figures.exact_rates(spark, source), (pre[0], post[1]))
+    yearly = stack_sources([rates, figures.exact_focus_wages(spark, source, focus), shares])
 
     def of_year(figure: str, wanted: int) -> Column:
         return F.first(F.when(F.col("year") == wanted, F.col(figure)), ignorenulls=True)
@@ -108,5 +107,11 @@ def dashboard_extracts(
     def write(name: str) -> DataFrame:
         return store.replace(f"dashboard/{name}", extracts[name](spark, tables)).select()
 
-    written = run_together(spark, *(partial(write, name) for name in extracts))
+    # Eleven of the data sets start from these three tables. Spark finds the cached copies in their plans.
+    with (
+        cached(figures.exact_rates(spark, tables)),
+        cached(figures.exact_focus_wages(spark, tables, focus)),
+        cached(figures.exact_focus_shares(spark, tables, focus)),
+    ):
+        written = run_together(spark, *(partial(write, name) for name in extracts))
     return table_counts(dict(zip(extracts, written)), "extract_name")

@@ -1,12 +1,13 @@
 """The yearly figures that reports start from, each with repeated keys already averaged.
 
 ``exact_*`` figures keep years whose figure is null, and are packed fractions for reports that round. The others
-drop nulls first and are doubles, for statistics.
+drop those years and are doubles, for statistics.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from labourpanel.functions.exact import unrounded
 from labourpanel.operators.aggregates import collapse_duplicates, yearly_means
 from labourpanel.operators.joins import align_panels
 from labourpanel.operators.shaping import slice_panel
@@ -29,9 +30,18 @@ def exact_focus_wages(spark: SparkSession, source: Source, focus: str) -> DataFr
     return collapse_duplicates(slice_panel(read_input(spark, source, "wage_panel"), industry=focus), AREA, WAGE)
 
 
+def exact_focus_shares(spark: SparkSession, source: Source, focus: str) -> DataFrame:
+    return collapse_duplicates(slice_panel(read_input(spark, source, "employment_panel"), industry=focus), AREA, SHARE)
+
+
+def _present(exact: DataFrame, value: str, name: str) -> DataFrame:
+    """The years that have a figure, as doubles. Starting from the exact table lets one cached copy serve both."""
+    return exact.withColumn(name, unrounded(value)).drop(value).filter(F.col(name).isNotNull())
+
+
 def rates(spark: SparkSession, source: Source) -> DataFrame:
     """``rate`` per area and year."""
-    return yearly_means(read_input(spark, source, "unemployment_panel"), AREA, RATE, "rate")
+    return _present(exact_rates(spark, source), RATE, "rate")
 
 
 def plausible_rates(spark: SparkSession, source: Source) -> DataFrame:
@@ -52,10 +62,9 @@ def positive_wages(spark: SparkSession, source: Source) -> DataFrame:
 
 def focus_wages(spark: SparkSession, source: Source, focus: str) -> DataFrame:
     """``wage`` of the focus industry per area and year."""
-    return yearly_means(slice_panel(read_input(spark, source, "wage_panel"), industry=focus), AREA, WAGE, "wage")
+    return _present(exact_focus_wages(spark, source, focus), WAGE, "wage")
 
 
 def shares_and_rates(spark: SparkSession, source: Source, focus: str) -> DataFrame:
     """The focus industry's workforce ``share`` beside the unemployment ``rate``, per area and year with both."""
-    employment = slice_panel(read_input(spark, source, "employment_panel"), industry=focus)
-    return align_panels(yearly_means(employment, AREA, SHARE, "share"), rates(spark, source))
+    return align_panels(_present(exact_focus_shares(spark, source, focus), SHARE, "share"), rates(spark, source))

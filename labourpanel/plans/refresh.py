@@ -36,7 +36,7 @@ LOADED_FACTS = (
 def _run_stage(store: Store, run_id: str | None, stage: str, work: Callable[[], object]) -> None:
     """Do the work unless this run has finished the stage before."""
     marker = f"{store.path}/runs/{run_id}/{stage}"
-    if run_id and files.exists(store.spark, marker):
+    if run_id and files.exists(store.spark, files.escape_glob(marker)):
         log.info("Run %s has already finished stage %s.", run_id, stage)
         return
     work()

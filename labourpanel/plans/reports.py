@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from labourpanel.functions.exact import Exact, round_sql, unrounded
 from labourpanel.operators import windows
-from labourpanel.operators.aggregates import collapse_duplicates, median_vs_mean, period_change
+from labourpanel.operators.aggregates import median_vs_mean, period_change
 from labourpanel.operators.joins import known_areas
 from labourpanel.operators.outliers import attach_group_stats
 from labourpanel.operators.profiling import table_counts
@@ -60,8 +60,7 @@ def _area_name() -> Column:
 
 def employment_share_trend(spark: SparkSession, source: Source, focus: str = FOCUS) -> DataFrame:
     """Track the focus industry's share of each area's workforce, and its change since the previous year present."""
-    panel = slice_panel(read_input(spark, source, "employment_panel"), industry=focus)
-    shares = windows.period_diff(_known(spark, source, collapse_duplicates(panel, AREA, SHARE)), AREA, SHARE)
+    shares = windows.period_diff(_known(spark, source, figures.exact_focus_shares(spark, source, focus)), AREA, SHARE)
     return shares.select(
         "year",
         _area_name(),

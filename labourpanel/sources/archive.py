@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from labourpanel.operators.shaping import conform
 from labourpanel.schemas import INPUTS
-from labourpanel.sources.inputs import expecting
+from labourpanel.sources.inputs import existing
 from labourpanel.sources.store import Store, StoredTable
 
 ARCHIVE = INPUTS["responses"] + ", source_path string, body_bytes bigint, body_sha256 string"
@@ -31,8 +31,7 @@ def archive_responses(store: Store, responses: DataFrame) -> StoredTable:
 
 def read_payload_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every non-empty file below a folder as one row; its modification time stands for the time of the fetch."""
-    with expecting(folder):
-        found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(existing(spark, folder))
     return found.select(
         F.col("path").alias("source_path"),
         F.col("modificationTime").alias("fetched_at"),

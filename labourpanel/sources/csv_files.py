@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
 from labourpanel.sources import files
-from labourpanel.sources.inputs import MissingInput, empty_table, expecting
+from labourpanel.sources.inputs import MissingInput, empty_table, existing
 
 log = logging.getLogger(__name__)
 
@@ -48,7 +48,8 @@ def write_csv_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()
     rows.write.options(**DIALECT).partitionBy(*partition_by).csv(path)
 
 
-def _typed(text: Column, field: StructField) -> Column:
+def _typed(field: StructField) -> Column:
+    text = F.col(f"`{field.name}`")
     if isinstance(field.dataType, StringType):
         return text
     figure = F.when(~F.trim(text).isin("", "NaN"), text)
@@ -59,9 +60,7 @@ def _typed(text: Column, field: StructField) -> Column:
 
 def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
     """The files of a delivery, grouped by the column names in their first line."""
-    with expecting(path):
-        addresses = sorted(spark.read.text(path).inputFiles())
-    paths = [unquote(address) for address in addresses]
+    paths = sorted(map(unquote, spark.read.text(existing(spark, path)).inputFiles()))
     groups = defaultdict(list)
     with ThreadPoolExecutor(HEADER_READERS) as pool:
         for file, line in zip(paths, pool.map(partial(files.first_line, spark), paths)):
@@ -76,9 +75,10 @@ def _read_alike(spark: SparkSession, paths: list[str], header: Sequence[str], de
     missing = [name for name in declared.names if name not in header]
     if missing:
         raise MissingColumn(f"{paths[0]} lacks the columns {', '.join(missing)}.")
-    by_position = ", ".join(f"field_{place} string" for place in range(len(header)))
-    texts = csv_reader(spark).load([files.escape_glob(path) for path in paths], schema=by_position)
-    return texts.select(*(_typed(texts[header.index(field.name)], field).alias(field.name) for field in declared))
+    names = [name if name in declared.names else f"unused_{place}" for place, name in enumerate(header)]
+    as_text = StructType([StructField(name, StringType()) for name in names])
+    texts = csv_reader(spark).load([files.escape_glob(path) for path in paths], schema=as_text)
+    return texts.select(*(_typed(field).alias(field.name) for field in declared))
 
 
 def read_csv_table(spark: SparkSession, path: str, schema: str) -> DataFrame:

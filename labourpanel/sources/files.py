@@ -11,9 +11,10 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
-    return file_system.exists(location)
+def exists(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder matches the path or glob."""
+    file_system, location = _locate(spark, pattern)
+    return bool(file_system.globStatus(location))
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
@@ -21,7 +22,10 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    return [entry.getPath().getName() for entry in file_system.listStatus(location)]
+    # Joined inside the JVM, as one call per entry would take seconds for a stream's thousands of versions.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+    return [path.rpartition("/")[2] for path in listing.splitlines()]
 
 
 def first_line(spark: SparkSession, path: str) -> str | None:

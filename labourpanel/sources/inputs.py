@@ -2,14 +2,13 @@
 
 import logging
 import os
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from labourpanel.schemas import INPUTS
+from labourpanel.sources import files
 
 log = logging.getLogger(__name__)
 
@@ -24,15 +23,11 @@ class MissingInput(FileNotFoundError):
     """A table or delivery that a job needs does not exist."""
 
 
-@contextmanager
-def expecting(path: str) -> Iterator[None]:
-    """Raise :class:`MissingInput` if Spark finds nothing at ``path``."""
-    try:
-        yield
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        raise MissingInput(f"Input {path} is unavailable.") from None
+def existing(spark: SparkSession, path: str) -> str:
+    """The path, or :class:`MissingInput` if there is nothing at it."""
+    if not files.exists(spark, path):
+        raise MissingInput(f"Input {path} is unavailable.")
+    return path
 
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -45,9 +40,7 @@ def read_input(spark: SparkSession, source: Source, name: str) -> DataFrame:
         if name not in source:
             raise MissingInput(f"Input {name} is unavailable.")
         return source[name]
-    path = f"{source}/{name}.parquet"
-    with expecting(path):
-        return spark.read.schema(INPUTS[name]).parquet(path)
+    return spark.read.schema(INPUTS[name]).parquet(existing(spark, f"{source}/{name}.parquet"))
 
 
 def read_available(spark: SparkSession, source: Source, *names: str) -> dict[str, DataFrame]:

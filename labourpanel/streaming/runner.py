@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from labourpanel.session import is_single_machine
 from labourpanel.sources.store import Store
 
 # Used unless the session says otherwise. Spark's default keeps all state on the executors' heaps.
@@ -34,7 +35,11 @@ def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None
 def run_stream(writer: DataStreamWriter, store: Store, name: str, every: str | None = None) -> None:
     """Run a query from its checkpoint: until the backlog is done, or at intervals of ``every`` until stopped."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _defaults(store.spark, STATE_ON_DISK):
+    settings = dict(STATE_ON_DISK)
+    if is_single_machine(store.spark):
+        # Every shuffle partition opens its own state stores, and adaptive execution cannot merge them.
+        settings["spark.sql.shuffle.partitions"] = str(store.spark.sparkContext.defaultParallelism)
+    with _defaults(store.spark, settings):
         query = writer.option("checkpointLocation", f"{store.path}/checkpoints/{name}").trigger(**trigger).start()
     try:
         query.awaitTermination()
