@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
+from labourpanel.operators.star import as_panels
 from labourpanel.plans import (
     charts,
     cleaning,
@@ -80,6 +81,9 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         command.add_argument("source", help="folder holding the input tables as <table>.parquet")
         command.add_argument("--save", metavar="PATH", help="write the result to a new Parquet folder, not the screen")
+        command.add_argument(
+            "--from-warehouse", action="store_true", help="source is the out-dir of a refresh; read its star schema"
+        )
         for option in filter(OPTIONS.__contains__, inspect.signature(job).parameters):
             command.add_argument(f"--{option.replace('_', '-')}", default=argparse.SUPPRESS, **OPTIONS[option])
     return parser
@@ -87,11 +91,12 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(arguments))
-    job, save = options.pop("job"), options.pop("save")
+    job, source, save, from_warehouse = map(options.pop, ("job", "source", "save", "from_warehouse"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("labourpanel").setLevel(logging.INFO)
+    spark = build_session()
     try:
-        result = job(build_session(), **options)
+        result = job(spark, as_panels(warehouse.read_warehouse(spark, source)) if from_warehouse else source, **options)
     except MissingInput as missing:
         raise SystemExit(str(missing)) from None
     if save:

@@ -5,7 +5,6 @@ series. Each has one cleaner per panel. Every cleaner that aggregates does so be
 one row per key and year rather than every copy of every cell.
 """
 
-from collections.abc import Mapping, Sequence
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
@@ -15,7 +14,13 @@ from labourpanel.functions.exact import Exact, round_even, unrounded
 from labourpanel.functions.parsing import coerce_number, coerce_year
 from labourpanel.functions.units import THOUSAND, annualise, per_capita, percent_of, scale_count, share_to_count
 from labourpanel.operators.aggregates import annual_mean, annual_totals, pivot_measures
-from labourpanel.operators.harmonise import classify_measures, harmonise_labels, ppp_convert, share_of_external_total
+from labourpanel.operators.harmonise import (
+    AMBIGUOUS,
+    classify_measures,
+    harmonise_labels,
+    ppp_convert,
+    share_of_external_total,
+)
 from labourpanel.operators.joins import areas_by_name, narrow_to
 from labourpanel.operators.shaping import conform, filter_period, monthly_observations, slice_panel
 from labourpanel.operators.windows import ratio_to_benchmark
@@ -60,10 +65,10 @@ def unreadable_years(cells: DataFrame) -> DataFrame:
     return cells.filter(coerce_year(F.col("year")).isNull())
 
 
-def ambiguous_measures(cells: DataFrame, keywords: Mapping[str, Sequence[str]] = WAGE_MEASURES) -> DataFrame:
+def ambiguous_measures(cells: DataFrame) -> DataFrame:
     """Wordings in wage cubes that read as both wage bill and headcount, with their number of ``cells``."""
     wordings = slice_panel(cells, dataset="wages").groupBy("contents").agg(F.count("*").alias("cells"))
-    return wordings.filter(F.array_size(classify_measures(F.col("contents"), keywords)) > 1)
+    return wordings.filter(classify_measures(F.col("contents"), WAGE_MEASURES).contains(AMBIGUOUS))
 
 
 def clean_annual_rate(cells: DataFrame, areas: DataFrame, years: Years = PANEL_YEARS) -> DataFrame:
@@ -81,10 +86,10 @@ def wages_from_wage_bill(
     fallback_factor: Decimal | None = FALLBACK_PPP_FACTOR,
 ) -> DataFrame:
     """Annual wages per person from wage bills and headcounts, in local currency and purchasing-power dollars."""
-    measures = classify_measures(F.col("contents"), WAGE_MEASURES)
-    totals = annual_totals(_industry_cells(cells, "wages", years), ["area_id", "industry_code", "contents"])
-    marked = totals.withColumn("measure", F.when((F.col("figures") > 0) & (F.array_size(measures) == 1), measures[0]))
-    named = marked.filter(F.col("measure").isNotNull()).join(_names(areas), "area_id")
+    measure = classify_measures(F.col("contents"), WAGE_MEASURES)
+    marked = _industry_cells(cells, "wages", years).withColumn("measure", measure).filter(measure.isin(*WAGE_MEASURES))
+    totals = annual_totals(marked, ["area_id", "industry_code", "measure"]).filter(F.col("figures") > 0)
+    named = totals.join(_names(areas), "area_id")
     wide = named.groupBy("area", "year", "industry_code").agg(
         F.min("area_id").alias("area_id"), *pivot_measures(named, list(WAGE_MEASURES))
     )

@@ -1,5 +1,6 @@
 """Bringing agencies onto common ground: industry names, measure wordings, currencies and workforce totals."""
 
+import re
 from collections.abc import Mapping, Sequence
 from decimal import Decimal
 
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 from labourpanel.functions.exact import Exact
 from labourpanel.functions.units import percent_of
 
+AMBIGUOUS = " or "
+
 
 def harmonise_labels(rows: DataFrame, label: str, crosswalk: DataFrame) -> DataFrame:
     """Add the common ``industry`` name of an agency label, and whether it is ``mapped``. Unknown labels pass."""
@@ -19,14 +22,9 @@ def harmonise_labels(rows: DataFrame, label: str, crosswalk: DataFrame) -> DataF
 
 
 def classify_measures(label: Column, keywords: Mapping[str, Sequence[str]]) -> Column:
-    """The list of measures for which the label holds a keyword, in any case. More than one is ambiguous."""
-    lowered = F.lower(label)
-
-    def mentions(words: Sequence[str]) -> Column:
-        return F.array_contains(F.array(*(lowered.contains(word.lower()) for word in words)), True)
-
-    found = (F.when(mentions(words), F.array(F.lit(name))).otherwise(F.array()) for name, words in keywords.items())
-    return F.concat(*found)
+    """The measure for which the label holds a keyword, in any case. Several are joined by ``AMBIGUOUS``."""
+    patterns = {name: "|".join(re.escape(word.lower()) for word in words) for name, words in keywords.items()}
+    return F.concat_ws(AMBIGUOUS, *(F.when(F.lower(label).rlike(pattern), name) for name, pattern in patterns.items()))
 
 
 def _lookup(rows: DataFrame, table: DataFrame, keys: list[str], column: str, default: Decimal | None) -> DataFrame:

@@ -31,10 +31,16 @@ class UnreadableYears(ValueError):
     """Strict cleaning met cells whose year cannot be read."""
 
 
-def panel_table(store: Store, name: str) -> StoredTable:
+def _panel_table(store: Store, name: str) -> StoredTable:
     return store.table(f"panels/{name}", CLEAN_PANELS[name], file_format="csv")
 
 
+def read_panels(spark: SparkSession, out_dir: OutDir) -> dict[str, DataFrame]:
+    """The panels that :func:`build_panels` has written, ready to be part of a job's ``source``."""
+    tables = {name: _panel_table(Store(spark, out_dir), name) for name in CLEAN_PANELS}
+    return {name: table.read() for name, table in tables.items() if table.exists()}
+
+
 def _set_aside_unreadable_years(store: Store, cells: DataFrame, strict: bool) -> None:
     count = store.quarantine("unreadable_years", cleaners.unreadable_years(cells))
     if count and strict:
@@ -155,7 +161,7 @@ def write_panels(
         "series_points": partial(_from_series, spark, source, years),
     }
     cleaned = run_together(spark, *(agencies[name] for name in read_available(spark, source, *agencies)))
-    tables = {name: panel_table(store, name) for name, needed in SOURCES_NEEDED.items() if len(cleaned) >= needed}
+    tables = {name: _panel_table(store, name) for name, needed in SOURCES_NEEDED.items() if len(cleaned) >= needed}
     for name in SOURCES_NEEDED.keys() - tables.keys():
         log.warning("%s was not written, for lack of a raw table.", name)
 

@@ -89,6 +89,7 @@ def _warn_about(bundles: DataFrame) -> None:
 def load_series_feed(store: Store, responses: DataFrame, catalog: DataFrame, years: Years = PANEL_YEARS) -> StoredTable:
     """Route monthly observations into the raw monthly tables; quarantine what cannot be read."""
     table = raw_monthly_table(store)
+    # Measures are few: each is a table of its own.
     measures = [row.measure for row in catalog.select("measure").distinct().collect()]
     with cached(series.parse_bundles(responses)) as bundles:
         flattened = series.flatten_series(bundles)

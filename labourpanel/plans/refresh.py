@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from labourpanel.functions.parsing import FIGURE, period_of
 from labourpanel.operators.shaping import conform, stack_sources
-from labourpanel.plans.cleaning import panel_table, write_panels
+from labourpanel.plans.cleaning import read_panels, write_panels
 from labourpanel.plans.ingest import load_cube_feed, load_series_feed, raw_annual_table, raw_monthly_table
 from labourpanel.plans.warehouse import reload_star_schema, warehouse_table
 from labourpanel.session import run_together
@@ -21,7 +21,7 @@ from labourpanel.sources import files
 from labourpanel.sources.archive import archive_responses
 from labourpanel.sources.inputs import Source, empty_table, read_input, read_required
 from labourpanel.sources.store import OutDir, Store
-from labourpanel.study import PANEL_FIGURES, PANEL_OF, PANEL_YEARS, PANELS, Years
+from labourpanel.study import PANEL_FIGURES, PANEL_OF, PANEL_YEARS, Years
 
 log = logging.getLogger(__name__)
 
@@ -67,8 +67,7 @@ def _raw_tables(store: Store) -> dict[str, DataFrame]:
 
 
 def _load_warehouse(store: Store, lookups: dict[str, DataFrame], strict: bool) -> None:
-    stored = {name: panel_table(store, name) for name in PANELS}
-    panels = {name: table.read() for name, table in stored.items() if table.exists()}
+    panels = read_panels(store.spark, store.path)
     for counts in reload_star_schema(store, lookups | panels, strict).collect():
         log.info("Table %s holds %d of %d rows read.", counts.table_name, counts.rows_loaded, counts.rows_read)
 

@@ -74,7 +74,11 @@ def export_range(spark: SparkSession, source: Source, out_dir: OutDir = None, ye
 
 
 def read_panel_deliveries(
-    spark: SparkSession, panel: str, required: Sequence[str], optional: Sequence[str] = ()
+    spark: SparkSession, panel: str, required: Sequence[str], optional: Sequence[str] = (), area_column: str = "area"
 ) -> DataFrame:
-    """Read CSV deliveries of a panel by header name. A missing optional delivery is reported and skipped."""
-    return read_deliveries(spark, CLEAN_PANELS[panel], required, optional)
+    """Read CSV deliveries of a panel by header name. A missing optional delivery is reported and skipped.
+
+    ``area_column`` is the header under which the files name their areas, such as ``country``.
+    """
+    schema = f"`{area_column}`" + CLEAN_PANELS[panel].removeprefix("area")
+    return read_deliveries(spark, schema, required, optional).withColumnRenamed(area_column, "area")

@@ -4,12 +4,13 @@ All responses and cells here, the malformed ones included, are made up for the t
 """
 
 import logging
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from labourpanel import cli
-from labourpanel.plans import cleaning, dashboard, ingest, merges, refresh, reports, sharing, warehouse
+from labourpanel.plans import charts, cleaning, dashboard, ingest, merges, refresh, reports, sharing, warehouse
 from labourpanel.sources.database import Database
 from labourpanel.sources.inputs import MissingInput, read_required
 from labourpanel.sources.store import Draft, Store
@@ -210,6 +211,12 @@ class TestSharing:
         exported = sharing.export_range(spark, odd_folder, tmp_path, (2013, 2014))
         assert_rows(exported.select("year").distinct(), [(2013,), (2014,)])
 
+    def test_delivered_panels_can_be_reported_on(self, spark, tmp_path):
+        (tmp_path / "rates.csv").write_text("year,country,unemployment_rate\n2015,North,4.1\n2016,North,4.135\n")
+        rates = sharing.read_panel_deliveries(spark, "unemployment_panel", [str(tmp_path)], area_column="country")
+        changes = charts.baseline_change(spark, {"unemployment_panel": rates})
+        assert_rows(changes, [("North", 2015, 4.1, 0.0), ("North", 2016, 4.135, 0.04)])
+
 
 class TestReportJobs:
     @pytest.mark.parametrize("job", [reports.report_suite, dashboard.dashboard_extracts])
@@ -252,6 +259,11 @@ class TestCommandLine:
         cli.main(["unemployment_series", data_folder("sf0.001"), *options])
         assert_rows(spark.read.parquet(f"{tmp_path}/out").select("year").distinct(), [(2019,), (2020,)])
 
+    def test_reports_can_read_a_loaded_warehouse(self, odd_folder, tmp_path, capsys):
+        cli.main(["refresh_warehouse", odd_folder, "--out-dir", str(tmp_path)])
+        cli.main(["wage_median", str(tmp_path), "--from-warehouse", "--focus", "Freight"])
+        assert re.search(r"\|Flat +\|40000.0 ", capsys.readouterr().out)
+
     def test_a_missing_table_is_a_plain_message(self, tmp_path):
         with pytest.raises(SystemExit, match="unemployment_panel.parquet is unavailable"):
             cli.main(["preview", str(tmp_path)])
