@@ -1,8 +1,12 @@
 """Refetched and revised data: which version counts, and what a new delivery changes."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from labourpanel.functions.parsing import MONTHS
+
 OBSERVATION = ("series_id", "year", "period")
 CUBE = ("area_id", "dataset")
 
@@ -24,6 +28,35 @@ def current_values(points: DataFrame) -> DataFrame:
     return points.groupBy(*OBSERVATION).agg(latest_fetch().alias("latest")).select(*OBSERVATION, "latest.*")
 
 
+def current_years(points: DataFrame, periods: Sequence[str] = MONTHS) -> DataFrame:
+    """One row per series and year, listing the ``latest`` fetch of each of the periods; null where there is none.
+
+    For work by year this shuffles about a sixth of the bytes that :func:`current_values` would, and only once.
+    """
+    slotted = points.filter(F.col("period").isin(*periods))
+    slotted = slotted.withColumn("slot", F.array_position(F.lit(list(periods)), F.col("period")))
+    slots = (latest_fetch(F.col("slot") == slot) for slot in range(1, len(periods) + 1))
+    return slotted.groupBy("series_id", "year").agg(F.array(*slots).alias("latest"))
+
+
+def with_month_totals(years: DataFrame) -> DataFrame:
+    """Add to :func:`current_years` the exact ``total`` of the twelve months, and their number of ``figures``."""
+    values = [F.col("latest")[month]["value"] for month in range(len(MONTHS))]
+    figures = sum(value.isNotNull().cast("int") for value in values)
+    return years.withColumns({"total": sum(F.coalesce(value, F.lit(0)) for value in values), "figures": figures})
+
+
+def month_mean() -> Column:
+    """The unweighted mean of a :func:`with_month_totals` row; null if it has no figures."""
+    return F.try_divide(F.col("total").cast("double"), "figures")
+
+
+def each_period(years: DataFrame) -> DataFrame:
+    """:func:`current_years` as one row per fetched period: its place from 1 as ``month``, and its ``value``."""
+    periods = years.select("*", F.posexplode("latest").alias("slot", "fetch")).filter(F.col("fetch").isNotNull())
+    return periods.select(*years.drop("latest").columns, (F.col("slot") + 1).alias("month"), "fetch.value")
+
+
 def observation_changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """The incoming current values that are new or strictly newer than the stored ones, with their ``action``."""
     earlier = stored.select(*OBSERVATION, F.col("value").alias("stored_value"), F.col("fetched_at").alias("stored_at"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from labourpanel.functions.exact import unrounded
 from labourpanel.functions.parsing import FIGURE, MONTHS
-from labourpanel.operators.aggregates import annual_mean, annual_totals, collapse_duplicates
+from labourpanel.operators.aggregates import annual_mean, collapse_duplicates
 from labourpanel.operators.joins import narrow_to
 from labourpanel.operators.revisions import (
     CUBE,
@@ -19,10 +19,12 @@ from labourpanel.operators.revisions import (
     KEPT,
     OBSERVATION,
     current_values,
+    current_years,
     observation_changes,
     snapshot_decisions,
+    with_month_totals,
 )
-from labourpanel.operators.shaping import conform, monthly_observations, slice_panel
+from labourpanel.operators.shaping import conform, slice_panel
 from labourpanel.schemas import INPUTS
 from labourpanel.session import cached, run_together
 from labourpanel.sources import jsonstat, series
@@ -95,8 +97,8 @@ def merge_series_revisions(spark: SparkSession, source: Source, out_dir: OutDir
 def _rates_of_complete_years(spark: SparkSession, source: Source) -> DataFrame:
     points, catalog, areas = read_required(spark, source, "series_points", "series_catalog", "areas").values()
     wanted = slice_panel(catalog, measure="unemployment")
-    current = current_values(narrow_to(monthly_observations(points), wanted, "series_id"))
-    complete = annual_totals(current, ["series_id"]).filter(F.col("figures") == len(MONTHS))
+    years = current_years(narrow_to(points, wanted, "series_id"))
+    complete = with_month_totals(years).filter(F.col("figures") == len(MONTHS))
     named = complete.join(wanted, "series_id").join(areas, "area_id")
     return named.groupBy(F.col("area_name").alias("area"), "year").agg(unrounded(annual_mean(named)).alias(RATE))
 

@@ -1,22 +1,17 @@
 """What the monthly observations show before they are averaged away: revisions, slips, peaks and seasons."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labourpanel.functions.parsing import ANNUAL_AVERAGE, MONTHS
 from labourpanel.operators import outliers, revisions
-from labourpanel.operators.aggregates import mean_of
 from labourpanel.operators.joins import narrow_to
-from labourpanel.operators.revisions import current_values
+from labourpanel.operators.revisions import current_years, each_period, month_mean, with_month_totals
 from labourpanel.operators.seasonal import seasonally_adjust
 from labourpanel.operators.shaping import monthly_observations
 from labourpanel.sources.inputs import Source, read_input
 
 
-def _current_months(points: DataFrame) -> DataFrame:
-    return monthly_observations(current_values(points)).filter(F.col("value").isNotNull())
-
-
 def _series_measuring(spark: SparkSession, source: Source, *measures: str) -> DataFrame:
     catalog = read_input(spark, source, "series_catalog")
     return catalog.filter(F.col("measure").isin(*measures)).select("series_id", "area_id", "measure")
@@ -39,21 +34,19 @@ def flag_outliers(spark: SparkSession, source: Source, deviations: float = 3) ->
 
 def annual_average_check(spark: SparkSession, source: Source, tolerance_pct: int = 1) -> DataFrame:
     """Check the mean of each year's current monthly values against the agency's own annual average."""
-    points = read_input(spark, source, "series_points").filter(F.col("period").isin(*MONTHS, ANNUAL_AVERAGE))
-    current = current_values(points)
-    is_month = F.col("period") != ANNUAL_AVERAGE
-    years = current.groupBy("series_id", "year").agg(
-        F.max(F.when(~is_month, F.col("value"))).alias("published"),
-        F.count(F.when(is_month, F.col("value"))).cast("int").alias("months"),
-        F.sum(F.when(is_month, F.col("value"))).alias("total"),
-        mean_of(current, "value", is_month).alias("computed"),
-    )
+    years = current_years(read_input(spark, source, "series_points"), [*MONTHS, ANNUAL_AVERAGE])
+    published = F.col("latest")[len(MONTHS)]["value"]
     # Totals are compared rather than means, which keeps the comparison in exact decimals.
-    expected = F.col("published") * len(MONTHS)
+    expected = published * len(MONTHS)
     is_off = F.abs(F.col("total") - expected) * 100 > F.abs(expected) * tolerance_pct
-    verdict = F.when(F.col("months") < len(MONTHS), "incomplete").when(is_off, "mismatch").otherwise("ok")
-    return years.filter(F.col("published").isNotNull()).select(
-        "series_id", "year", F.col("published").cast("double"), "months", "computed", verdict.alias("verdict")
+    verdict = F.when(F.col("figures") < len(MONTHS), "incomplete").when(is_off, "mismatch").otherwise("ok")
+    return with_month_totals(years.filter(published.isNotNull())).select(
+        "series_id",
+        "year",
+        published.cast("double").alias("published"),
+        F.col("figures").alias("months"),
+        month_mean().alias("computed"),
+        verdict.alias("verdict"),
     )
 
 
@@ -65,16 +58,21 @@ def revision_summary(spark: SparkSession, source: Source) -> DataFrame:
 def monthly_peak(spark: SparkSession, source: Source) -> DataFrame:
     """Reveal each year's highest monthly unemployment rate, and how far the annual mean understates it."""
     catalog = _series_measuring(spark, source, "unemployment")
-    months = _current_months(narrow_to(read_input(spark, source, "series_points"), catalog, "series_id"))
-    years = months.groupBy("series_id", "year").agg(
-        F.count("*").cast("int").alias("months"),
-        mean_of(months, "value").alias("annual_mean"),
-        F.max("value").cast("double").alias("peak_rate"),
-        F.max_by("month", F.struct("value", -F.col("month"))).alias("peak_month"),
+    years = current_years(narrow_to(read_input(spark, source, "series_points"), catalog, "series_id"))
+    peak = F.array_max("latest.value")
+    peaks = with_month_totals(years).select(
+        "series_id",
+        "year",
+        F.col("figures").alias("months"),
+        month_mean().alias("annual_mean"),
+        peak.cast("double").alias("peak_rate"),
+        F.array_position("latest.value", peak).cast("int").alias("peak_month"),
     )
     excess = (F.col("peak_rate") - F.col("annual_mean")).alias("hidden_excess")
-    return years.join(catalog, "series_id").select(
-        "series_id", "year", "area_id", "months", "annual_mean", "peak_rate", "peak_month", excess
+    return (
+        peaks.filter(F.col("months") > 0)
+        .join(catalog, "series_id")
+        .select("series_id", "year", "area_id", "months", "annual_mean", "peak_rate", "peak_month", excess)
     )
 
 
@@ -82,16 +80,21 @@ def youth_gap(spark: SparkSession, source: Source) -> DataFrame:
     """Compare youth with overall unemployment per area and year, over only the months that have both."""
     measures = {"youth_rate": "youth_unemployment", "overall_rate": "unemployment"}
     catalog = _series_measuring(spark, source, *measures.values())
-    points = _current_months(narrow_to(read_input(spark, source, "series_points"), catalog, "series_id"))
-    # Refetches are already resolved, so one shuffle by area and year can serve both levels of averaging.
-    months = (
-        points.join(catalog, "series_id")
-        .repartition("area_id", "year")
-        .groupBy("area_id", "year", "month")
-        .agg(*(mean_of(points, "value", F.col("measure") == measure).alias(name) for name, measure in measures.items()))
+    series = current_years(narrow_to(read_input(spark, source, "series_points"), catalog, "series_id"))
+
+    def both_rates(month: int) -> Column:
+        figures = {name: F.when(F.col("measure") == kind, F.col("rates")[month]) for name, kind in measures.items()}
+        return F.struct(*(F.avg(figure).alias(name) for name, figure in figures.items()))
+
+    areas = (
+        series.select("series_id", "year", F.col("latest.value").cast("array<double>").alias("rates"))
+        .join(catalog, "series_id")
+        .groupBy("area_id", "year")
+        .agg(F.array(*map(both_rates, range(len(MONTHS)))).alias("months"))
     )
     years = (
-        months.dropna()
+        areas.select("area_id", "year", F.inline("months"))
+        .dropna()
         .groupBy("area_id", "year")
         .agg(F.count("*").cast("int").alias("months"), *(F.avg(name).alias(name) for name in measures))
     )
@@ -101,5 +104,6 @@ def youth_gap(spark: SparkSession, source: Source) -> DataFrame:
 
 def seasonal_adjustment(spark: SparkSession, source: Source) -> DataFrame:
     """Remove the regular seasonal swing from every monthly series, without smoothing its peaks away."""
-    months = _current_months(read_input(spark, source, "series_points"))
-    return seasonally_adjust(months.filter(F.col("value") > 0))
+    # Series are brought together while each year is still one row.
+    years = current_years(read_input(spark, source, "series_points")).repartition("series_id")
+    return seasonally_adjust(each_period(years).filter(F.col("value") > 0))
