@@ -97,8 +97,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = build_session()
     try:
         result = job(spark, as_panels(warehouse.read_warehouse(spark, source)) if from_warehouse else source, **options)
-    except MissingInput as missing:
-        raise SystemExit(str(missing)) from None
+    except (MissingInput, ingest.FeedOutage, cleaning.UnreadableYears, warehouse.LoadRefused) as refusal:
+        raise SystemExit(str(refusal)) from None
     if save:
         result.write.parquet(save)
     else:

@@ -72,7 +72,7 @@ class Exact:
         return cls(F.col(f"{name}.top"), F.col(f"{name}.bottom"), F.col(f"{name}.approx"))
 
     def pack(self) -> Column:
-        """One struct column that can pass through joins and windows, and sorts by value."""
+        """One struct column that can pass through joins and windows."""
         return F.struct(self.approx.alias("approx"), self.top.alias("top"), self.bottom.alias("bottom"))
 
     def __sub__(self, other: Exact | int) -> Exact:

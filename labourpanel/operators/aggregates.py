@@ -9,32 +9,19 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
-from labourpanel.functions.exact import Exact, decimal_places
+from labourpanel.functions.exact import Exact, decimal_places, unrounded
 from labourpanel.functions.units import percent_change
 from labourpanel.operators.shaping import in_years
 from labourpanel.study import Years
 
 
-def _only(where: Column | None, name: str) -> Column:
-    return F.col(name) if where is None else F.when(where, F.col(name))
+def exact_mean(rows: DataFrame, value: str) -> Exact:
+    """Aggregate: the exact mean of a numeric column's non-null values.
 
-
-def exact_mean(rows: DataFrame, value: str, where: Column | None = None) -> Exact:
-    """Aggregate: the exact mean of a numeric column's non-null values, optionally of some rows only."""
-    column = _only(where, value)
-    return Exact.quotient(F.sum(column), F.count(column), decimal_places(rows.schema[value].dataType))
-
-
-def mean_of(rows: DataFrame, value: str, where: Column | None = None) -> Column:
-    """Aggregate: the mean as a double. Equal means of decimals give equal doubles, whatever the row order.
-
-    Spark's ``avg`` of a decimal would round after four more places.
+    Spark's ``avg`` would round a decimal after four more places, and let a double depend on the order of the rows.
     """
-    if isinstance(rows.schema[value].dataType, DecimalType):
-        return exact_mean(rows, value, where).approx
-    return F.avg(_only(where, value))
+    return Exact.quotient(F.sum(value), F.count(value), decimal_places(rows.schema[value].dataType))
 
 
 def collapse_duplicates(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -44,7 +31,8 @@ def collapse_duplicates(rows: DataFrame, keys: Sequence[str], value: str) -> Dat
 
 def yearly_means(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
     """One row per ``keys`` and year that has a figure, with the mean of ``value`` as the double ``name``."""
-    return rows.filter(F.col(value).isNotNull()).groupBy(*keys, "year").agg(mean_of(rows, value).alias(name))
+    mean = unrounded(exact_mean(rows, value))
+    return rows.filter(F.col(value).isNotNull()).groupBy(*keys, "year").agg(mean.alias(name))
 
 
 def annual_totals(raw: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -57,7 +45,7 @@ def annual_totals(raw: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def annual_mean(totals: DataFrame, where: Column | None = None) -> Exact:
     """Aggregate: the unweighted mean of all figures behind some rows of :func:`annual_totals`."""
-    total, figures = (F.sum(_only(where, name)) for name in ("total", "figures"))
+    total, figures = (F.sum(name if where is None else F.when(where, F.col(name))) for name in ("total", "figures"))
     return Exact.quotient(total, figures, decimal_places(totals.schema["total"].dataType))
 
 

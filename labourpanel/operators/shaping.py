@@ -36,9 +36,14 @@ def monthly_observations(points: DataFrame) -> DataFrame:
     return points.filter(F.col("period").isin(*MONTHS)).withColumn("month", month_of(F.col("period")))
 
 
+def in_latest_year(rows: DataFrame, among: Column) -> Column:
+    """Whether a row is of the greatest year that occurs ``among`` the rows, over all areas together."""
+    return F.col("year") == rows.agg(F.max(F.when(among, F.col("year")))).scalar()
+
+
 def latest_period(rows: DataFrame) -> DataFrame:
     """The rows of the greatest year in the whole input, not of each area's own."""
-    return rows.filter(F.col("year") == rows.agg(F.max("year")).scalar())
+    return rows.filter(in_latest_year(rows, F.lit(True)))
 
 
 def stack_sources(tables: Iterable[DataFrame]) -> DataFrame:

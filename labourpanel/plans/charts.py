@@ -7,7 +7,7 @@ from labourpanel.functions.exact import round_even, round_sql, unrounded
 from labourpanel.operators import aggregates, windows
 from labourpanel.operators.aggregates import yearly_means
 from labourpanel.operators.joins import align_panels
-from labourpanel.operators.shaping import filter_period, latest_period, slice_panel, stack_named
+from labourpanel.operators.shaping import filter_period, in_latest_year, in_years, latest_period
 from labourpanel.plans import figures
 from labourpanel.plans.figures import AREA, SERIES
 from labourpanel.sources.inputs import Source, read_input
@@ -75,13 +75,14 @@ def latest_wages(spark: SparkSession, source: Source, years: Years = SHOWN_YEARS
 def employment_view(spark: SparkSession, source: Source, years: Years = SHOWN_YEARS, focus: str = FOCUS) -> DataFrame:
     """Supply three employment charts: the latest composition, and the focus industry over time and at its latest."""
     panel = read_input(spark, source, "employment_panel").select("area", "year", "industry", HEADCOUNT, SHARE)
-    shown = filter_period(panel, years)
+    is_shown, is_focus = in_years(years), F.col("industry") == focus
     views = {
-        "composition": latest_period(shown).filter(F.col("industry") != TOTAL),
-        "focus_trend": slice_panel(shown, industry=focus),
-        "focus_latest": latest_period(slice_panel(panel, industry=focus)),
+        "composition": in_latest_year(panel, is_shown) & (F.col("industry") != TOTAL),
+        "focus_trend": is_focus & is_shown,
+        "focus_latest": is_focus & in_latest_year(panel, is_focus),
     }
-    return stack_named(views, "view_name")
+    tagged = panel.withColumn("views", F.array(*(F.when(belongs, name) for name, belongs in views.items())))
+    return tagged.select(F.explode("views").alias("view_name"), *panel.columns).dropna(subset=["view_name"])
 
 
 def endpoint_growth(spark: SparkSession, source: Source) -> DataFrame:

@@ -48,11 +48,10 @@ def _replace_raw(table: StoredTable, parsed: DataFrame, rows: DataFrame, parts:
     if table.exists() and parsed.filter(F.col("problem").isNull()).isEmpty():
         raise FeedOutage(f"No usable response arrived for {table.path}.")
     (column,) = table.partition_by
-    counts = {f"{column} {part}": F.count_if(F.col(column) == part) for part in parts}
-    rows, written = observed(rows, counts | {"all": F.count("*")})
+    rows, written = observed(rows, {"rows": F.array(*(F.count_if(F.col(column) == part) for part in parts))})
     table.replace(rows)
-    for part, count in written.get.items():
-        log.info("Wrote %d raw rows for %s to %s.", count, part, table.path)
+    for part, count in zip(parts, written.get["rows"]):
+        log.info("Wrote %d raw rows for %s %s to %s.", count, column, part, table.path)
 
 
 def load_cube_feed(

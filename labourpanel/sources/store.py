@@ -136,7 +136,8 @@ class StoredTable:
 
     def _load(self, numbers: Sequence[int]) -> DataFrame:
         reader = csv_reader(self.spark) if self.file_format == "csv" else self.spark.read.format("parquet")
-        rows = reader.load([self._folder(n) for n in numbers], schema=self.schema, basePath=self.path)
+        folders = [files.escape_glob(self._folder(number)) for number in numbers]
+        rows = reader.load(folders, schema=self.schema, basePath=self.path)
         if "version" not in rows.columns:
             # Folders without a single data file show Spark no partition column.
             rows = rows.withColumn("version", F.lit(0))

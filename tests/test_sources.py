@@ -59,7 +59,7 @@ class TestStoredTable:
 
     def test_many_upserts_are_folded_into_one_version(self, spark, tmp_path, monkeypatch):
         monkeypatch.setattr(store_module, "MAX_PATCHES", 2)
-        table = Store(spark, tmp_path).table("t", PAIRS, key=["name"])
+        table = Store(spark, tmp_path / "odd [folder] day=1").table("t", PAIRS, key=["name"])
         for n, name in enumerate("aba"):
             table.upsert(frame(spark, PAIRS, [(name, n)]))
         assert len(table.folders()) == 1
