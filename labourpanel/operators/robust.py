@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 # Tasks receive the solver itself, so executors need NumPy but no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# A series is done once its loss provably exceeds the minimum by less than this share.
 RELATIVE_GAP = 1e-5
 MAX_STEPS = 20_000
 

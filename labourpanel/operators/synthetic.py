@@ -20,7 +20,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Every task gets all donors, so they must be groups such as countries rather than single areas.
 MAX_DONORS = 1000
 
-OPTIMALITY_GAP = 1e-11
+# Descent stops once the cost provably exceeds its minimum by less than this share of the steepest curvature.
+OPTIMALITY_GAP = 1e-13
 MAX_STEPS = 200_000
 
 

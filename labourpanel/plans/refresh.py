@@ -41,7 +41,7 @@ def _run_stage(store: Store, run_id: str | None, stage: str, work: Callable[[],
         return
     work()
     if run_id:
-        files.create_marker(store.spark, marker)
+        files.create(store.spark, marker)
 
 
 def _try_feed(store: Store, run_id: str | None, feed: str, load: Callable[[], object]) -> bool:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from labourpanel.operators.shaping import conform
 from labourpanel.schemas import INPUTS
+from labourpanel.session import materialise
 from labourpanel.sources.inputs import existing
 from labourpanel.sources.store import Store, StoredTable
 
@@ -19,7 +20,9 @@ def _append_missing(store: Store, payloads: DataFrame, identity: list[str]) -> S
     table = archive_table(store)
     rows = payloads.withColumns({"body_bytes": F.octet_length("body"), "body_sha256": F.sha2("body", 256)})
     if table.exists():
-        rows = rows.join(table.read().select(*identity), identity, "left_anti")
+        # The overlap is found from keys alone. While it is small enough to broadcast, no body is shuffled.
+        overlap = materialise(rows.select(*identity).join(table.read(), identity, "left_semi"))
+        rows = rows.join(overlap, identity, "left_anti")
     table.append(conform(rows, ARCHIVE))
     return table
 

@@ -43,7 +43,8 @@ def escape_glob(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file. It either exists or does not, so it can mark a step as finished."""
+def create(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create a new, small file. An empty one either exists or does not, so it can mark a step as finished."""
     file_system, location = _locate(spark, path)
-    file_system.create(location, False).close()
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(text.encode())

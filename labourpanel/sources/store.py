@@ -14,6 +14,7 @@ safe; :meth:`StoredTable.superseded` lists what a retention job may remove. A ta
 
 from __future__ import annotations
 
+import json
 import logging
 import os
 from collections.abc import Sequence
@@ -36,6 +37,9 @@ OutDir = str | os.PathLike | None
 # Reading resolves upserts with a join. After this many, they are folded into a new full version.
 MAX_PATCHES = 100
 
+# Kept beside every version's rows, so that a table can be read by its name alone.
+LAYOUT_FILE = "_layout.json"
+
 
 class Version(NamedTuple):
     number: int
@@ -91,6 +95,8 @@ class StoredTable:
             write_csv_table(rows, self._folder(number), self.partition_by)
         else:
             rows.write.partitionBy(*self.partition_by).parquet(self._folder(number))
+        layout = {"schema": self.schema.jsonValue(), "key": list(self.key), "file_format": self.file_format}
+        files.create(self.spark, f"{self._folder(number)}/{LAYOUT_FILE}", json.dumps(layout))
         return Draft(self, number)
 
     def replace(self, rows: DataFrame) -> None:
@@ -160,7 +166,7 @@ class Draft:
 
     def publish(self, kind: Literal["full", "patch"] = "full", label: str = "") -> None:
         marker = f"{self.number}.{kind}.{label}".rstrip(".")
-        files.create_marker(self.table.spark, f"{self.table.path}/_published/{marker}")
+        files.create(self.table.spark, f"{self.table.path}/_published/{marker}")
 
 
 class Store:
@@ -171,12 +177,20 @@ class Store:
         self.path = os.fspath(out_dir).rstrip("/") if out_dir else fresh_folder(spark, "tables")
 
     def table(self, name: str, schema: StructType | str | None = None, **layout) -> StoredTable:
-        """The table of that name; ``layout`` takes the other fields of :class:`StoredTable`."""
+        """The table of that name, for its writer; ``layout`` takes the other fields of :class:`StoredTable`."""
         return StoredTable(self.spark, f"{self.path}/{name}", schema, **layout)
 
-    def replace(self, name: str, rows: DataFrame, **layout) -> DataFrame:
+    def read(self, name: str) -> DataFrame:
+        """The current rows of any table that a job has written here, whatever its format and key."""
+        folders = self.table(name).folders()
+        if not folders:
+            raise MissingInput(f"Table {self.path}/{name} has not been written.")
+        layout = json.loads(files.first_line(self.spark, f"{folders[-1]}/{LAYOUT_FILE}"))
+        return self.table(name, StructType.fromJson(layout.pop("schema")), **layout).read()
+
+    def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Overwrite a table and return it as read back."""
-        table = self.table(name, **layout)
+        table = self.table(name)
         table.replace(rows)
         return table.read()
 

@@ -45,6 +45,11 @@ def check(spark, name: str, folder: str) -> None:
         assert tuples(result.select(ORDERS[name])) == tuples(expected.select(ORDERS[name]))
 
 
+def test_only_estimates_and_models_go_without_sql():
+    modules = {JOBS[name].__module__ for name in JOBS.keys() - STATED}
+    assert modules == {"labourpanel.plans.estimates", "labourpanel.plans.models"}
+
+
 @pytest.mark.parametrize("name", STATED)
 class TestJobMatchesItsSql:
     def test_on_sample_tables(self, spark, name):

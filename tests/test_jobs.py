@@ -46,7 +46,7 @@ def stop(*_arguments, **_options):
 
 
 def stored(spark, out_dir, name: str, *columns: str):
-    return Store(spark, out_dir).table(name).read().select(*columns)
+    return Store(spark, out_dir).read(name).select(*columns)
 
 
 @pytest.fixture(autouse=True)
@@ -105,6 +105,7 @@ def test_cube_selections_are_an_argument_and_raw_tables_are_replaced(spark, tmp_
     source = inputs(spark, responses=responses())
     assert ingest.ingest_cube_feed(spark, source, tmp_path).count() == 1
     (written,) = tmp_path.glob("raw/annual/*/dataset=unemployment/*.csv")
+    assert tuples(stored(spark, tmp_path, "raw/annual", "dataset", "value")) == [("unemployment", "4.125")]
     assert written.read_text().splitlines()[0] == "response_id,area_id,sex,age,industry,contents,year,value"
     assert ingest.ingest_cube_feed(spark, source, tmp_path, {"unemployment": {"Sex": ["1"]}}).isEmpty()
 

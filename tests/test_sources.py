@@ -1,12 +1,13 @@
 """Readers and writers. All payloads and deliveries here, the broken ones included, are made up for the tests."""
 
 import itertools
+import json
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
-from labourpanel.sources import jsonstat
+from labourpanel.sources import jsonstat, series
 from labourpanel.sources import store as store_module
 from labourpanel.sources.archive import archive_files, archive_responses
 from labourpanel.sources.csv_files import MissingColumn, read_csv_table, read_deliveries, write_csv_table
@@ -14,7 +15,7 @@ from labourpanel.sources.database import run_sql
 from labourpanel.sources.inputs import MissingInput, read_required
 from labourpanel.sources.payloads import parse_object
 from labourpanel.sources.store import Store
-from tests.odd_tables import at, cube
+from tests.odd_tables import at, bundle, cube
 from tests.support import assert_rows, frame, inputs, tuples
 
 PAIRS = "name string, n int"
@@ -42,7 +43,7 @@ class TestStoredTable:
         keyed.upsert(frame(spark, PAIRS, [("c", 7)]))
 
         assert_rows(plain.read(), [("a", 1), ("a", 1), ("a", 2), ("b", 3)])
-        assert_rows(Store(spark, tmp_path).table("keyed", key=["name"]).read(), [("a", 4), ("b", 3), ("c", 7)])
+        assert_rows(Store(spark, tmp_path).read("keyed"), [("a", 4), ("b", 3), ("c", 7)])
         assert_rows(before, [("a", 1), ("a", 2), ("b", 3)])
         assert keyed.superseded() == [f"{tmp_path}/keyed/version=1"]
 
@@ -119,6 +120,28 @@ class TestPayloads:
         rows = frame(spark, "text string", [(text,) for text in texts]).select(parsed.isNotNull(), parsed["a"])
         assert tuples(rows) == [(value is not None, value) for value in texts.values()]
 
+    @pytest.mark.parametrize(
+        ("body", "schema"),
+        [
+            (cube({"a": {"x": "X", "y": "Ø"}}, [1.5, None], note=[{"b": -2}]), jsonstat.DOCUMENT),
+            (bundle({"U": [("2020", "M01", "4.1")]}, message=["late"], took=12), series.BUNDLE),
+        ],
+        ids=["cube", "series"],
+    )
+    def test_damaged_bodies_are_readable_exactly_when_they_are_still_json(self, spark, body, schema):
+        def is_object(text: str) -> bool:
+            try:
+                return isinstance(json.loads(text), dict)
+            except ValueError:
+                return False
+
+        cuts = range(len(body))
+        damaged = [body[:n] for n in cuts] + [body[n:] for n in cuts]
+        damaged += [body[:n] + junk + body[n + 1 :] for n in cuts for junk in ["", *'{}[]",:0\\\n']]
+        texts = frame(spark, "text string", [(text,) for text in damaged])
+        readable = texts.select("text", parse_object(F.col("text"), schema).isNotNull())
+        assert_rows(readable, [(text, is_object(text)) for text in damaged])
+
     @pytest.mark.parametrize("block_cells", [1, 7, 100])
     def test_cubes_decode_to_what_was_encoded(self, spark, monkeypatch, block_cells):
         monkeypatch.setattr(jsonstat, "BLOCK_CELLS", block_cells)
