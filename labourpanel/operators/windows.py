@@ -81,12 +81,12 @@ def quantile_buckets(keys: Sequence[str], value: str, buckets: int) -> Column:
     return F.ntile(buckets).over(Window.partitionBy(*keys).orderBy(value, "year"))
 
 
-def _count_below(bounds: Sequence, key: Column) -> Column:
-    """How many of the sorted bounds are smaller than the key, by binary search."""
-    steps = F.lit([1 << power for power in reversed(range(len(bounds).bit_length()))])
+def _count_below(bounds: Column, size: int, key: Column) -> Column:
+    """How many of ``size`` sorted bounds are smaller than the key, by binary search."""
+    steps = F.lit([1 << power for power in reversed(range(size.bit_length()))])
 
     def advance(below: Column, step: Column) -> Column:
-        return F.when(F.get(F.lit(bounds), below + step - 1) < key, below + step).otherwise(below)
+        return F.when(F.get(bounds, below + step - 1) < key, below + step).otherwise(below)
 
     return F.aggregate(steps, F.lit(0), advance)
 
@@ -98,10 +98,10 @@ def adjacent_difference(rows: DataFrame, order: str, value: str) -> DataFrame:
     ranges, and every range runs its own ``lag``. The row at a cut is lent to the next range to precede its first.
     """
     ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cuts = sorted(row[0] for row in rows.select(order).orderBy(F.xxhash64(order)).take(ranges)) or [None]
-    home = F.col("home")
-    is_cut = F.get(F.lit(cuts), home).eqNullSafe(F.col(order))
-    ranged = rows.withColumn("home", _count_below(cuts, F.col(order)))
+    drawn = sorted(row[0] for row in rows.select(order).orderBy(F.xxhash64(order)).take(ranges)) or [None]
+    cuts, home = F.lit(drawn), F.col("home")
+    is_cut = F.get(cuts, home).eqNullSafe(F.col(order))
+    ranged = rows.withColumn("home", _count_below(cuts, len(drawn), F.col(order)))
     ranged = ranged.withColumn("range", F.explode(F.sequence(home, home + is_cut.cast("int"))))
     difference = F.col(value) - F.lag(value).over(Window.partitionBy("range").orderBy(order))
     return ranged.withColumn("difference", difference).filter(F.col("range") == home).drop("home", "range")

@@ -1,6 +1,6 @@
 """Incremental updates of stored tables.
 
-Each job creates its table from the stored input on first use, and then upserts only the rows that change. A
+Each job creates its table from the stored input on first use, and then writes only the rows that it upserts. A
 stopped job leaves the table as it was, and running a job again changes no figure.
 """
 

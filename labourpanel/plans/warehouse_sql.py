@@ -59,6 +59,14 @@ UNION ALL SELECT 'areas', count(*), count(*), 0, 0, 0 FROM areas
 UNION ALL SELECT 'industries', count(*), count(*), 0, 0, 0 FROM industries
 """
 
+LOAD_REJECTS = f"""
+SELECT fact, area, industry,
+       CASE WHEN NOT has_area THEN 'unknown_area' WHEN NOT has_industry THEN 'unknown_industry'
+            WHEN overflows THEN 'overflow' END AS reason,
+       count(*) AS row_count, min(year) AS first_year, max(year) AS last_year
+FROM {SCREENED} WHERE reason IS NOT NULL GROUP BY ALL
+"""
+
 CHECK_CONSTRAINTS = f"""
 WITH counts AS (
     SELECT panel AS table_name,

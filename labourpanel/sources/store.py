@@ -65,10 +65,6 @@ class StoredTable:
     def exists(self) -> bool:
         return bool(self._published())
 
-    def holds(self, label: str) -> bool:
-        """Whether a write with this label was published."""
-        return any(version.label == label for version in self._published())
-
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the returned DataFrame."""
         live = self._live()
@@ -104,8 +100,10 @@ class StoredTable:
         self.stage(rows).publish()
 
     def append(self, rows: DataFrame, label: str = "") -> None:
-        """Add all the rows or none. A ``label`` lets a resumed job ask whether it already did so."""
-        self.stage(rows).publish("patch", label)
+        """Add all the rows or none. Rows under a ``label`` that was appended before are written but not published."""
+        draft = self.stage(rows)
+        if not label or all(version.label != label for version in self._published()):
+            draft.publish("patch", label)
 
     def upsert(self, rows: DataFrame) -> None:
         """Replace the stored rows of every key that occurs in ``rows``, all or none. Repeating it is harmless."""

@@ -11,7 +11,7 @@ from labourpanel.session import cached, run_together
 from labourpanel.sources import jsonstat, series
 from labourpanel.sources.inputs import Source, read_input, stream_input
 from labourpanel.sources.payloads import HTTP_ERROR, UNREADABLE, parse_responses
-from labourpanel.sources.store import OutDir, Store, StoredTable
+from labourpanel.sources.store import OutDir, Store
 from labourpanel.streaming.distinct import first_deliveries
 from labourpanel.streaming.runner import maintain_table, run_stream
 
@@ -22,13 +22,6 @@ SNAPSHOT_HEADS = (
 )
 
 
-def _append_once(table: StoredTable, rows: DataFrame, batch_id: int) -> None:
-    """Append a micro-batch. A replayed one is still computed, so that its state is saved, but not published."""
-    draft, label = table.stage(rows), f"batch-{batch_id}"
-    if not table.holds(label):
-        draft.publish("patch", label)
-
-
 def stream_series_ingest(
     spark: SparkSession, source: Source, out_dir: OutDir = None, every: str | None = None
 ) -> DataFrame:
@@ -54,9 +47,11 @@ def stream_series_ingest(
     reject = F.from_json("reject", series.rejected_observations(flattened).schema)
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        # The label keeps a batch that is replayed after a stop from being appended twice.
+        label = f"batch-{batch_id}"
         with cached(batch):
-            _append_once(quarantine, batch.filter(is_rejected).select(F.inline(F.array(reject))), batch_id)
-            _append_once(table, series.route_series(batch.filter(~is_rejected), catalog), batch_id)
+            quarantine.append(batch.filter(is_rejected).select(F.inline(F.array(reject))), label)
+            table.append(series.route_series(batch.filter(~is_rejected), catalog), label)
 
     fresh = first_deliveries(rows.filter(is_rejected | F.col("month").isNotNull()))
     run_stream(fresh.writeStream.foreachBatch(write), store, "observations", every)

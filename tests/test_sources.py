@@ -73,6 +73,12 @@ class TestStoredTable:
         table.replace(frame(spark, PAIRS, []))
         assert table.read().dtypes == [("name", "string"), ("n", "int")] and table.read().isEmpty()
 
+    def test_a_label_is_appended_once(self, spark, tmp_path):
+        table = Store(spark, tmp_path).table("t", PAIRS, partition_by=["name"])
+        for label, rows in [("first", []), ("second", [("007", 1)]), ("second", [("007", 1)]), ("third", [("a/b", 2)])]:
+            table.append(frame(spark, PAIRS, rows), label)
+        assert_rows(table.read(), [("007", 1), ("a/b", 2)])
+
 
 class TestCsv:
     def test_text_comes_back_unchanged(self, spark, tmp_path):
