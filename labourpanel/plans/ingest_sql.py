@@ -34,6 +34,13 @@ SELECT response_id, series_id, area_id, measure, year, {MONTH} AS month, value::
 FROM ({RAW_MONTHLY_ROWS})
 """
 
+ARCHIVE_PAYLOADS = """
+SELECT response_id, feed, area_id, dataset, fetched_at, http_status,
+       strlen(body) AS body_bytes, sha256(body) AS body_sha256,
+       CASE WHEN body IS NOT NULL THEN min(response_id) OVER (PARTITION BY body) END AS first_response_id
+FROM responses
+"""
+
 DECODE_JSONSTAT = f"""
 WITH {CUBES}
 SELECT response_id, cell, dimensions, codes, labels, try_cast(text AS DOUBLE) AS value FROM cells

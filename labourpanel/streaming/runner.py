@@ -1,5 +1,6 @@
 """Running a streaming query into stored tables so that it can stop and resume at any point."""
 
+import threading
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
@@ -18,6 +19,9 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Settings belong to the session, so queries started from several threads take turns.
+_STARTING = threading.Lock()
+
 
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
@@ -39,7 +43,7 @@ def run_stream(writer: DataStreamWriter, store: Store, name: str, every: str | N
     if is_single_machine(store.spark):
         # Every shuffle partition opens its own state stores, and adaptive execution cannot merge them.
         settings["spark.sql.shuffle.partitions"] = str(store.spark.sparkContext.defaultParallelism)
-    with _defaults(store.spark, settings):
+    with _STARTING, _defaults(store.spark, settings):
         query = writer.option("checkpointLocation", f"{store.path}/checkpoints/{name}").trigger(**trigger).start()
     try:
         query.awaitTermination()

@@ -2,6 +2,7 @@
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -34,8 +35,27 @@ def statement_of(name: str) -> str | None:
 STATED = [name for name in JOBS if statement_of(name)]
 
 
-def check(spark, name: str, folder: str) -> None:
-    result = JOBS[name](spark, folder).toArrow()
+@pytest.fixture(scope="module", params=["sample", "odd", "empty"])
+def folder(request, odd_folder, empty_folder):
+    return {"sample": data_folder("sf0.001"), "odd": odd_folder, "empty": empty_folder}[request.param]
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, folder):
+    """The selected jobs' results, as futures. On small tables planning is the bottleneck, so several run at once."""
+    selected = [item.callspec.params["name"] for item in request.session.items if "results" in item.fixturenames]
+
+    def run(name: str):
+        return JOBS[name](spark, folder).toArrow()
+
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(run, name) for name in dict.fromkeys(selected)}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_job_matches_its_sql(results, folder, name):
+    result = results[name].result()
     if name.endswith("_fact"):
         assert len(set(result["id"].drop_null().to_pylist())) == result.num_rows
         result = result.drop_columns("id")
@@ -48,30 +68,3 @@ def check(spark, name: str, folder: str) -> None:
 def test_only_estimates_and_models_go_without_sql():
     modules = {JOBS[name].__module__ for name in JOBS.keys() - STATED}
     assert modules == {"labourpanel.plans.estimates", "labourpanel.plans.models"}
-
-
-@pytest.mark.parametrize("name", STATED)
-class TestJobMatchesItsSql:
-    def test_on_sample_tables(self, spark, name):
-        check(spark, name, data_folder("sf0.001"))
-
-    def test_on_odd_tables(self, spark, odd_folder, name):
-        check(spark, name, odd_folder)
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
-        "full_refresh",
-        "check_constraints",
-        "report_suite",
-        "profile_panels",
-        "describe_numeric",
-        "export_range",
-        "merge_series_revisions",
-        "stream_series_ingest",
-        "stream_align_panels",
-    ],
-)
-def test_job_matches_its_sql_on_empty_tables(spark, empty_folder, name):
-    check(spark, name, empty_folder)
