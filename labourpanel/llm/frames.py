@@ -94,3 +94,10 @@ def sum_before(rows: DataFrame, by: Sequence[str], draw: str, value: Column) ->
     offsets = totals.select(*keys, earlier(F.col("total"), by, "range").alias("range_offset"))
     summed = ranged.withColumn("before", earlier(value, keys, draw)).join(offsets, keys)
     return summed.select(*rows.columns, (F.col("before") + F.col("range_offset")).alias("before"))
+
+
+def hashed_sample(table: Stored, size: int, *keys: str | Column) -> DataFrame:
+    """The ``size`` rows whose distinct ``keys`` hash lowest. Only about that many ever leave their tasks."""
+    draw = F.xxhash64(F.lit("sample"), *keys)
+    share = (1.1 * size + 100) / max(table.count, 1)
+    return table.rows.where(draw / 2.0**64 + 0.5 <= share).orderBy(draw).limit(size)

@@ -8,7 +8,18 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labourpanel.llm import mixing, personal_data, phrase_index, sharding, url_filter
+from labourpanel.llm import (
+    language_model,
+    mixing,
+    near_duplicates,
+    permutation_index,
+    personal_data,
+    phrase_index,
+    sharding,
+    site_templates,
+    toxicity,
+    url_filter,
+)
 from labourpanel.session import materialise
 from labourpanel.sources.inputs import Source
 
@@ -20,6 +31,16 @@ URL_RULES = (
     url_filter.Rule("block", "net", "/fr/"),
 )
 
+# Every row whose id is a multiple of this is a search query.
+QUERY_STRIDE = 50
+
+# Documents fall into folds by id. Each model leaves one fold out, on which its quality can be measured.
+FOLDS = 5
+TOXICITY_FOLD = 0
+LANGUAGE_MODEL_FOLD = 1
+
+TOXICITY_THRESHOLD = 0.5
+
 SHARDS = 24
 
 # Bytes that a shard spends on a document besides its text.
@@ -41,6 +62,54 @@ def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     return source[name] if isinstance(source, Mapping) else spark.read.parquet(f"{source}/{name}.parquet")
 
 
+def _in_fold(fold: int) -> Column:
+    """A null id is in no fold."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS).eqNullSafe(fold)
+
+
+def page_texts(spark: SparkSession, source: Source) -> DataFrame:
+    """The main text of every page, without its site's template, and its length in code points."""
+    extracted = site_templates.extract_main_text(read_table(spark, source, "pages").select("page_id", "url", "html"))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def embedding_neighbours(spark: SparkSession, source: Source) -> DataFrame:
+    """The five nearest other embeddings by cosine, for every embedding whose id is a multiple of ``QUERY_STRIDE``."""
+    embeddings = read_table(spark, source, "embeddings")
+    queries = embeddings.where(F.col("vec_id") % QUERY_STRIDE == 0)
+    found = permutation_index.nearest_neighbours(permutation_index.build_index(embeddings), queries)
+    return found.orderBy("query_id", "rank")
+
+
+def duplicate_classes(spark: SparkSession, source: Source) -> DataFrame:
+    """Every document with its class of exact and near copies: five-word shingles, similarity of 0.8 or more."""
+    return near_duplicates.near_duplicate_classes(read_table(spark, source, "documents"))
+
+
+def language_model_scores(spark: SparkSession, source: Source) -> DataFrame:
+    """Every document's log10 probability under a log-bilinear model that has not seen ``LANGUAGE_MODEL_FOLD``."""
+    return language_model.score_documents(read_table(spark, source, "documents"), _in_fold(LANGUAGE_MODEL_FOLD))
+
+
+def standard_toxicity_model(spark: SparkSession, source: Source) -> toxicity.ToxicityModel:
+    """The model of the labelled documents outside ``TOXICITY_FOLD``."""
+    labels = read_table(spark, source, "labels").where(~_in_fold(TOXICITY_FOLD))
+    return toxicity.fit_model(read_table(spark, source, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, source: Source) -> DataFrame:
+    """Every document's toxicity, with the cue words and the labelled examples behind it."""
+    documents = read_table(spark, source, "documents").select("doc_id", "text")
+    return toxicity.score_toxicity(documents, standard_toxicity_model(spark, source)).select(
+        "doc_id",
+        _in_fold(TOXICITY_FOLD).alias("held_out"),
+        "score",
+        (F.col("score") >= TOXICITY_THRESHOLD).cast("int").alias("predicted"),
+        "cue_words",
+        "evidence",
+    )
+
+
 def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
