@@ -3,7 +3,8 @@
 A few words make a long text toxic, and over all words the nearest texts are merely those of the same language and
 topic. So the vectors are over *cue words*: those that a G-test on the examples ties to the toxic label. The exact
 nearest examples come from a block-max index, vote by their nearness, and are returned as evidence. A logistic curve,
-fitted on the votes that the examples get from each other, calibrates the score.
+fitted on the votes that the examples get from each other, calibrates the score. It also sees how many cue words
+stand behind a vote, which a cosine does not tell.
 
 Only the fit uses a sample, of a bounded number of labelled documents. Scoring is one narrow step without a shuffle.
 """
@@ -25,7 +26,7 @@ from labourpanel.session import materialise
 
 # A cue word reaches this G statistic (p of about 0.0001) and multiplies the odds of being toxic at least so.
 LEAST_G = 15.0
-LEAST_ODDS_RATIO = 10.0
+LEAST_ODDS_RATIO = 30.0
 
 # Examples with one label and one smallest shingle of so many words are near copies, and only one of them is used.
 FAMILY_SHINGLE = 5
@@ -37,8 +38,8 @@ PRIOR_WEIGHT = 0.5
 # Distinct example vectors whose leave-one-out votes fit the calibration.
 CALIBRATION_VECTORS = 2000
 
-_EVIDENCE = pa.struct([("doc_id", pa.int64()), ("cosine", pa.float64()), ("toxic", pa.int64()), ("examples", pa.int64())])
-_JUDGEMENT = pa.struct([("score", pa.float64()), ("cue_words", pa.list_(pa.string())), ("evidence", pa.list_(_EVIDENCE))])
+_EVIDENCE = pa.struct({"doc_id": pa.int64(), "cosine": pa.float64(), "toxic": pa.int64(), "examples": pa.int64()})
+_JUDGEMENT = pa.struct({"score": pa.float64(), "cue_words": pa.list_(pa.string()), "evidence": pa.list_(_EVIDENCE)})
 _JUDGEMENT_DDL = (
     "score double, cue_words array<string>, evidence array<struct<doc_id:long,cosine:double,toxic:long,examples:long>>"
 )
@@ -67,7 +68,7 @@ class CueWords:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Row ``i`` of the index stands for ``examples[i]`` labelled documents with one vector, ``toxic[i]`` of them toxic."""
+    """Row ``i`` of the index stands for ``examples[i]`` documents with one vector, ``toxic[i]`` of them toxic."""
 
     cues: CueWords
     index: BlockMaxIndex
@@ -77,21 +78,21 @@ class ToxicityModel:
     neighbours: int
     toxic_share: float
     share_without_cues: float
-    slope: float = 1.0
-    intercept: float = 0.0
+    calibration: tuple[float, ...] = (1.0, 0.0, 0.0)
 
-    def vote(self, cosines: np.ndarray, toxic: np.ndarray, examples: np.ndarray) -> float:
-        """The log-odds of the distance-weighted vote."""
+    def ballot(self, vector: Sparse, cosines: np.ndarray, toxic: np.ndarray, examples: np.ndarray) -> tuple[float, ...]:
+        """What is calibrated: the log-odds of the distance-weighted vote, the thinness of its evidence, and one."""
         weights = cosines / (1 + NEARNESS_OFFSET - cosines)
         in_favour = weights @ toxic + PRIOR_WEIGHT * self.toxic_share
-        return math.log(in_favour / (weights @ (examples - toxic) + PRIOR_WEIGHT * (1 - self.toxic_share)))
+        against = weights @ (examples - toxic) + PRIOR_WEIGHT * (1 - self.toxic_share)
+        return math.log(in_favour / against), 1 / len(vector[0]), 1.0
 
     def judge(self, bag: np.ndarray) -> tuple[float, list[str], list[tuple]]:
         if not len(bag):
             return self.share_without_cues, [], []
         vector = self.cues.vector(bag)
         rows, cosines = self.index.nearest(vector, self.neighbours)
-        log_odds = self.slope * self.vote(cosines, self.toxic[rows], self.examples[rows]) + self.intercept
+        log_odds = np.dot(self.calibration, self.ballot(vector, cosines, self.toxic[rows], self.examples[rows]))
         evidence = (self.doc_ids[rows], cosines, self.toxic[rows], self.examples[rows])
         cue_words = [self.cues.words[number] for number in vector[0]]
         return float(_logistic(log_odds)), cue_words, list(zip(*(column.tolist() for column in evidence)))
@@ -152,23 +153,23 @@ def _calibrated(model: ToxicityModel, vectors: list[Sparse]) -> ToxicityModel:
         for label, count in ((1, model.toxic[row]), (0, model.examples[row] - model.toxic[row])):
             if count:
                 others = model.toxic[rows] - label * (rows == row), model.examples[rows] - (rows == row)
-                cases.append((model.vote(cosines, *others), 1.0, label, count))
-    table = np.array(cases).reshape(-1, 4)
-    inputs, labels, counts = table[:, :2], table[:, 2], table[:, 3]
-    identity = np.array([1.0, 0.0])
+                cases.append((label, count, *model.ballot(vectors[row], cosines, *others)))
+    identity = np.array(model.calibration)
+    table = np.array(cases).reshape(-1, 2 + len(identity))
+    labels, counts, inputs = table[:, 0], table[:, 1], table[:, 2:]
 
     def loss(line: np.ndarray) -> float:
         return counts @ (np.logaddexp(0, inputs @ line) - labels * (inputs @ line)) + 0.5 * sum((line - identity) ** 2)
 
-    line, step = identity, np.ones(2)
+    line, step = identity, np.ones(len(identity))
     while np.abs(step).max() > 1e-9:
         chances = _logistic(inputs @ line)
-        curvature = (inputs.T * counts * chances * (1 - chances)) @ inputs + np.eye(2)
+        curvature = (inputs.T * counts * chances * (1 - chances)) @ inputs + np.eye(len(identity))
         step = np.linalg.solve(curvature, inputs.T @ (counts * (labels - chances)) - (line - identity))
         while loss(line + step) >= loss(line) and np.abs(step).max() > 1e-9:
             step /= 2
         line = line + step
-    return replace(model, slope=float(line[0]), intercept=float(line[1]))
+    return replace(model, calibration=tuple(line.tolist()))
 
 
 def fit_model(
