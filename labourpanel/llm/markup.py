@@ -9,9 +9,9 @@ from itertools import accumulate
 import xxhash
 
 # HTML elements by the part that they play.
-PARAGRAPHS = frozenset(
-    "p h1 h2 h3 h4 h5 h6 hgroup pre blockquote ul ol li dl dt dd figure figcaption table caption thead tbody tfoot tr "
-    "th td".split()
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+PARAGRAPHS = HEADINGS | frozenset(
+    "p hgroup pre blockquote ul ol li dl dt dd figure figcaption table caption thead tbody tfoot tr th td".split()
 )
 CONTAINERS = frozenset("article main section div center details summary address fieldset".split())
 CHROME_BLOCKS = frozenset("nav menu header footer aside form dialog".split())
@@ -31,12 +31,16 @@ IMPLIED_ENDS = {
 }
 
 # Words in a class, id or role by which a page itself says that an element is not its article.
-CHROME_WORDS = frozenset(
-    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary "
-    "consent contentinfo cookie cookies dialog disqus footer gdpr header masthead menu modal nav navbar navigation "
-    "newsletter notice pagination popup promo related replies share sharing sidebar social sponsor sponsored "
-    "subscribe toolbar topbar widget".split()
-)
+CHROME_WORDS = (
+    "ad ads advert adverts advertisement advertising aside banner breadcrumb breadcrumbs comment comments "
+    "complementary consent contentinfo cookie cookies dialog foot footer gdpr header masthead menu modal nav "
+    "navigation newsletter notice pagination popup promo related replies reply share sharing side sidebar social "
+    "sponsor sponsored subscribe toolbar topbar widget"
+).split()
+
+# What such a word is often run together with, as in "topnav" and "cookiebar".
+CHROME_PREFIXES = "main page site sub top".split()
+CHROME_SUFFIXES = "area bar box links list slot unit wrap wrapper".split()
 
 # A container is a menu if links make up more than this share of its text.
 MENU_LINK_SHARE = 0.7
@@ -54,6 +58,9 @@ _TOKEN = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _LAYOUT_HINT = re.compile(r"\S*\b(?:has|with|no|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_CHROME_WORD = re.compile(
+    f"(?:{'|'.join(CHROME_PREFIXES)})?({'|'.join(CHROME_WORDS)})(?:{'|'.join(CHROME_SUFFIXES)})?", re.IGNORECASE
+)
 _GENERATED_NAME = re.compile(r"[A-Za-z]*[0-9]+[A-Za-z][A-Za-z0-9]*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -76,9 +83,12 @@ class Element:
             self._read({name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)})
 
     def _read(self, attributes: dict[str, str]) -> None:
-        if names := " ".join(attributes[name] for name in ("class", "id", "role") if name in attributes):
-            spoken = _GENERATED_NAME.sub("", _LAYOUT_HINT.sub("", names[:SHORT_TEXT]))
-            marks = CHROME_WORDS.intersection(word.lower() for word in _NAME_WORD.findall(spoken))
+        # The id of a heading mostly repeats its text, and classes in code only colour it.
+        telling = ("class", "role") if self.tag in HEADINGS else ("class", "id", "role")
+        names = " ".join(attributes[name] for name in telling if name in attributes)
+        if names and self.block.tag != "pre":
+            words = _NAME_WORD.findall(_GENERATED_NAME.sub("", _LAYOUT_HINT.sub("", names[:SHORT_TEXT])))
+            marks = {mark[1].lower() for mark in map(_CHROME_WORD.fullmatch, words) if mark}
             self.kind += " " + attributes.get("class", "")
             self.is_main |= attributes.get("role") == "main"
             self.is_header |= marks == {"header"}
@@ -194,7 +204,10 @@ def _without_chrome(page: Page) -> _Remainder:
     """Blank menus and what the markup marks as chrome, but no wrapper of the whole page and no article's headline."""
     everything = _Remainder(page.pieces, [])
     unlinked = _Remainder(page.pieces, [element for element in page.elements if element.tag == "a"])
+    unmarked = _Remainder(unlinked.pieces, [element for element in page.elements if element.is_chrome])
     headed = _ancestry([element for element in page.elements if element.tag == "h1" or element.is_main])
+    paragraphs = [element for element in page.elements if element.tag == "p" and unlinked.size(element)]
+    prose, articles = _ancestry(paragraphs), {paragraph.parent for paragraph in paragraphs} - {page.root}
 
     def is_chrome(element: Element) -> bool:
         if not element.is_chrome:
@@ -202,10 +215,10 @@ def _without_chrome(page: Page) -> _Remainder:
             is_linked = unlinked.size(element) < (1 - MENU_LINK_SHARE) * everything.size(element)
             return may_be_menu and is_linked and element not in headed and element not in prose
         if element.is_header:
-            return element.parent.tag != "article" and not element.parent.is_main
-        return element not in headed or 2 * unlinked.size(element) <= unlinked.size(page.root)
+            parent = element.parent
+            return not (parent.tag == "article" or parent.is_main or (parent in articles and element in headed))
+        return element not in headed or unlinked.size(element) <= unmarked.size(page.root)
 
-    prose = _ancestry([element for element in page.elements if element.tag == "p" and unlinked.size(element)])
     return _Remainder(page.pieces, list(filter(is_chrome, page.elements)))
 
 
@@ -233,7 +246,8 @@ def _article(page: Page, own: _Remainder) -> Element:
             held[_holder(block)] += own.size(block)
             held[_holder(block.parent.block)] -= own.size(block)
     best = max(held, key=held.get)
-    if headline := next((block for block in reversed(headlines) if scope.holds(block) and block.start < best.end), None):
+    earlier = (block for block in reversed(headlines) if scope.holds(block) and block.start < best.end)
+    if headline := next(earlier, None):
         around = _holder(headline)
         beside_headline = own.size(around) - own.size(headline)
         if beside_headline > SHORT_TEXT or 3 * beside_headline >= held[best]:
@@ -265,6 +279,5 @@ def main_text(page: Page, frequent: Container[int] = (), constant: Container[int
         return element.digest in (constant if is_paragraph else frequent)
 
     kept = _Remainder(shown.pieces, list(filter(is_template, inside)))
-    lost = shown.size(article) - kept.size(article)
-    is_repeated_article = article is not page.root and (not kept.size(article) or lost > kept.size(article) + SHORT_TEXT)
-    return (shown if is_repeated_article else kept).text(article)
+    is_repeated = not kept.size(article) or shown.size(article) > 2 * kept.size(article) + SHORT_TEXT
+    return (shown if is_repeated and article is not page.root else kept).text(article)

@@ -137,7 +137,8 @@ def _foreign_weights(members: DataFrame, bodies: DataFrame, similarity: Similari
     postings = listed.select("node", "label", F.explode("shingles").alias("shingle"))
     spread = postings.groupBy("shingle").agg((F.min("label") < F.max("label")).alias("crosses"))
     crossing = store(spread.where("crosses").select("shingle"))
-    return store(postings.join(crossing.side, "shingle", "left_semi").groupBy("node").agg(F.count("*").alias("foreign")))
+    foreign = postings.join(crossing.side, "shingle", "left_semi")
+    return store(foreign.groupBy("node").agg(F.count("*").alias("foreign")))
 
 
 def _remaining_tiles(members: DataFrame, bodies: DataFrame, similarity: Similarity) -> DataFrame:

@@ -115,7 +115,8 @@ def _search_segment(entries: pa.Table, queries: pa.Table, pivots: Pivots, k: int
     if not entries.num_rows or not queries.num_rows:
         return _FOUND.empty_table()
     ids, vectors, asked = np.asarray(entries["vec_id"]), _matrix(entries["embedding"]), _matrix(queries["embedding"])
-    files = InvertedFiles(np.asarray(pc.list_flatten(entries["permutation"])).reshape(len(ids), -1), len(pivots.directions))
+    permutations = np.asarray(pc.list_flatten(entries["permutation"])).reshape(len(ids), -1)
+    files = InvertedFiles(permutations, len(pivots.directions))
     norms, shared = np.linalg.norm(vectors, axis=1), min(vectors.shape[1], asked.shape[1])
     reranked = max(math.floor(share * len(ids)) + 1, LEAST_RERANKED * k)
     found = []

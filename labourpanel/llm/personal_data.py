@@ -43,7 +43,9 @@ _DOTTED_QUAD = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
 _DIGIT_GROUPS = re.compile(r"[0-9]+(?:[ -][0-9]+)*")
 _DIALLED = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _URL_REST = re.compile(r"[^\s<>\"']*[^\s<>\"'.,;:!?)\]]")
-_URL_OWNER = re.compile(r"^[^/?#@]+@|/(?:~|@|users?/|profiles?/)\w|[?&](?:e?mail|user(?:name|_?id)?|token|password)=[^&]")
+_URL_OWNER = re.compile(
+    r"^[^/?#@]+@|/(?:~|@|users?/|profiles?/)\w|[?&](?:e?mail|user(?:name|_?id)?|token|password)=[^&]"
+)
 _LABEL = r"(?: (?:number|no|nr|id))?[ .:#=]{1,4}"
 _LOCAL_NUMBER = re.compile(_LABEL + r"(\(?[0-9][ ()./0-9-]+[0-9])")
 _ACCOUNT_NUMBER = re.compile(_LABEL + r"([a-z]{0,3}[0-9]+(?:-[0-9]+)*)(?!\w)")

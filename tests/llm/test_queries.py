@@ -2,6 +2,7 @@ import duckdb
 import pyarrow as pa
 import pytest
 
+from labourpanel.llm import __main__ as command_line
 from labourpanel.llm import queries, queries_sql
 from tests.support import assert_rows, data_folder
 
@@ -22,7 +23,9 @@ COLUMNS = {
     queries.benchmark_contamination: (
         "doc_id:bigint,n_words:bigint,n_hit:bigint,n_items:bigint,items_sha256:string,contaminated:boolean"
     ),
-    queries.shard_manifest: "doc_id:bigint,size:bigint,text_crc32:bigint,law:string,shard:int,slot:bigint,grown_shard:int",
+    queries.shard_manifest: (
+        "doc_id:bigint,size:bigint,text_crc32:bigint,law:string,shard:int,slot:bigint,grown_shard:int"
+    ),
     queries.source_mixture: "doc_id:bigint,domain:string,lang:string,source:string,epoch:int,n_tokens:bigint",
     queries.toxicity_scores: "doc_id:bigint,held_out:boolean,score:double,predicted:int",
 }
@@ -35,6 +38,13 @@ def test_empty_tables_give_no_rows_and_the_usual_columns(spark, job):
     assert result.collect() == []
 
 
+def test_the_command_line_offers_every_job_and_saves_its_result(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(command_line, "build_session", lambda: spark)
+    command_line.main(["personal_data_spans", data_folder("sf0.001"), "--save", str(tmp_path / "spans")])
+    assert spark.read.parquet(str(tmp_path / "spans")).where("n_email > 0").count() > 0
+    assert set(command_line.JOBS) == set(COLUMNS)
+
+
 @pytest.mark.parametrize(
     ("job", "statement"),
     [

@@ -32,6 +32,9 @@ LONG = text(1, 80)
         (f"<aside><article>{LONG}</article></aside><main><h1>T</h1><p>a</main>", "T\na"),
         (f"<div><h1>T</h1><section><p>{LONG}</section><section><p>b</section></div><div>c</div>", f"T\n{LONG}\nb"),
         (f"<table><tr><td><a href=1>home</a><td>{LONG}<br><br>b<td>c</table>", f"{LONG}\nb"),
+        ("<div class=topnav>n</div><div class=post><header><h1>T</h1></header><p>a<p class=cookieBar>c", "T\na"),
+        (f"<div class='text sidebar-right'><h1>T</h1><p>a</div><div class=commentlist><p>{LONG}</div>", "T\na"),
+        ("<article><h2 id=related-work>Related</h2><pre>x <span class=comment># y</span></pre>", "Related\nx # y"),
         pytest.param("<div>" * 20_000 + "deep" + "</span>" * 20_000, "deep", id="deep"),
     ],
 )
