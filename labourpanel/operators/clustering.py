@@ -1,85 +1,79 @@
-"""k-means over paths, in few passes and with a result that does not depend on partitioning.
+"""k-means over paths, with a result that does not depend on partitioning.
 
-A few extreme paths give k-means many poor optima, so it needs many restarts, and restarting on all rows costs
-hundreds of passes. The restarts therefore only pick the starting centres, on a small weighted sample that favours
-far-out paths (Bachem, Lucic and Krause, "Scalable k-Means Clustering via Lightweight Coresets", KDD 2018).
-Lloyd's iterations then run on all rows as Spark aggregations.
+A few extreme paths give k-means many poor optima, so it needs many restarts. They all run on all rows, and side by
+side: one aggregate draws the next k-means++ seed of every restart, and one takes Lloyd's step for every restart that
+has not settled yet. Only centres leave the executors.
 """
 
+import json
+
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from labourpanel.operators.paths import coordinates, squared_distance
 
-SEED_SAMPLE = 1000
 RESTARTS = 30
-MAX_PASSES = 50
 
-# Iteration stops once a pass lowers the sum of squared distances by less than this share.
+# A restart has settled once a pass lowers its sum of squared distances by less than this share.
 SETTLED = 1e-3
 
+Centres = list[list[float]]
+
+
+def _beside(paths: DataFrame, restarts: dict[int, Centres]) -> DataFrame:
+    """Every row once per ``restart``, with its ``centres``. As data they keep the generated code the same each pass."""
+    listed = json.dumps([{"restart": restart, "centres": centres} for restart, centres in restarts.items()])
+    schema = "array<struct<restart:int,centres:array<array<double>>>>"
+    return paths.select("*", F.inline(F.from_json(F.lit(listed), schema)))
+
+
+def _squares(path: list[Column], k: int) -> Column:
+    """The squared distance to each of the row's centres, and null for those that it lacks."""
+    centres = (F.get("centres", cluster) for cluster in range(k))
+    return F.array(*(squared_distance(path, [centre[place] for place in range(len(path))]) for centre in centres))
+
+
+def _assigned(paths: DataFrame, path: list[Column], restarts: dict[int, Centres], k: int) -> DataFrame:
+    nearest = F.array_position("squares", F.array_min("squares")) - 1
+    return _beside(paths, restarts).withColumn("squares", _squares(path, k)).withColumn("cluster", nearest.cast("int"))
+
+
+def _seeded(paths: DataFrame, key: str, path: list[Column], k: int, seed: int) -> dict[int, Centres]:
+    """Up to ``k`` distinct rows per restart, each drawn in proportion to its squared distance from the earlier ones."""
+    restarts: dict[int, Centres] = {restart: [] for restart in range(RESTARTS)}
+    draw = (F.pmod(F.xxhash64(key, F.lit(seed), "restart", F.size("centres")), F.lit(2**52)) + 0.5) / 2**52
+    odds = F.coalesce(F.array_min(_squares(path, k)), F.lit(1.0))
+    drawn = F.min_by("path", F.try_divide(-F.log(draw), odds)).alias("centre")
+    for _ in range(k):
+        for restart, centre in _beside(paths, restarts).groupBy("restart").agg(drawn).dropna().collect():
+            restarts[restart].append(centre)
+    return restarts
+
 
-def _seed_sample(paths: DataFrame, key: str, path: list[Column], seed: int, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """About ``size`` paths at most, and the number of rows each stands for."""
-    n, spread, *mean = paths.agg(F.count("*"), sum(map(F.var_pop, path)), *map(F.avg, path)).first()
-    if not n:
-        return np.zeros((1, len(path))), np.ones(1)
-    remoteness = squared_distance(path, mean) / spread if spread else F.lit(1.0)
-    chance = F.least(F.lit(1.0), size * (1 + remoteness) / (2 * n))
-    draw = F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(2**52)) / 2**52
-    drawn = np.array(sorted(paths.filter(draw < chance).select(*path, 1 / chance).collect()))
-    return drawn[:, :-1], drawn[:, -1]
-
-
-def _restart(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> tuple[float, np.ndarray]:
-    """The cost and centres of one weighted k-means++ run on the sample."""
-
-    def squares(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None] - centres) ** 2).sum(axis=2)
-
-    centres, odds = points[:0], weights
-    while len(centres) < k and odds.any():
-        centres = np.vstack([centres, random.choice(points, p=odds / odds.sum())])
-        odds = weights * squares(centres).min(axis=1)
-    for _ in range(MAX_PASSES):
-        nearest = squares(centres).argmin(axis=1)
-        membership = (np.unique(nearest)[:, None] == nearest) * weights
-        centres, earlier = membership @ points / membership.sum(axis=1, keepdims=True), centres
-        if np.array_equal(centres, earlier):
-            break
-    return float(weights @ squares(centres).min(axis=1)), centres
-
-
-def k_means(
-    paths: DataFrame, key: str, dimensions: int, k: int, seed: int, sample_size: int = SEED_SAMPLE
-) -> tuple[DataFrame, list]:
+def k_means(paths: DataFrame, key: str, dimensions: int, k: int, seed: int) -> tuple[DataFrame, list[Row]]:
     """The rows with their ``cluster`` and ``distance`` to its mean, and each cluster's ``size`` and ``centre``.
 
     ``paths`` has a unique ``key`` and a ``path``. It is read once per pass, so store it first.
     """
     path = coordinates("path", dimensions)
-    sample, random = _seed_sample(paths, key, path, seed, sample_size), np.random.default_rng(seed)
-    _, best = min((_restart(*sample, k, random) for _ in range(RESTARTS)), key=lambda run: run[0])
-    centres = sorted(best.tolist())
-
-    for _ in range(MAX_PASSES):
-        squares = F.array(*(squared_distance(path, centre) for centre in centres))
-        assigned = paths.withColumn("cluster", (F.array_position(squares, F.array_min(squares)) - 1).cast("int"))
-        clusters = sorted(
-            assigned.groupBy("cluster")
-            .agg(
-                F.count("*").alias("size"),
-                F.array(*map(F.avg, path)).alias("centre"),
-                sum(map(F.var_pop, path)).alias("spread"),
-            )
-            .collect()
-        )
-        gain = sum(row.size * np.square(np.subtract(row.centre, centres[row.cluster])).sum() for row in clusters)
-        for row in clusters:
-            centres[row.cluster] = row.centre
-        if gain <= SETTLED * sum(row.size * row.spread for row in clusters) + 1e-12:
-            break
-
-    own_square = F.array(*(squared_distance(path, centre) for centre in centres))[F.col("cluster")]
-    return assigned.withColumn("distance", F.sqrt(own_square)), clusters
+    size, centre = F.count("*").alias("size"), F.array(*map(F.avg, path)).alias("centre")
+    spread = sum(map(F.var_pop, path)).alias("spread")
+    running, settled = _seeded(paths, key, path, k, seed), []
+    while running:
+        found = _assigned(paths, path, running, k).groupBy("restart", "cluster").agg(size, centre, spread).collect()
+        for restart, centres in list(running.items()):
+            clusters = sorted(row for row in found if row.restart == restart)
+            cost = sum(row.size * row.spread for row in clusters)
+            gain = sum(row.size * np.square(np.subtract(row.centre, centres[row.cluster])).sum() for row in clusters)
+            if gain > SETTLED * cost + 1e-12:
+                means = {row.cluster: row.centre for row in clusters}
+                running[restart] = [means.get(cluster, earlier) for cluster, earlier in enumerate(centres)]
+            else:
+                # Rounded, so that restarts with the same clusters tie and the first of them wins.
+                settled.append((float(f"{cost:.9g}"), restart, running.pop(restart), clusters))
+
+    _, restart, centres, clusters = min(settled)
+    own = (F.when(F.col("cluster") == row.cluster, squared_distance(path, row.centre)) for row in clusters)
+    distance = F.sqrt(F.coalesce(*own, F.lit(0.0))).alias("distance")
+    return _assigned(paths, path, {restart: centres}, k).select(*paths.columns, "cluster", distance), clusters

@@ -18,7 +18,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # A series is done once its loss provably exceeds the minimum by less than this share.
 RELATIVE_GAP = 1e-5
-MAX_STEPS = 20_000
 
 
 def _huber_loss(residuals: np.ndarray) -> np.ndarray:
@@ -30,7 +29,7 @@ def _fit_unit_huber(x: np.ndarray, y: np.ndarray, present: np.ndarray) -> np.nda
     """``(level, slope, loss)`` for each row of padded matrices, with a threshold of 1."""
     fits = np.empty((len(x), 3))
     pending, weights = np.arange(len(x)), present.astype(float)
-    for _ in range(MAX_STEPS):
+    while len(pending):
         mean_x, mean_y = (np.average(values, axis=1, weights=weights, keepdims=True) for values in (x, y))
         leverage = weights * (x - mean_x)
         slope = ((leverage * (y - mean_y)).sum(axis=1) / (leverage * (x - mean_x)).sum(axis=1))[:, None]
@@ -43,8 +42,6 @@ def _fit_unit_huber(x: np.ndarray, y: np.ndarray, present: np.ndarray) -> np.nda
         dual /= np.maximum(np.abs(dual).max(axis=1, keepdims=True), 1)
         gap = loss - (dual * (residuals - dual / 2)).sum(axis=1)
         unproven = gap > RELATIVE_GAP * loss
-        if not unproven.any():
-            break
         pending, x, y, present, residuals = (part[unproven] for part in (pending, x, y, present, residuals))
         weights = present / np.maximum(np.abs(residuals), 1)
     return fits

@@ -1,28 +1,30 @@
 """Synthetic controls: for every treated path, the blend of a few donor paths that mimics it before the shock.
 
-Spark averages the donors. Tasks then solve a whole Arrow batch of treated paths at a time, by accelerated
-projected gradient descent on the simplex (Nesterov's method for strongly convex problems).
+Spark averages the donors and hands their means to each block of treated paths. A task solves its block in slices, by
+accelerated projected gradient descent on the simplex (Nesterov's method for strongly convex problems).
 """
 
 import sys
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labourpanel.operators.paths import coordinates
+from labourpanel.session import materialise
 
 # Tasks receive the solver itself, so executors need NumPy but no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Every task gets all donors, so they must be groups such as countries rather than single areas.
-MAX_DONORS = 1000
+# Treated paths per task on average, and the weights that a task works on at once.
+BLOCK_PATHS = 10_000
+SLICE_WEIGHTS = 1 << 20
 
-# Descent stops once the cost provably exceeds its minimum by less than this share of the steepest curvature.
+# Descent stops once the cost provably exceeds its minimum by less than this share of the problem's scale.
 OPTIMALITY_GAP = 1e-13
-MAX_STEPS = 200_000
 
 
 def _onto_simplex(points: np.ndarray) -> np.ndarray:
@@ -42,30 +44,39 @@ def _blend_weights(targets: np.ndarray, donors: np.ndarray, ridge: float) -> np.
         return (at @ donors - targets) @ donors.T + ridge * at
 
     weights = ahead = np.full((len(targets), len(donors)), 1 / len(donors))
-    for _ in range(MAX_STEPS):
+    while True:
         stepped = _onto_simplex(ahead - gradient(ahead) / steepest)
         weights, ahead = stepped, stepped + momentum * (stepped - weights)
         slopes = gradient(weights)
-        if ((weights * slopes).sum(axis=1) - slopes.min(axis=1)).max() <= OPTIMALITY_GAP * steepest:
-            break
-    return weights
+        excess = ((weights * slopes).sum(axis=1) - slopes.min(axis=1)).max()
+        if not excess > OPTIMALITY_GAP * (steepest + np.abs(slopes).max()):
+            return weights
 
 
 def synthetic_gaps(
-    treated: DataFrame, pool: DataFrame, donor: str, length: int, fitted: int, ridge: float
+    treated: DataFrame, key: str, pool: DataFrame, donor: str, length: int, fitted: int, ridge: float
 ) -> DataFrame:
-    """Add to each treated ``path`` its ``gaps`` to the blend of donors that best fits its first ``fitted`` entries.
+    """Per treated ``key``, the ``gaps`` of its ``path`` to the blend of donors that best fits its ``fitted`` start.
 
     A donor is the mean path of the ``pool`` rows that share the ``donor`` column. Without donors there are no rows.
     """
-    means = pool.groupBy(donor).agg(F.array(*map(F.avg, coordinates("path", length))).alias("path"))
-    donors = np.array([row.path for row in means.orderBy(donor).take(MAX_DONORS + 1)])
-    if len(donors) > MAX_DONORS:
-        raise ValueError(f"Column {donor} gives more than {MAX_DONORS} donors; group the pool more coarsely.")
-
-    @F.pandas_udf("array<double>")
-    def gaps(paths: pd.Series) -> pd.Series:
-        targets = np.stack(paths.to_list())
-        return pd.Series(list(targets - _blend_weights(targets[:, :fitted], donors[:, :fitted], ridge) @ donors))
-
-    return treated.filter(F.lit(len(donors) > 0)).withColumn("gaps", gaps("path"))
+    if ridge <= 0:
+        raise ValueError("The ridge must be positive, or the best blend is not unique.")
+    treated = materialise(treated.select(key, "path"))
+    blocks = treated.count() // BLOCK_PATHS + 1
+    means = pool.groupBy(donor).agg(F.array(*map(F.avg, coordinates("path", length))).alias("mean"))
+    offered = means.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    asking = treated.withColumn("block", F.pmod(F.hash(key), F.lit(blocks)))
+
+    def solve(paths: pa.Table, donor_means: pa.Table) -> pa.Table:
+        if not paths.num_rows or not donor_means.num_rows:
+            return pa.table({key: paths[key][:0], "gaps": pa.array([], pa.list_(pa.float64()))})
+        targets = np.asarray(pc.list_flatten(paths["path"])).reshape(-1, length)
+        donors = np.asarray(pc.list_flatten(donor_means.sort_by(donor)["mean"])).reshape(-1, length)
+        step = SLICE_WEIGHTS // len(donors) + 1
+        slices = (targets[first : first + step] for first in range(0, len(targets), step))
+        gaps = [some - _blend_weights(some[:, :fitted], donors[:, :fitted], ridge) @ donors for some in slices]
+        return pa.table({key: paths[key], "gaps": list(np.concatenate(gaps))})
+
+    schema = f"`{key}` {treated.schema[key].dataType.simpleString()}, gaps array<double>"
+    return asking.groupBy("block").cogroup(offered.groupBy("block")).applyInArrow(solve, schema)

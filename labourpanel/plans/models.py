@@ -89,7 +89,7 @@ def synthetic_control(
     paths = with_area(centred, read_input(spark, source, "areas"))
 
     treated, untreated = paths.filter(F.col("is_treated")), paths.filter(~F.col("is_treated"))
-    blended = synthetic_gaps(treated, untreated, "country", length, before, ridge)
+    blended = synthetic_gaps(treated, "area_id", untreated, "country", length, before, ridge)
     gaps = coordinates("gaps", length)
     return blended.select(
         "area_id",

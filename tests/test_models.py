@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from labourpanel.operators.bootstrap import bootstrap_means
+from labourpanel.operators import synthetic
 from labourpanel.operators.clustering import k_means
 from labourpanel.plans import estimates, models
 from labourpanel.sources.inputs import read_required
@@ -200,6 +201,15 @@ def test_synthetic_controls_use_the_optimal_blend(spark, folder):
     np.testing.assert_allclose(found.effect, gaps[:, 5:].mean(axis=1), atol=1e-5)
 
 
+def test_any_number_of_donors_can_be_blended(spark, monkeypatch):
+    monkeypatch.setattr(synthetic, "BLOCK_PATHS", 1)
+    # Every donor is flat before the shock, so all weigh the same, and together they rise by 5 points.
+    areas = [(n, str(n), f"country {n}", "X", "X", 0 if n > 1000 else None) for n in range(1003)]
+    rates = [(str(n), year, 4 + (year >= 2020) * n % 11) for n in range(1003) for year in range(2015, 2023)]
+    found = models.synthetic_control(spark, inputs(spark, areas=areas, unemployment_panel=rates))
+    assert_rows(found, [(1001, 0.0, -5.0), (1002, 0.0, -4.0)])
+
+
 def test_learned_forecast_beats_the_baseline_on_held_out_years(spark, caplog):
     folder, series = data_folder("sf0.01"), ["area", "industry"]
     wages = select(WAGES.format("wage_annual_usd_ppp > 0 AND area IN (SELECT area_name FROM areas)"), folder)
@@ -259,9 +269,9 @@ def test_clustering_finds_rare_far_paths_whatever_the_partitioning(spark):
     draw = np.random.default_rng(6)
     points = np.vstack([draw.normal(0, 1, (3000, 2)), np.zeros((1500, 2)), [[90, 0], [0, -95]]])
     rows = frame(spark, "id int, path array<double>", list(enumerate(points.tolist())))
-    found = k_means(rows, "id", 2, 4, seed=1, sample_size=200)[0].drop("path")
+    found = k_means(rows, "id", 2, 4, seed=1)[0].drop("path")
     check_clusters(points, found.toPandas().sort_values("id"))
-    assert_rows(k_means(rows.repartition(7), "id", 2, 4, seed=1, sample_size=200)[0].drop("path"), found)
+    assert_rows(k_means(rows.repartition(7), "id", 2, 4, seed=1)[0].drop("path"), found)
 
 
 def test_equal_paths_make_one_cluster_and_treated_areas_alone_no_comparison(spark):
