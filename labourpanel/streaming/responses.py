@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from labourpanel.functions.parsing import FIGURE, month_of
 from labourpanel.operators.revisions import CUBE, newest_cubes
+from labourpanel.operators.shaping import stack_sources
 from labourpanel.session import cached, run_together
 from labourpanel.sources import jsonstat, series
 from labourpanel.sources.inputs import Source, read_input, stream_input
@@ -15,7 +16,7 @@ from labourpanel.sources.store import OutDir, Store
 from labourpanel.streaming.distinct import first_deliveries
 from labourpanel.streaming.runner import maintain_table, run_stream
 
-OBSERVATIONS = "series_id string, year int, month int, value double, area_id bigint, measure string"
+OBSERVATIONS = "series_id string, year int, month int, value double, area_id bigint, measure string, released boolean"
 SNAPSHOT_CELLS = "area_id bigint, dataset string, cell bigint, response_id bigint, codes array<string>, value double"
 SNAPSHOT_HEADS = (
     "area_id bigint, dataset string, newest struct<fetched_at: timestamp, response_id: bigint, cells: bigint>"
@@ -28,9 +29,12 @@ def stream_series_ingest(
     """Append each distinct monthly observation of a catalogued series once, however often it is delivered.
 
     A revised value is a new observation. Unreadable responses and malformed observations are quarantined.
+
+    The catalog is read anew for every batch. An observation of a series that it lacks waits under a null measure.
+    Once the series is listed, one append adds it under its measure and notes under the null one that it is
+    ``released``, so that a stop can neither lose nor double it.
     """
     store = Store(spark, out_dir)
-    catalog = read_input(spark, source, "series_catalog")
     table = store.table("live/observations", OBSERVATIONS, partition_by=["measure"])
     quarantine = store.table("quarantine/live_series")
 
@@ -46,16 +50,28 @@ def stream_series_ingest(
     is_rejected = F.col("reject").isNotNull()
     reject = F.from_json("reject", series.rejected_observations(flattened).schema)
 
+    def release_waiting() -> None:
+        if table.exists():
+            notes = table.read().filter(F.col("measure").isNull()).groupBy("series_id", "year", "month", "value")
+            waiting = notes.agg(F.bool_or("released").alias("released")).filter("NOT released")
+            due = series.route_series(waiting, read_input(spark, source, "series_catalog"))
+            if not due.isEmpty():
+                table.append(stack_sources([due, due.drop("area_id", "measure")]).withColumn("released", F.lit(True)))
+
     def write(batch: DataFrame, batch_id: int) -> None:
+        release_waiting()
+        catalog = read_input(spark, source, "series_catalog")
+        routed = series.route_series(batch.filter(~is_rejected), catalog, keep_unlisted=True)
         # The label keeps a batch that is replayed after a stop from being appended twice.
         label = f"batch-{batch_id}"
         with cached(batch):
             quarantine.append(batch.filter(is_rejected).select(F.inline(F.array(reject))), label)
-            table.append(series.route_series(batch.filter(~is_rejected), catalog), label)
+            table.append(routed.withColumn("released", F.lit(False)), label)
 
+    release_waiting()
     fresh = first_deliveries(rows.filter(is_rejected | F.col("month").isNotNull()))
     run_stream(fresh.writeStream.foreachBatch(write), store, "observations", every)
-    return table.read_or_empty()
+    return table.read_or_empty().filter(F.col("measure").isNotNull()).drop("released")
 
 
 def stream_cube_snapshots(

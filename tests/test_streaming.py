@@ -13,8 +13,8 @@ from pyspark.errors import StreamingQueryException
 from labourpanel.schemas import INPUTS
 from labourpanel.sources.store import Draft
 from labourpanel.streaming import panels, panels_sql, points, points_sql, responses, responses_sql
-from tests.odd_tables import at
-from tests.support import arrow_table, assert_matches_sql, tuples
+from tests.odd_tables import at, bundle
+from tests.support import arrow_table, assert_matches_sql, assert_rows, tuples
 
 STREAMS = [
     (responses.stream_series_ingest, responses_sql.STREAM_SERIES_INGEST, ["responses"]),
@@ -80,6 +80,25 @@ def test_an_alert_is_raised_withdrawn_and_not_revived_by_a_late_fetch(spark, tmp
     assert deliver((2020, 9, 0)) == []
 
 
+@pytest.mark.parametrize(
+    ("job", "years"),
+    [
+        (responses.stream_series_ingest, [2019, 2020]),
+        (points.stream_annual_means, [2019, 2020]),
+        (points.stream_shock_alerts, [2020]),
+    ],
+)
+def test_a_series_that_is_catalogued_later_appears_once_with_its_history(spark, tmp_path, job, years):
+    figures = [(name, year, "M04", None, value, at(0)) for name in "AB" for year, value in [(2019, 3), (2020, 9)]]
+    body = bundle(dict.fromkeys("AB", [("2019", "M04", "3"), ("2020", "M04", "9")]))
+    land(tmp_path, "series_points", arrow_table(INPUTS["series_points"], figures))
+    land(tmp_path, "responses", arrow_table(INPUTS["responses"], [(1, "series", 1, None, at(0), 200, body)]))
+    for name, listed in [("A", "A"), ("B", "AB"), ("C", "AB")]:
+        land(tmp_path, "series_catalog", arrow_table(INPUTS["series_catalog"], [(name, 7, "unemployment", "", "", "")]))
+        rows = job(spark, tmp_path, tmp_path / "out").select("series_id", "year", "area_id")
+        assert_rows(rows, [(series, year, 7) for series in listed for year in years])
+
+
 def test_a_job_keeps_running_at_an_interval_until_it_is_stopped(spark, tmp_path):
     def land_and_wait(hour: int) -> None:
         point = ("U", 2020, "M01", None, hour, at(hour))
