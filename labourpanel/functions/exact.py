@@ -5,12 +5,13 @@ lands just beside the tie (32.3 thousand persons become 32299), and Spark's deci
 :class:`Exact` figure therefore carries a fraction of two whole numbers, which settles every such case.
 
 A fraction that outgrows 38 digits does not fail the job: rounding then uses the double that travels with it.
+Means of such figures, whose common denominator has no bound, are in ``pooled``.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,10 +25,6 @@ FLOAT_PLACES = 9
 # Where only the double is left, whatever lies this many places beyond the last one shown is taken for noise.
 FALLBACK_PLACES = 7
 
-# Fractions are summed over this common denominator. It holds exactly any mean of up to 30 two-place figures, or
-# of any number of copies, and every other fraction to within 3e-15.
-COMMON_DENOMINATOR = math.lcm(*range(1, 31)) * 100
-
 
 def decimal_places(kind: DataType) -> int:
     if isinstance(kind, DecimalType):
@@ -90,61 +87,52 @@ class Exact:
         top = F.try_multiply(self.top, other.bottom)
         return Exact(top, F.try_multiply(self.bottom, other.top), F.try_divide(self.approx, other.approx))
 
-    def _mean_numerator(self, where: Column | None) -> Exact:
-        """Aggregate: the mean of the figures' numerators over the common denominator."""
-        numerator = F.try_divide(self.top * F.lit(COMMON_DENOMINATOR), self.bottom).cast(WHOLE)
-        counted = self.approx.isNotNull() if where is None else self.approx.isNotNull() & where
-        return Exact.fraction(F.sum(F.when(counted, numerator)), F.count_if(counted))
+    def stand_in(self, places: int) -> Column:
+        """A double that rounds and truncates just as the figure times ``10^places`` would.
+
+        Floating point finds the nearest multiple of one half. Whole-number products then tell whether the figure lies
+        below, on or above it, which takes no slow decimal division.
+        """
+        top, bottom = F.try_multiply(self.top, F.lit(2 * 10**places)), self.bottom.cast("double")
+        halves = F.rint(F.try_divide(top.cast("double"), bottom))
+        excess = F.try_subtract(top, F.try_multiply(halves.try_cast("bigint").cast(WHOLE), self.bottom))
+        side = F.signum(excess.cast("double") * bottom)
+        without_noise = F.round(self.approx * 10**places, FALLBACK_PLACES)
+        return F.when(self.approx.isNotNull(), F.coalesce(halves / 2 + side / 4, without_noise))
 
-    def mean(self, where: Column | None = None) -> Exact:
-        """Aggregate: the unweighted mean of the non-null figures, optionally of some rows only."""
-        return self._mean_numerator(where) / COMMON_DENOMINATOR
 
-    def mean_difference(self, first: Column | None, second: Column | None) -> Exact:
-        """Aggregate: one :meth:`mean` less another, in half the digits that subtracting the two would take."""
-        return (self._mean_numerator(first) - self._mean_numerator(second)) / COMMON_DENOMINATOR
+class Roundable(Protocol):
+    approx: Column
+
+    def stand_in(self, places: int) -> Column:
+        """A double that rounds just as the figure times ``10^places`` would."""
 
 
-Figure = Exact | str
-"""An exact figure, or the name of a column that holds a packed one."""
+Figure = Roundable | str
+"""An exact figure, or the name of a column that holds a packed :class:`Exact`."""
 
 
-def _as_exact(figure: Figure | int) -> Exact:
+def _as_exact(figure: Figure | int) -> Roundable:
     if isinstance(figure, int):
         return Exact.whole(figure)
     return Exact.unpack(figure) if isinstance(figure, str) else figure
 
 
-def _stand_in(figure: Figure, places: int) -> Column:
-    """A double that rounds and truncates just as the figure times ``10^places`` would.
-
-    Floating point finds the nearest multiple of one half. Whole-number products then tell whether the figure lies
-    below, on or above it, which takes no slow decimal division.
-    """
-    figure = _as_exact(figure)
-    top, bottom = F.try_multiply(figure.top, F.lit(2 * 10**places)), figure.bottom.cast("double")
-    halves = F.rint(F.try_divide(top.cast("double"), bottom))
-    excess = F.try_subtract(top, F.try_multiply(halves.try_cast("bigint").cast(WHOLE), figure.bottom))
-    side = F.signum(excess.cast("double") * bottom)
-    without_noise = F.round(figure.approx * 10**places, FALLBACK_PLACES)
-    return F.when(figure.approx.isNotNull(), F.coalesce(halves / 2 + side / 4, without_noise))
-
-
 def unrounded(figure: Figure) -> Column:
     """The figure as a double."""
     return _as_exact(figure).approx
 
 
-def truncate(figure: Figure) -> Column:
+def truncate(figure: Exact | str) -> Column:
     """The figure cut toward zero, as a bigint."""
-    return _stand_in(figure, 0).cast("bigint")
+    return _as_exact(figure).stand_in(0).cast("bigint")
 
 
 def round_sql(figure: Figure, places: int = 0) -> Column:
     """The figure with ties rounded away from zero, as SQL databases do. Zero is never negative."""
-    return F.round(_stand_in(figure, places)) / 10**places + 0.0
+    return F.round(_as_exact(figure).stand_in(places)) / 10**places + 0.0
 
 
 def round_even(figure: Figure, places: int = 0) -> Column:
     """The figure with ties rounded to the even neighbour. Zero is never negative."""
-    return F.rint(_stand_in(figure, places)) / 10**places + 0.0
+    return F.rint(_as_exact(figure).stand_in(places)) / 10**places + 0.0

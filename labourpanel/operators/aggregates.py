@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from labourpanel.functions.exact import Exact, decimal_places, unrounded
+from labourpanel.functions.pooled import FractionSum
 from labourpanel.functions.units import percent_change
 from labourpanel.operators.shaping import in_years
 from labourpanel.study import Years
@@ -66,13 +67,13 @@ def period_means(yearly: DataFrame, keys: Sequence[str], value: str, periods: Ma
     return wide.select(*keys, F.inline("periods"))
 
 
-def period_change(figure: Exact, pre: Years, post: Years) -> Exact:
+def period_change(figure: Exact, pre: Years, post: Years) -> FractionSum:
     """Aggregate over yearly rows: the mean in ``post`` minus the mean in ``pre``."""
-    return figure.mean_difference(in_years(post), in_years(pre))
+    return FractionSum.mean(figure, in_years(post)) - FractionSum.mean(figure, in_years(pre))
 
 
 def median_vs_mean(yearly: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Each series' ``median`` and ``mean`` over its years, and the packed exact ``excess`` of mean over median."""
+    """Each series' ``median`` and ``mean`` over its years, and mean less median as the packed sum ``excess``."""
     figure = Exact.of(yearly, value)
     series = Window.partitionBy(*keys)
     rank = F.row_number().over(series.orderBy(figure.approx.asc_nulls_last()))
@@ -80,7 +81,7 @@ def median_vs_mean(yearly: DataFrame, keys: Sequence[str], value: str) -> DataFr
     return ranked.groupBy(*keys).agg(
         F.avg(F.when(F.col("in_middle"), figure.approx)).alias("median"),
         F.avg(figure.approx).alias("mean"),
-        figure.mean_difference(None, F.col("in_middle")).pack().alias("excess"),
+        (FractionSum.mean(figure) - FractionSum.mean(figure, F.col("in_middle"))).pack().alias("excess"),
     )
 
 

@@ -9,7 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from labourpanel.functions.arrays import count_below
 from labourpanel.functions.exact import Exact
+from labourpanel.functions.pooled import FractionSum, SumRatio
 from labourpanel.functions.units import percent_of
 from labourpanel.operators.joins import join_summary
 
@@ -67,13 +69,18 @@ def ratio_to_benchmark(yearly: DataFrame, keys: Sequence[str], value: str, is_be
 
 
 def index_vs_mean(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    """Add ``index``, the figure as a percent of the unweighted mean of its ``by`` group.
+    """Add ``index``, the figure as a percent of the unweighted mean of its ``by`` group; a packed ``SumRatio``.
 
     Such a group, a year for instance, spans all areas. It is aggregated and joined back rather than windowed.
     """
     figure = Exact.of(rows, value)
-    means = rows.groupBy(*by).agg(figure.mean().pack().alias("group_mean"))
-    return join_summary(rows, means, by).withColumn("index", percent_of(figure, Exact.unpack("group_mean")).pack())
+    alike = rows.groupBy(*by, figure.bottom.alias("bottom"))
+    totals = alike.agg(F.sum(figure.top).alias("top"), F.count(figure.approx).alias("figures"))
+    mean = FractionSum.mean(Exact.fraction(F.col("top"), F.col("bottom")), weight=F.col("figures"))
+    group_mean = FractionSum.unpack("group_mean")
+    means = totals.groupBy(*by).agg(mean.pack().alias("group_mean")).withColumn("mean_sign", group_mean.sign())
+    index = SumRatio(FractionSum.of(figure * 100), group_mean, F.col("mean_sign"))
+    return join_summary(rows, means, by).select(*rows.columns, index.pack().alias("index"))
 
 
 def quantile_buckets(keys: Sequence[str], value: str, buckets: int) -> Column:
@@ -81,16 +88,6 @@ def quantile_buckets(keys: Sequence[str], value: str, buckets: int) -> Column:
     return F.ntile(buckets).over(Window.partitionBy(*keys).orderBy(value, "year"))
 
 
-def _count_below(bounds: Column, size: int, key: Column) -> Column:
-    """How many of ``size`` sorted bounds are smaller than the key, by binary search."""
-    steps = F.lit([1 << power for power in reversed(range(size.bit_length()))])
-
-    def advance(below: Column, step: Column) -> Column:
-        return F.when(F.get(bounds, below + step - 1) < key, below + step).otherwise(below)
-
-    return F.aggregate(steps, F.lit(0), advance)
-
-
 def adjacent_difference(rows: DataFrame, order: str, value: str) -> DataFrame:
     """Add ``difference``: ``value`` less that of the preceding row when all rows are sorted by unique ``order``.
 
@@ -101,7 +98,7 @@ def adjacent_difference(rows: DataFrame, order: str, value: str) -> DataFrame:
     drawn = sorted(row[0] for row in rows.select(order).orderBy(F.xxhash64(order)).take(ranges)) or [None]
     cuts, home = F.lit(drawn), F.col("home")
     is_cut = F.get(cuts, home).eqNullSafe(F.col(order))
-    ranged = rows.withColumn("home", _count_below(cuts, len(drawn), F.col(order)))
+    ranged = rows.withColumn("home", count_below(cuts, F.col(order)))
     ranged = ranged.withColumn("range", F.explode(F.sequence(home, home + is_cut.cast("int"))))
     difference = F.col(value) - F.lag(value).over(Window.partitionBy("range").orderBy(order))
     return ranged.withColumn("difference", difference).filter(F.col("range") == home).drop("home", "range")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labourpanel.functions.exact import Exact, unrounded
+from labourpanel.functions.pooled import FractionSum
 from labourpanel.functions.units import percent_change
 from labourpanel.functions.verdicts import format_metric
 from labourpanel.operators.aggregates import period_change
@@ -55,22 +56,23 @@ def key_metrics(
     pairs = pair_up(scores, read_input(spark, source, "areas"), keep_empty=True).withColumns(
         {
             "wage_gap": (Exact.unpack("control.wage") - Exact.unpack("treated.wage")).pack(),
-            "did": (Exact.unpack("treated.change") - Exact.unpack("control.change")).pack(),
+            "did": (FractionSum.unpack("treated.change") - FractionSum.unpack("control.change")).pack(),
         }
     )
+    did = FractionSum.unpack("did")
     shares = format_metric("treated.share", "percent"), F.lit(" vs "), format_metric("control.share", "percent")
     return pairs.select(
         "area_id",
         "control_area_id",
         unrounded("wage_gap").alias("wage_gap"),
         (unrounded("control.rate") - unrounded("treated.rate")).alias("rate_gap"),
-        unrounded("did").alias("did_estimate"),
+        unrounded(did).alias("did_estimate"),
         unrounded("treated.share").alias("treated_share"),
         unrounded("control.share").alias("control_share"),
         F.col("treated.growth").alias("treated_growth"),
         F.col("control.growth").alias("control_growth"),
         format_metric("wage_gap", "dollars").alias("wage_gap_text"),
-        format_metric("did", "points").alias("did_text"),
+        format_metric(did, "points").alias("did_text"),
         F.concat(*shares).alias("share_text"),
     )
 

@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labourpanel.functions.exact import Exact, round_sql, unrounded
+from labourpanel.functions.pooled import FractionSum, SumRatio
 from labourpanel.operators import windows
 from labourpanel.operators.aggregates import median_vs_mean, period_change
 from labourpanel.operators.joins import known_areas
 from labourpanel.operators.outliers import attach_group_stats
 from labourpanel.operators.profiling import table_counts
-from labourpanel.operators.shaping import filter_period, in_years, latest_period, slice_panel
+from labourpanel.operators.shaping import conform, filter_period, in_years, latest_period, slice_panel, stack_named
 from labourpanel.operators.star import as_panels
 from labourpanel.plans import figures
 from labourpanel.plans.figures import AREA
@@ -29,6 +30,7 @@ from labourpanel.study import (
     RATE,
     SHARE,
     SHOCK_AND_RECOVERY,
+    SHOWN_YEARS,
     TOTAL,
     WAGE,
     Years,
@@ -73,9 +75,8 @@ def employment_share_trend(spark: SparkSession, source: Source, focus: str = FOC
 def wage_index(spark: SparkSession, source: Source, focus: str = FOCUS) -> DataFrame:
     """Index each area's focus-industry wage against the unweighted mean of all areas that year, as 100."""
     indexed = windows.index_vs_mean(_known_focus_wages(spark, source, focus), ["year"], WAGE)
-    return indexed.select(
-        "year", _area_name(), unrounded(WAGE).alias(WAGE), round_sql("index", 1).alias("index_vs_average")
-    ).orderBy("year", "area_name")
+    index = round_sql(SumRatio.unpack("index"), 1).alias("index_vs_average")
+    return indexed.select("year", _area_name(), unrounded(WAGE).alias(WAGE), index).orderBy("year", "area_name")
 
 
 def shock_impact(spark: SparkSession, source: Source, years: Years = SHOCK_AND_RECOVERY) -> DataFrame:
@@ -121,7 +122,7 @@ def did_table(spark: SparkSession, source: Source, pre: Years = PRE_SHOCK, post:
     """
     rates = _known_rates(spark, source).filter(in_years(pre) | in_years(post))
     changes = rates.groupBy(_area_name()).agg(period_change(Exact.unpack(RATE), pre, post).pack().alias("change"))
-    deltas = changes.select("area_name", round_sql("change", 3).alias("delta"))
+    deltas = changes.select("area_name", round_sql(FractionSum.unpack("change"), 3).alias("delta"))
     return (
         windows.adjacent_difference(deltas, "area_name", "delta")
         .select("area_name", "delta", F.round("difference", 3).alias("did_estimate"))
@@ -147,7 +148,7 @@ def wage_median(spark: SparkSession, source: Source, focus: str = FOCUS) -> Data
         _area_name(),
         F.col("median").alias("median_tech_wage_ppp"),
         F.col("mean").alias("mean_tech_wage_ppp"),
-        round_sql("excess", 0).alias("mean_minus_median"),
+        round_sql(FractionSum.unpack("excess")).alias("mean_minus_median"),
     )
 
 
@@ -169,6 +170,29 @@ def unemployment_series(
     return run_sql(spark, sql, tables, start_year=years[0], end_year=years[1])
 
 
+def analyst_reports(
+    spark: SparkSession, source: Source, focus: str = FOCUS, years: Years = PANEL_YEARS, year: int = SHOWN_YEARS[1]
+) -> DataFrame:
+    """Answer the five standard requests in one table: each ``report``'s ``value``, and the ``comparison`` it draws.
+
+    ``years`` bounds the unemployment series, and ``year`` is that of the industry composition.
+    """
+
+    def answer(rows: DataFrame, value: str, comparison: str | None = None) -> DataFrame:
+        schema = "year int, area_name string, industry string, value double, comparison double"
+        return conform(rows, schema, value=F.col(value), comparison=F.col(comparison) if comparison else F.lit(None))
+
+    composition = industry_composition(spark, source, year).withColumn("year", F.lit(year))
+    answers = {
+        "employment_share_trend": answer(employment_share_trend(spark, source, focus), SHARE, "yoy_change"),
+        "wage_index": answer(wage_index(spark, source, focus), WAGE, "index_vs_average"),
+        "wage_premium": answer(wage_premium(spark, source, focus), "tech_wage_ppp", "tech_premium_ratio"),
+        "unemployment_series": answer(unemployment_series(spark, source, years), RATE),
+        "industry_composition": answer(composition, SHARE),
+    }
+    return stack_named(answers, "report")
+
+
 def report_suite(spark: SparkSession, source: Source, out_dir: OutDir = None, focus: str = FOCUS) -> DataFrame:
     """Run the nine standard reports, replace their result tables, and return the rows and areas in each."""
     store = Store(spark, out_dir)

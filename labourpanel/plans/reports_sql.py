@@ -108,17 +108,31 @@ REPORT_SUITE = "\nUNION ALL\n".join(
     }.items()
 )
 
-WAREHOUSE_REPORT_SUITE = f"""
-WITH area_names AS (SELECT area_id, area_name AS area FROM areas),
-industry_names AS (SELECT industry_id, common_name AS industry FROM industries),
-loaded_rates AS (SELECT * FROM ({UNEMPLOYMENT_FACT}) JOIN area_names USING (area_id)),
-loaded_wages AS (SELECT * FROM ({WAGES_FACT}) JOIN area_names USING (area_id) JOIN industry_names USING (industry_id)),
-loaded_shares AS (
-    SELECT * FROM ({EMPLOYMENT_FACT}) JOIN area_names USING (area_id) JOIN industry_names USING (industry_id)
-)
-SELECT * FROM (
-    WITH unemployment_panel AS (FROM loaded_rates), wage_panel AS (FROM loaded_wages),
-         employment_panel AS (FROM loaded_shares)
-    {REPORT_SUITE}
-)
+ANALYST_REPORTS = f"""
+SELECT 'employment_share_trend' AS report, year, area_name, NULL::VARCHAR AS industry, employment_pct AS value,
+       yoy_change AS comparison
+FROM ({EMPLOYMENT_SHARE_TREND})
+UNION ALL SELECT 'wage_index', year, area_name, NULL, wage_annual_usd_ppp, index_vs_average FROM ({WAGE_INDEX})
+UNION ALL SELECT 'wage_premium', year, area_name, NULL, tech_wage_ppp, tech_premium_ratio FROM ({WAGE_PREMIUM})
+UNION ALL SELECT 'unemployment_series', year, area_name, NULL, unemployment_rate, NULL FROM ({UNEMPLOYMENT_SERIES})
+UNION ALL SELECT 'industry_composition', year, area, industry, employment_pct, NULL FROM employment_panel
+WHERE {IS_KNOWN_AREA} AND industry IN (SELECT common_name FROM industries) AND industry <> 'Total' AND year = 2023
 """
+
+
+def on_star_schema(statement: str, unemployment: str = UNEMPLOYMENT_FACT) -> str:
+    """The statement with the loaded facts in place of the panels."""
+    return f"""
+    WITH area_names AS (SELECT area_id, area_name AS area FROM areas),
+    industry_names AS (SELECT industry_id, common_name AS industry FROM industries),
+    loaded_rates AS (FROM ({unemployment}) JOIN area_names USING (area_id) WHERE age_group = 'total' AND month IS NULL),
+    loaded_wages AS (FROM ({WAGES_FACT}) JOIN area_names USING (area_id) JOIN industry_names USING (industry_id)),
+    loaded_shares AS (FROM ({EMPLOYMENT_FACT}) JOIN area_names USING (area_id) JOIN industry_names USING (industry_id))
+    SELECT * FROM (
+        WITH unemployment_panel AS (FROM loaded_rates), wage_panel AS (FROM loaded_wages),
+             employment_panel AS (FROM loaded_shares)
+        {statement}
+    )"""
+
+
+WAREHOUSE_REPORT_SUITE = on_star_schema(REPORT_SUITE)

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from labourpanel.functions import parsing
 from labourpanel.functions.exact import Exact, round_even, round_sql, truncate, unrounded
+from labourpanel.functions.pooled import FractionSum, SumRatio
 from labourpanel.functions.student import critical_t, two_sided_p
 from labourpanel.functions.units import annualise, scale_count, share_to_count
 from labourpanel.functions.verdicts import direction, format_metric, significance
+from labourpanel.operators.windows import index_vs_mean
 from tests.support import frame, tuples
 
 FRACTIONS = "top decimal(38,0), bottom decimal(38,0)"
@@ -69,8 +71,36 @@ def test_doubles_are_read_as_the_decimals_they_show(spark):
 
 def test_mean_of_thirds_lands_on_its_tie(spark):
     thirds = frame(spark, FRACTIONS, [(1, 3), (1, 3), (1, 3), (1, 1), (None, 1)])
-    mean = thirds.agg(fraction().mean().pack().alias("mean"))
-    assert tuples(mean.select(unrounded("mean"), round_sql("mean"), round_even("mean"))) == [(0.5, 1.0, 0.0)]
+    pooled, mean = thirds.agg(FractionSum.mean(fraction()).pack().alias("mean")), FractionSum.unpack("mean")
+    assert tuples(pooled.select(unrounded(mean), round_sql(mean), round_even(mean))) == [(0.5, 1.0, 0.0)]
+
+
+def fractions_beside_a_half(draw: random.Random, offset: int) -> list[tuple[int, int]]:
+    """Means of 1 to 200 repeats whose own mean is a half, or misses it by as little as their denominators allow."""
+    primes = draw.sample([n for n in range(3, 201) if all(n % d for d in range(2, n))], draw.randint(1, 30))
+    pairs = [(offset * pow(math.prod(primes) // prime, -1, prime), prime) for prime in primes]
+    for repeats in (draw.randint(1, 200) for _ in range(3)):
+        top = draw.randint(-(10**9), 10**9)
+        pairs += [(top, repeats), (repeats - top, repeats)]
+    whole = round(sum(Fraction(*pair) for pair in pairs))
+    return [*pairs, ((len(pairs) + 1) * (2 * draw.randint(-5, 5) + 1) - 2 * whole, 2)]
+
+
+def test_means_of_any_number_of_repeats_round_as_rational_arithmetic_does(spark):
+    draw = random.Random(0)
+    groups = [fractions_beside_a_half(draw, group % 3 - 1) for group in range(150)]
+    rows = frame(spark, f"n int, {FRACTIONS}", [(n, *pair) for n, pairs in enumerate(groups) for pair in pairs])
+    pooled, mean = rows.groupBy("n").agg(FractionSum.mean(fraction()).pack().alias("mean")), FractionSum.unpack("mean")
+    values = [sum(Fraction(*pair) for pair in pairs) / len(pairs) for pairs in groups]
+    rounded = pooled.orderBy("n").select(round_sql(mean).alias("away"), round_even(mean).alias("even"))
+    assert tuples(rounded) == [(half_away(value, 0), float(round(value))) for value in values]
+
+
+def test_an_index_is_null_against_a_mean_of_exactly_zero_and_keeps_its_sign_against_a_negative_one(spark):
+    groups = [(0, 1, 10), (0, 2, 10), (0, -9, 30), (1, -2001, 31), (1, -1999, 31), (2, None, 0)]
+    rows = frame(spark, f"n int, {FRACTIONS}", groups).select("n", fraction().pack().alias("wage"))
+    indexed = index_vs_mean(rows, ["n"], "wage").select("n", round_sql(SumRatio.unpack("index"), 1).alias("index"))
+    assert tuples(indexed.orderBy("n", "index")) == [(0, None)] * 3 + [(1, 100.0), (1, 100.1), (2, None)]
 
 
 def test_lenient_and_strict_parsing(spark):
