@@ -1,7 +1,7 @@
 """The cube feed: JSON-stat 2.0 documents of any shape, decoded to one row per cell.
 
 Each document is reduced once to its ``axes`` (per dimension: name, codes, labels and stride). Cells are numbered
-in row-major order, so cell ``n`` has category ``n div stride % size`` on each axis. Nothing here shuffles.
+in row-major order, so cell ``n`` has category ``n div stride % size`` on each axis. No document is shuffled.
 """
 
 import operator
@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from labourpanel.functions.arrays import count_below
 from labourpanel.functions.parsing import as_double
 from labourpanel.sources.payloads import compute_once, parse_responses
 
@@ -34,6 +35,9 @@ LABEL_COLUMNS = {"sex": "Sex", "age": "Age", "industry": "Industry", "contents":
 # Cubes are expanded this many cells at a time, since a small sparse document can describe a vast cube.
 BLOCK_CELLS = 8192
 
+# Up to so many codes, looking each label up is faster than merging. The labels are the same either way.
+FEW_CODES = 64
+
 Selections = Mapping[str, Mapping[str, Sequence[str]]]
 """Per dataset and dimension, the category codes to keep. Dimensions that are not named are kept whole."""
 
@@ -51,36 +55,55 @@ def _in_position_order(entries: Column, position: str, item: str) -> Column:
     return F.sort_array(F.transform(entries, numbered))
 
 
-def _codes(category: Column) -> Column:
+def _codes(category: Column, need_positions: bool) -> Column:
     listed = F.try_variant_get(category["index"], "$", "array<string>")
     positions = F.map_entries(F.try_variant_get(category["index"], "$", "map<string, bigint>"))
     labelled = F.coalesce(F.map_keys(category["label"]), F.array())
-    lone = F.when(F.array_size(labelled) <= 1, labelled)
-    return F.coalesce(listed, _in_position_order(positions, "value", "key")["item"], lone)
+    without_index = F.when(F.array_size(labelled) <= 1, labelled) if need_positions else labelled
+    return F.coalesce(listed, _in_position_order(positions, "value", "key")["item"], without_index)
+
+
+def _labels(codes: Column, wordings: Column) -> Column:
+    """Each code's wording, or else the code. A lookup scans the whole map, so long lists are merged instead."""
+
+    def merge(code: Column, position: Column, wording: Column) -> Column:
+        label = F.coalesce(wording, code)
+        return F.when(position.isNotNull(), F.struct(position.alias("position"), label.alias("item")))
 
+    positions = F.map_from_arrays(codes, F.sequence(F.lit(1), F.array_size(codes)))
+    merged = F.sort_array(F.array_compact(F.map_values(F.map_zip_with(positions, wordings, merge))))["item"]
+    looked_up = F.transform(codes, lambda code: F.coalesce(F.try_element_at(wordings, code), code))
+    are_keys = F.array_size(F.array_distinct(F.array_compact(codes))) == F.array_size(codes)
+    return F.when((F.array_size(codes) > FEW_CODES) & wordings.isNotNull() & are_keys, merged).otherwise(looked_up)
 
-def _axes(document: Column) -> Column:
+
+def _axes(document: Column, need_positions: bool) -> Column:
     sizes = document["size"]
 
-    def axis(name: Column, place: Column) -> Column:
+    def coded(name: Column) -> Column:
         category = F.try_element_at(document["dimension"], name)["category"]
-        codes = F.when(category.isNotNull(), _codes(category))
-        labels = F.transform(codes, lambda code: F.coalesce(F.try_element_at(category["label"], code), code))
+        codes = F.when(category.isNotNull(), _codes(category, need_positions))
+        return F.struct(name.alias("name"), codes.alias("codes"), category["label"].alias("wordings"))
+
+    def axis(dimension: Column, place: Column) -> Column:
+        name, codes = dimension["name"], dimension["codes"]
+        labels = _labels(codes, dimension["wordings"])
         stride = _product(F.slice(sizes, place + 2, F.array_size(sizes)))
         return F.struct(name.alias("name"), codes.alias("codes"), labels.alias("labels"), stride.alias("stride"))
 
-    return F.transform(document["id"], axis)
+    return F.transform(F.transform(document["id"], coded), axis)
 
 
-def parse_cubes(responses: DataFrame) -> DataFrame:
+def parse_cubes(responses: DataFrame, need_positions: bool = True) -> DataFrame:
     """One row per cube response: its ``axes``, number of ``cells``, figures, and ``problem`` unless it is sound.
 
     The figures, kept as text, are either the list ``dense`` or the position-ordered entries ``sparse``.
+    Several categories without an index have no positions. That is a problem unless the caller needs none.
     """
     document = F.col("document")
     by_position = F.map_entries(F.try_variant_get(document["value"], "$", "map<string, string>"))
     layout = F.struct(
-        _axes(document).alias("axes"),
+        _axes(document, need_positions).alias("axes"),
         document["size"].alias("sizes"),
         _product(document["size"]).alias("cells"),
         F.try_variant_get(document["value"], "$", "array<string>").alias("dense"),
@@ -130,13 +153,25 @@ def _category(axis: Column, field: str, cell: Column) -> Column:
     return F.get(axis[field], position.cast("int"))
 
 
-def _blocks(cubes: DataFrame) -> DataFrame:
+def _blocks(cubes: DataFrame, spread: bool = False) -> DataFrame:
     """Usable cubes as runs of consecutive cells: the ``first_cell`` and the list of ``figures`` from there on."""
+
+    def block(start: Column) -> Column:
+        # Null sorts first, so this probe lies before any entry at its position.
+        low, high = (
+            count_below(F.col("sparse"), F.struct(edge.alias("position"), F.lit(None).cast("string").alias("item")))
+            for edge in (start, start + BLOCK_CELLS)
+        )
+        listed = F.slice("dense", (start + 1).try_cast("int"), BLOCK_CELLS).alias("listed")
+        return F.struct(start.alias("first_cell"), listed, F.slice("sparse", low + 1, high - low).alias("entries"))
+
+    starts = F.when(F.col("cells") > 0, F.sequence(F.lit(0), F.col("cells") - 1, F.lit(BLOCK_CELLS)))
+    blocks = usable_cubes(cubes).select(*RESPONSE, "axes", "cells", F.inline(F.transform(starts, block)))
+    if spread:
+        tasks = int(cubes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        blocks = blocks.repartition(tasks, "response_id", "first_cell")
     first, entries = F.col("first_cell"), F.col("entries")
     end = F.least(first + BLOCK_CELLS, F.col("cells"))
-    starts = F.when(F.col("cells") > 0, F.sequence(F.lit(0), F.col("cells") - 1, F.lit(BLOCK_CELLS)))
-    blocks = usable_cubes(cubes).withColumn("first_cell", F.explode(starts))
-    blocks = blocks.withColumn("entries", F.filter("sparse", lambda entry: entry["position"].between(first, end - 1)))
 
     def gap_before(index: Column, after: Column) -> Column:
         omitted = F.coalesce(F.get(entries, index)["position"], end) - after - 1
@@ -146,12 +181,15 @@ def _blocks(cubes: DataFrame) -> DataFrame:
         return F.concat(F.array(entry["item"]), gap_before(index + 1, entry["position"]))
 
     filled = F.concat(gap_before(F.lit(0), first - 1), F.flatten(F.transform(entries, with_gap)))
-    figures = F.when(entries.isNotNull(), filled).otherwise(F.slice("dense", (first + 1).cast("int"), BLOCK_CELLS))
+    figures = F.when(entries.isNotNull(), filled).otherwise(F.col("listed"))
     return blocks.select(*RESPONSE, "axes", "first_cell", figures.alias("figures"))
 
 
-def decode_jsonstat(cubes: DataFrame) -> DataFrame:
-    """One row per ``cell``, with the cube's ``dimensions``, the cell's ``codes`` and ``labels``, and ``value``."""
+def decode_jsonstat(cubes: DataFrame, spread: bool = False) -> DataFrame:
+    """One row per ``cell``, with the cube's ``dimensions``, the cell's ``codes`` and ``labels``, and ``value``.
+
+    ``spread`` deals the blocks of each cube over all tasks first, which pays where a single cube is vast.
+    """
 
     def describe(figure: Column, offset: Column) -> Column:
         cell = F.col("first_cell") + offset
@@ -163,7 +201,7 @@ def decode_jsonstat(cubes: DataFrame) -> DataFrame:
         )
 
     cells = F.inline(F.transform("figures", describe))
-    return _blocks(cubes).select(*RESPONSE, F.col("axes.name").alias("dimensions"), cells)
+    return _blocks(cubes, spread).select(*RESPONSE, F.col("axes.name").alias("dimensions"), cells)
 
 
 def slice_cube(cubes: DataFrame, selections: Selections | None = None, since: str | None = None) -> DataFrame:

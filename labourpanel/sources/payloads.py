@@ -1,7 +1,10 @@
 """What both agency feeds share: telling a usable JSON answer from a failed or unreadable one."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 HTTP_ERROR = "http_error"
 UNREADABLE = "unreadable"
@@ -12,22 +15,33 @@ STRICT_JSON = {
     "columnNameOfCorruptRecord": "rejected",
 }
 
+REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
+# A field name that no answer can know, and so none can forge the end of its envelope.
+_SEAL = f"seal_{uuid.uuid4().hex}"
+
 
 def parse_object(text: Column, schema: str) -> Column:
     """The text as a struct of the declared schema; null unless it is exactly one well-formed JSON object.
 
-    Spark's parsers stop at the first complete value and ignore what follows, so the text is put into an envelope
-    whose last field is reached only if nothing is left over. The typed parser is the faster one, but cannot tell
-    broken JSON from a field of an unexpected type. What it rejects is parsed again as a variant, which fails on
-    the first and reads the second as null.
+    Spark's parsers stop at the first complete value and ignore what follows, so the text is put into a list
+    before a seal, which is its second and last element only if the text is one value. The typed parser is the faster
+    one, but cannot tell broken JSON from a field of an unexpected type. What it rejects is parsed again as a variant,
+    which fails on the first and reads the second as null.
     """
-    envelope = F.concat(F.lit('{"content":'), text, F.lit(',"closed":true}'))
-    layout = f"struct<content: {schema}, closed: boolean, rejected: string>"
+    envelope = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
+    element = StructType.fromDDL(schema).add(_SEAL, "boolean").simpleString()
+    layout = f"struct<{_SEAL}: array<{element}>, rejected: string>"
     tolerant = F.try_variant_get(F.try_parse_json(envelope), "$", layout)
     # One-element arrays bind each parse to a name, so that reading two of its fields does not repeat it.
     typed = F.array(F.from_json(envelope, layout, STRICT_JSON))
     parsed = F.transform(typed, lambda first: F.when(first["rejected"].isNull(), first).otherwise(tolerant))
-    return F.transform(parsed, lambda outer: F.when(outer["closed"], outer["content"]))[0]
+
+    def unsealed(outer: Column) -> Column:
+        is_whole = (F.array_size(outer[_SEAL]) == 2) & F.get(outer[_SEAL], 1)[_SEAL]
+        return F.when(is_whole, F.get(outer[_SEAL], 0).dropFields(_SEAL))
+
+    return F.transform(parsed, unsealed)[0]
 
 
 def compute_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
@@ -36,7 +50,12 @@ def compute_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
 
 
 def parse_responses(responses: DataFrame, schema: str) -> DataFrame:
-    """Replace ``body`` by the parsed ``document`` and a ``problem``, which is null for a readable answer."""
+    """Replace ``body`` by the parsed ``document`` and a ``problem``, which is null for a readable answer.
+
+    Unless the session has its own setting, this lets its variants repeat a key, as JSON does.
+    """
+    settings = responses.sparkSession.conf
+    settings.set(REPEATED_KEYS, settings.get(REPEATED_KEYS, "true"))
     succeeded = F.col("http_status").eqNullSafe(200)
     parsed = compute_once(responses, "document", F.when(succeeded, parse_object(F.col("body"), schema)))
     problem = F.when(~succeeded, HTTP_ERROR).when(F.col("document").isNull(), UNREADABLE)
