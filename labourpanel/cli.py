@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+import os
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -16,27 +17,38 @@ from labourpanel.plans import (
     estimates,
     experiments,
     exploration,
+    incremental,
     ingest,
     merges,
     models,
     monthly,
     refresh,
     reports,
+    serving,
     sharing,
     trends,
     warehouse,
 )
 from labourpanel.session import build_session
+from labourpanel.sources.database import Database, DatabaseUnavailable
 from labourpanel.sources.inputs import MissingInput
 from labourpanel.streaming import panels, points, responses
 
-LOADING = (refresh, ingest, merges, cleaning, warehouse, sharing)
+LOADING = (refresh, incremental, ingest, merges, cleaning, warehouse, serving, sharing)
 ANALYSIS = (reports, dashboard, charts, trends, correlations, experiments, exploration, monthly, estimates, models)
 STREAMS = (responses, points, panels)
 
 YEAR_RANGE = {"nargs": 2, "type": int, "metavar": ("FIRST", "LAST")}
 SWITCH = {"action": argparse.BooleanOptionalAction}
 
+# Credentials come from the environment, so that they show in no process list.
+CREDENTIALS = {"user": "LABOURPANEL_DB_USER", "password": "LABOURPANEL_DB_PASSWORD"}
+
+
+def _database(url: str) -> Database:
+    return Database(url, {option: os.environ[name] for option, name in CREDENTIALS.items() if name in os.environ})
+
+
 # Job arguments that can be set from the command line. A job offers those that it takes.
 OPTIONS = {
     "out_dir": {"help": "folder for the job's tables"},
@@ -45,6 +57,9 @@ OPTIONS = {
     "strict": {**SWITCH, "help": "fail on bad rows instead of only quarantining them"},
     "payload_folder": {"help": "folder of whole payload files to archive as well"},
     "table": {"help": "catalog table to append to"},
+    "catalog": {"help": "catalog schema to publish the star schema in"},
+    "database": {"type": _database, "metavar": "URL", "help": "JDBC address of an outside database"},
+    "with_detail": {**SWITCH, "help": "also load monthly and youth unemployment"},
     "every": {"help": "keep running, with a batch at this interval, such as '1 minute'"},
     "sql": {"help": "SQL text to run in place of the standard request"},
     "focus": {"help": "the industry to report on"},
@@ -84,6 +99,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument(
             "--from-warehouse", action="store_true", help="source is the out-dir of a refresh; read its star schema"
         )
+        command.add_argument("--from-database", action="store_true", help="source is the JDBC address of a star schema")
         for option in filter(OPTIONS.__contains__, inspect.signature(job).parameters):
             command.add_argument(f"--{option.replace('_', '-')}", default=argparse.SUPPRESS, **OPTIONS[option])
     return parser
@@ -91,13 +107,18 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(arguments))
-    job, source, save, from_warehouse = map(options.pop, ("job", "source", "save", "from_warehouse"))
+    job, source, save = map(options.pop, ("job", "source", "save"))
+    from_warehouse, from_database = options.pop("from_warehouse"), options.pop("from_database")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("labourpanel").setLevel(logging.INFO)
     spark = build_session()
     try:
-        result = job(spark, as_panels(warehouse.read_warehouse(spark, source)) if from_warehouse else source, **options)
-    except (MissingInput, ingest.FeedOutage, cleaning.UnreadableYears, warehouse.LoadRefused) as refusal:
+        if from_database:
+            source = as_panels(serving.read_database(spark, _database(source)))
+        elif from_warehouse:
+            source = as_panels(warehouse.read_warehouse(spark, source))
+        result = job(spark, source, **options)
+    except (MissingInput, DatabaseUnavailable, cleaning.UnreadableYears, warehouse.LoadRefused) as refusal:
         raise SystemExit(str(refusal)) from None
     if save:
         result.write.parquet(save)

@@ -46,14 +46,24 @@ def _names(areas: DataFrame, *attributes: str) -> DataFrame:
     return areas.select("area_id", F.col("area_name").alias("area"), *attributes)
 
 
-def _typed_cells(cells: DataFrame, years: Years) -> DataFrame:
-    typed = cells.withColumns({"year": coerce_year(F.col("year")), "value": coerce_number(F.col("value"))})
-    return filter_period(typed, years)
+def _typed_cells(cells: DataFrame) -> DataFrame:
+    return cells.withColumns({"year": coerce_year(F.col("year")), "value": coerce_number(F.col("value"))})
 
 
-def _industry_cells(cells: DataFrame, dataset: str, years: Years) -> DataFrame:
-    labelled = slice_panel(cells, dataset=dataset).filter(F.col("industry").isNotNull())
-    return _typed_cells(labelled, years).withColumnRenamed("industry", "industry_code")
+def cell_totals(cells: DataFrame, *datasets: str) -> DataFrame:
+    """What the cleaners of industry cubes work on: annual totals per dataset, area, industry label and ``measure``.
+
+    A ``wording`` that reads as both wage bill and headcount is kept apart, with its number of ``cells``.
+    """
+    measure = F.when(F.col("dataset") == "wages", classify_measures(F.col("contents"), WAGE_MEASURES))
+    marked = _typed_cells(cells.filter(F.col("dataset").isin(*datasets))).withColumn("measure", measure)
+    wording = F.when(F.col("measure").contains(AMBIGUOUS), F.col("contents")).alias("wording")
+    alike = marked.groupBy("dataset", "area_id", "year", F.col("industry").alias("industry_code"), "measure", wording)
+    return alike.agg(F.sum("value").alias("total"), F.count("value").alias("figures"), F.count("*").alias("cells"))
+
+
+def _industry_totals(totals: DataFrame, dataset: str, years: Years) -> DataFrame:
+    return filter_period(slice_panel(totals, dataset=dataset), years).filter(F.col("industry_code").isNotNull())
 
 
 def headline_rate_cells(cells: DataFrame) -> DataFrame:
@@ -65,36 +75,34 @@ def unreadable_years(cells: DataFrame) -> DataFrame:
     return cells.filter(coerce_year(F.col("year")).isNull())
 
 
-def ambiguous_measures(cells: DataFrame) -> DataFrame:
-    """Wordings in wage cubes that read as both wage bill and headcount, with their number of ``cells``."""
-    wordings = slice_panel(cells, dataset="wages").groupBy("contents").agg(F.count("*").alias("cells"))
-    return wordings.filter(classify_measures(F.col("contents"), WAGE_MEASURES).contains(AMBIGUOUS))
+def ambiguous_measures(totals: DataFrame) -> DataFrame:
+    """The wordings in :func:`cell_totals` that read as both wage bill and headcount, with their number of ``cells``."""
+    ambiguous = totals.filter(F.col("wording").isNotNull())
+    return ambiguous.groupBy(F.col("wording").alias("contents")).agg(F.sum("cells").alias("cells"))
 
 
 def clean_annual_rate(cells: DataFrame, areas: DataFrame, years: Years = PANEL_YEARS) -> DataFrame:
     """One unemployment row per headline cell. The figures are annual already, so nothing is aggregated."""
-    rates = _typed_cells(headline_rate_cells(cells), years).join(_names(areas), "area_id")
+    rates = filter_period(_typed_cells(headline_rate_cells(cells)), years).join(_names(areas), "area_id")
     return conform(rates, CLEAN_PANELS["unemployment_panel"], unemployment_rate=F.col("value"))
 
 
 def wages_from_wage_bill(
-    cells: DataFrame,
+    totals: DataFrame,
     areas: DataFrame,
     crosswalk: DataFrame,
     factors: DataFrame,
     years: Years = PANEL_YEARS,
     fallback_factor: Decimal | None = FALLBACK_PPP_FACTOR,
 ) -> DataFrame:
-    """Annual wages per person from wage bills and headcounts, in local currency and purchasing-power dollars."""
-    measure = classify_measures(F.col("contents"), WAGE_MEASURES)
-    marked = _industry_cells(cells, "wages", years).withColumn("measure", measure).filter(measure.isin(*WAGE_MEASURES))
-    totals = annual_totals(marked, ["area_id", "industry_code", "measure"]).filter(F.col("figures") > 0)
-    named = totals.join(_names(areas), "area_id")
+    """Annual wages per person from the bills and headcounts in :func:`cell_totals`, in local currency and dollars."""
+    measured = _industry_totals(totals, "wages", years).filter(F.col("measure").isin(*WAGE_MEASURES))
+    named = measured.filter(F.col("figures") > 0).join(_names(areas, "country", "currency"), "area_id")
     wide = named.groupBy("area", "year", "industry_code").agg(
-        F.min("area_id").alias("area_id"), *pivot_measures(named, list(WAGE_MEASURES))
+        *(F.min_by(name, "area_id").alias(name) for name in ("country", "currency")),
+        *pivot_measures(named, list(WAGE_MEASURES)),
     )
     wages = wide.withColumn("wage", per_capita(Exact.unpack("bill"), Exact.unpack("heads")).pack())
-    wages = wages.join(areas.select("area_id", "country", "currency"), "area_id")
     converted = ppp_convert(wages, factors, Exact.unpack("wage"), fallback_factor)
     return conform(
         harmonise_labels(converted, "industry_code", crosswalk),
@@ -106,12 +114,11 @@ def wages_from_wage_bill(
 
 
 def employment_from_breakdown(
-    cells: DataFrame, areas: DataFrame, crosswalk: DataFrame, years: Years = PANEL_YEARS
+    totals: DataFrame, areas: DataFrame, crosswalk: DataFrame, years: Years = PANEL_YEARS
 ) -> DataFrame:
-    """Headcounts, and shares of the breakdown's own total row. The industries are a subset, so it is not their sum."""
-    totals = annual_totals(_industry_cells(cells, "employment", years), ["area_id", "industry_code"])
+    """Headcounts from :func:`cell_totals`, and shares of the breakdown's own total row, which is not their sum."""
     # Copies are already combined, so one shuffle by area and year can serve both the mean and the share.
-    named = totals.join(_names(areas), "area_id").repartition("area", "year")
+    named = _industry_totals(totals, "employment", years).join(_names(areas), "area_id").repartition("area", "year")
     yearly = named.groupBy("area", "year", "industry_code").agg(annual_mean(named).pack().alias("thousands"))
     shares = ratio_to_benchmark(yearly, ["area"], "thousands", F.col("industry_code") == TOTAL_LABEL)
     return conform(

@@ -32,7 +32,7 @@ class UnreadableYears(ValueError):
 
 
 def _panel_table(store: Store, name: str) -> StoredTable:
-    return store.table(f"panels/{name}", CLEAN_PANELS[name], file_format="csv")
+    return store.csv_table(f"panels/{name}", CLEAN_PANELS[name])
 
 
 def read_panels(spark: SparkSession, out_dir: OutDir) -> dict[str, DataFrame]:
@@ -77,8 +77,9 @@ def wages_from_wage_bill(
 ) -> DataFrame:
     """Derive annual wages per person from wage bills and headcounts. Wordings that could be either are reported."""
     cells, *lookups = read_required(spark, source, "cube_cells", "areas", "industry_labels", "ppp_factors").values()
-    Store(spark, out_dir).quarantine("ambiguous_measures", cleaners.ambiguous_measures(cells))
-    return cleaners.wages_from_wage_bill(cells, *lookups, years)
+    totals = materialise(cleaners.cell_totals(cells, "wages"))
+    Store(spark, out_dir).quarantine("ambiguous_measures", cleaners.ambiguous_measures(totals))
+    return cleaners.wages_from_wage_bill(totals, *lookups, years)
 
 
 def wages_from_hourly(spark: SparkSession, source: Source, years: Years = PANEL_YEARS) -> DataFrame:
@@ -89,8 +90,8 @@ def wages_from_hourly(spark: SparkSession, source: Source, years: Years = PANEL_
 
 def employment_from_breakdown(spark: SparkSession, source: Source, years: Years = PANEL_YEARS) -> DataFrame:
     """Derive headcounts and workforce shares from annual industry breakdowns that carry their own total."""
-    tables = read_required(spark, source, "cube_cells", "areas", "industry_labels")
-    return cleaners.employment_from_breakdown(*tables.values(), years)
+    cells, *lookups = read_required(spark, source, "cube_cells", "areas", "industry_labels").values()
+    return cleaners.employment_from_breakdown(cleaners.cell_totals(cells, "employment"), *lookups, years)
 
 
 def employment_from_monthly(spark: SparkSession, source: Source, years: Years = PANEL_YEARS) -> DataFrame:
@@ -129,15 +130,17 @@ def harmonise_labels(spark: SparkSession, source: Source, max_distance: int = 3)
 def _from_cubes(spark: SparkSession, source: Source, store: Store, years: Years, strict: bool) -> dict[str, DataFrame]:
     tables = read_required(spark, source, "cube_cells", "areas", "industry_labels", "ppp_factors")
     cells, areas, crosswalk, factors = tables.values()
-    run_together(
-        spark,
-        partial(_set_aside_unreadable_years, store, cells, strict),
-        partial(store.quarantine, "ambiguous_measures", cleaners.ambiguous_measures(cells)),
-    )
+
+    def totalled() -> DataFrame:
+        totals = materialise(cleaners.cell_totals(cells, "wages", "employment"))
+        store.quarantine("ambiguous_measures", cleaners.ambiguous_measures(totals))
+        return totals
+
+    _, totals = run_together(spark, partial(_set_aside_unreadable_years, store, cells, strict), totalled)
     return {
         "unemployment_panel": cleaners.clean_annual_rate(cells, areas, years),
-        "wage_panel": cleaners.wages_from_wage_bill(cells, areas, crosswalk, factors, years),
-        "employment_panel": cleaners.employment_from_breakdown(cells, areas, crosswalk, years),
+        "wage_panel": cleaners.wages_from_wage_bill(totals, areas, crosswalk, factors, years),
+        "employment_panel": cleaners.employment_from_breakdown(totals, areas, crosswalk, years),
     }
 
 
@@ -151,29 +154,38 @@ def _from_series(spark: SparkSession, source: Source, years: Years) -> dict[str,
     }
 
 
-def write_panels(
+def clean_panels(
     store: Store, source: Source, years: Years = PANEL_YEARS, strict: bool = False
-) -> Mapping[str, StoredTable]:
-    """Clean whichever raw tables exist and replace the panels they suffice for, all of them or, on error, none."""
+) -> dict[str, DataFrame]:
+    """Clean whichever raw tables exist into the panels that they suffice for."""
     spark = store.spark
     agencies = {
         "cube_cells": partial(_from_cubes, spark, source, store, years, strict),
         "series_points": partial(_from_series, spark, source, years),
     }
     cleaned = run_together(spark, *(agencies[name] for name in read_available(spark, source, *agencies)))
-    tables = {name: _panel_table(store, name) for name, needed in SOURCES_NEEDED.items() if len(cleaned) >= needed}
+    complete = [name for name, needed in SOURCES_NEEDED.items() if len(cleaned) >= needed]
+    return {name: stack_sources(panels[name] for panels in cleaned) for name in complete}
+
+
+def write_panels(
+    store: Store, source: Source, years: Years = PANEL_YEARS, strict: bool = False
+) -> Mapping[str, StoredTable]:
+    """Replace the panels that the raw tables suffice for. None is replaced before all have been cleaned."""
+    panels = clean_panels(store, source, years, strict)
+    tables = {name: _panel_table(store, name) for name in panels}
     for name in SOURCES_NEEDED.keys() - tables.keys():
         log.warning("%s was not written, for lack of a raw table.", name)
 
     def stage(name: str) -> Draft:
         counts = {"rows": F.count("*"), "missing": F.count_if(F.col(PANEL_FIGURES[name]).isNull())}
-        rows, written = observed(stack_sources(panels[name] for panels in cleaned), counts)
+        rows, written = observed(panels[name], counts)
         draft = tables[name].stage(rows)
         log.info("%s has %d rows, %d of them missing their figure.", name, written.get["rows"], written.get["missing"])
         return draft
 
-    for draft in run_together(spark, *(partial(stage, name) for name in tables)):
-        draft.publish()
+    drafts = run_together(store.spark, *(partial(stage, name) for name in tables))
+    run_together(store.spark, *(draft.publish for draft in drafts))
     return tables
 
 

@@ -38,6 +38,8 @@ OBSERVATIONS = f"""(
     )
 )"""
 
+HAS_POSITION_WITHOUT_INDEX = "cardinality(wordings) <= 1"
+
 # Common table expressions: ``sound`` cubes, their ``categories``, their ``figures``, and decoded ``cells``.
 CUBES = f"""
 cubes AS (
@@ -55,7 +57,7 @@ axes AS (
                WHEN 'ARRAY' THEN try_cast(category->'index' AS VARCHAR[])
                WHEN 'OBJECT' THEN [placed.code FOR placed IN list_sort([{{'at': e.value, 'code': e.key}}
                    FOR e IN map_entries(try_cast(category->'index' AS MAP(VARCHAR, BIGINT)))])]
-               ELSE CASE WHEN cardinality(wordings) <= 1 THEN map_keys(wordings) END
+               ELSE CASE WHEN {HAS_POSITION_WITHOUT_INDEX} THEN map_keys(wordings) END
            END AS codes
     FROM (SELECT *, generate_subscripts(dimensions, 1) AS place, unnest(dimensions) AS dimension FROM cubes)
 ),

@@ -1,7 +1,7 @@
 """Landed agency responses: archived, inspected, and decoded into the raw tables that the cleaners read."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,10 +11,10 @@ from labourpanel.functions.parsing import as_double
 from labourpanel.operators.joins import join_summary
 from labourpanel.operators.shaping import filter_period, monthly_observations
 from labourpanel.schemas import RAW_ANNUAL, RAW_MONTHLY
-from labourpanel.session import cached, observed, run_together
+from labourpanel.session import cached, materialise, observed, run_together
 from labourpanel.sources import jsonstat, series
 from labourpanel.sources.archive import archive_files, archive_responses
-from labourpanel.sources.inputs import Source, read_input, read_required
+from labourpanel.sources.inputs import Source, empty_table, read_input, read_required
 from labourpanel.sources.jsonstat import Selections
 from labourpanel.sources.store import OutDir, Store, StoredTable
 from labourpanel.study import PANEL_YEARS, Years
@@ -28,6 +28,9 @@ CUBE_SELECTIONS: Selections = {
     "employment": {"Contents": ["Heads"]},
 }
 
+# A cube of more cells than this is decoded by many tasks.
+VAST_CUBE = 1_000_000
+
 
 class FeedOutage(RuntimeError):
     """A delivery held not one usable response, so the earlier raw tables were kept."""
@@ -35,23 +38,26 @@ class FeedOutage(RuntimeError):
 
 def raw_annual_table(store: Store) -> StoredTable:
     """The decoded cubes: one headed CSV table per dataset, replaced together."""
-    return store.table("raw/annual", RAW_ANNUAL, partition_by=["dataset"], file_format="csv")
+    return store.csv_table("raw/annual", RAW_ANNUAL, partition_by=["dataset"])
 
 
 def raw_monthly_table(store: Store) -> StoredTable:
     """The decoded series: one headed CSV table per measure, replaced together."""
-    return store.table("raw/monthly", RAW_MONTHLY, partition_by=["measure"], file_format="csv")
+    return store.csv_table("raw/monthly", RAW_MONTHLY, partition_by=["measure"])
 
 
 def _replace_raw(table: StoredTable, parsed: DataFrame, rows: DataFrame, parts: Sequence[str]) -> None:
     """Overwrite a raw table and report the rows of each of its parts, unless the whole feed has failed."""
-    if table.exists() and parsed.filter(F.col("problem").isNull()).isEmpty():
-        raise FeedOutage(f"No usable response arrived for {table.path}.")
     (column,) = table.partition_by
     rows, written = observed(rows, {"rows": F.array(*(F.count_if(F.col(column) == part) for part in parts))})
-    table.replace(rows)
+    draft = table.stage(rows)
+    has_failed = not any(written.get["rows"]) and parsed.filter(F.col("problem").isNull()).isEmpty()
+    if not (has_failed and table.exists()):
+        draft.publish()
+    if has_failed:
+        raise FeedOutage(f"No usable response arrived for {table.csv_copy}.")
     for part, count in zip(parts, written.get["rows"]):
-        log.info("Wrote %d raw rows for %s %s to %s.", count, column, part, table.path)
+        log.info("Wrote %d raw rows for %s %s to %s.", count, column, part, table.csv_copy)
 
 
 def load_cube_feed(
@@ -102,16 +108,23 @@ def load_series_feed(store: Store, responses: DataFrame, catalog: DataFrame, yea
     return table
 
 
+def _ingest(store: Store, responses: DataFrame, load: Callable[[], StoredTable], schema: str) -> DataFrame:
+    """Archive and load a delivery, and return its raw rows. One without a usable response has none to return."""
+    try:
+        rows = run_together(store.spark, partial(archive_responses, store, responses), load)[1].read()
+    except FeedOutage as outage:
+        log.warning("%s Any earlier raw tables stay in use.", outage)
+        rows = empty_table(store.spark, schema)
+    return rows.withColumn("value", as_double(F.col("value")))
+
+
 def ingest_cube_feed(
     spark: SparkSession, source: Source, out_dir: OutDir = None, selections: Selections = CUBE_SELECTIONS
 ) -> DataFrame:
     """Turn landed cubes into the raw annual unemployment, wage and employment tables, and return their rows."""
     store = Store(spark, out_dir)
     responses = read_input(spark, source, "responses").filter(F.col("feed") == jsonstat.FEED)
-    _, raw = run_together(
-        spark, partial(archive_responses, store, responses), partial(load_cube_feed, store, responses, selections)
-    )
-    return raw.read().withColumn("value", as_double(F.col("value")))
+    return _ingest(store, responses, partial(load_cube_feed, store, responses, selections), RAW_ANNUAL)
 
 
 def ingest_series_feed(
@@ -121,10 +134,7 @@ def ingest_series_feed(
     store = Store(spark, out_dir)
     landed, catalog = read_required(spark, source, "responses", "series_catalog").values()
     responses = landed.filter(F.col("feed") == series.FEED)
-    _, raw = run_together(
-        spark, partial(archive_responses, store, responses), partial(load_series_feed, store, responses, catalog, years)
-    )
-    return raw.read().withColumn("value", as_double(F.col("value")))
+    return _ingest(store, responses, partial(load_series_feed, store, responses, catalog, years), RAW_MONTHLY)
 
 
 def archive_payloads(
@@ -145,8 +155,10 @@ def archive_payloads(
 
 def decode_jsonstat(spark: SparkSession, source: Source, out_dir: OutDir = None) -> DataFrame:
     """Decode every sound cube into one long table of cells. The others are listed in ``quarantine/unsound_cubes``."""
-    Store(spark, out_dir).quarantine("unsound_cubes", unsound_cubes(spark, source))
-    cells = jsonstat.decode_jsonstat(jsonstat.parse_cubes(read_input(spark, source, "responses")))
+    parsed, seen = observed(jsonstat.parse_cubes(read_input(spark, source, "responses")), {"cells": F.max("cells")})
+    cubes = materialise(parsed)
+    Store(spark, out_dir).quarantine("unsound_cubes", jsonstat.rejected_cubes(cubes))
+    cells = jsonstat.decode_jsonstat(cubes, spread=(seen.get["cells"] or 0) > VAST_CUBE)
     return cells.select("response_id", "cell", "dimensions", "codes", "labels", "value")
 
 
@@ -159,7 +171,7 @@ def cube_dimensions(spark: SparkSession, source: Source) -> DataFrame:
     """List every code and wording of every cube dimension, to build selections and to spot drifting labels."""
     responses = read_input(spark, source, "responses").filter(F.col("dataset").isNotNull())
     return (
-        jsonstat.cube_categories(jsonstat.parse_cubes(responses))
+        jsonstat.cube_categories(jsonstat.parse_cubes(responses, need_positions=False))
         .groupBy("dataset", "dimension", "code", "label")
         .agg(
             F.count("*").alias("responses"),

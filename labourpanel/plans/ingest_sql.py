@@ -1,6 +1,14 @@
 """The results of ``ingest`` in DuckDB SQL."""
 
-from labourpanel.plans.common_sql import CUBES, DOCUMENTS, IS_MONTH, MONTH, OBSERVATIONS, SERIES_ENTRIES
+from labourpanel.plans.common_sql import (
+    CUBES,
+    DOCUMENTS,
+    HAS_POSITION_WITHOUT_INDEX,
+    IS_MONTH,
+    MONTH,
+    OBSERVATIONS,
+    SERIES_ENTRIES,
+)
 
 RAW_ANNUAL_ROWS = f"""
 WITH {CUBES}
@@ -56,7 +64,7 @@ WHERE feed = 'cube' AND reason IS NOT NULL
 """
 
 CUBE_DIMENSIONS = f"""
-WITH {CUBES}
+WITH {CUBES.replace(HAS_POSITION_WITHOUT_INDEX, "true")}
 SELECT dataset, dimension, code, label, count(DISTINCT response_id) AS responses, count(DISTINCT area_id) AS areas,
        max(fetched_at) AS last_fetched_at
 FROM categories JOIN sound USING (response_id) WHERE dataset IS NOT NULL GROUP BY ALL

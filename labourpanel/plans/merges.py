@@ -26,7 +26,7 @@ from labourpanel.operators.revisions import (
 )
 from labourpanel.operators.shaping import conform, slice_panel
 from labourpanel.schemas import INPUTS
-from labourpanel.session import cached, run_together
+from labourpanel.session import cached, materialise, run_together
 from labourpanel.sources import jsonstat, series
 from labourpanel.sources.inputs import Source, read_input, read_required
 from labourpanel.sources.store import OutDir, Store, StoredTable
@@ -74,23 +74,37 @@ def replace_cube_snapshots(spark: SparkSession, source: Source, out_dir: OutDir
     return decisions
 
 
+def point_table(store: Store) -> StoredTable:
+    return store.table("current/series_points", CURRENT_POINTS, key=OBSERVATION)
+
+
+def start_point_table(store: Store, source: Source) -> StoredTable:
+    """The table of current values, created from the stored points if it does not exist yet."""
+    table = point_table(store)
+    if not table.exists():
+        points = read_input(store.spark, source, "series_points")
+        table.replace(current_values(points).withColumn("action", F.lit(KEPT)))
+    return table
+
+
+def point_changes(store: Store, responses: DataFrame) -> DataFrame:
+    """The delivered observations that are new or newer than the current ones. Unreadable ones are quarantined."""
+    with cached(series.parse_bundles(responses)) as bundles:
+        flattened = series.flatten_series(bundles)
+        incoming = series.valid_observations(flattened).withColumn("value", F.col("value").cast(FIGURE))
+        changes = observation_changes(point_table(store).read(), current_values(incoming))
+        set_aside = partial(store.quarantine, "revisions", series.rejected_observations(flattened))
+        return run_together(store.spark, partial(materialise, changes), set_aside)[0]
+
+
 def merge_series_revisions(spark: SparkSession, source: Source, out_dir: OutDir = None) -> DataFrame:
     """Upsert newly landed observations into the table of current values, and return that table.
 
     Revisions replace older figures and late fetches do not. ``action`` tells what last happened to a row.
     """
     store = Store(spark, out_dir)
-    table = store.table("current/series_points", CURRENT_POINTS, key=OBSERVATION)
-
-    def create() -> None:
-        if not table.exists():
-            table.replace(current_values(read_input(spark, source, "series_points")).withColumn("action", F.lit(KEPT)))
-
-    with cached(series.parse_bundles(read_input(spark, source, "responses"))) as bundles:
-        flattened = series.flatten_series(bundles)
-        run_together(spark, create, partial(store.quarantine, "revisions", series.rejected_observations(flattened)))
-        incoming = series.valid_observations(flattened).withColumn("value", F.col("value").cast(FIGURE))
-        table.upsert(observation_changes(table.read(), current_values(incoming)))
+    table = start_point_table(store, source)
+    table.upsert(point_changes(store, read_input(spark, source, "responses")))
     return table.read().withColumn("value", F.col("value").cast("double"))
 
 

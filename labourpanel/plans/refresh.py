@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labourpanel.functions.parsing import FIGURE, period_of
-from labourpanel.operators.shaping import conform, stack_sources
+from labourpanel.operators.shaping import conform, literal_rows, stack_sources
 from labourpanel.plans.cleaning import read_panels, write_panels
 from labourpanel.plans.ingest import load_cube_feed, load_series_feed, raw_annual_table, raw_monthly_table
-from labourpanel.plans.warehouse import reload_star_schema, warehouse_table
+from labourpanel.plans.warehouse import publish_warehouse, reload_star_schema, warehouse_table
 from labourpanel.session import run_together
 from labourpanel.sources import files
 from labourpanel.sources.archive import archive_responses
@@ -27,6 +27,8 @@ log = logging.getLogger(__name__)
 
 LOOKUPS = ("series_catalog", "areas", "industries", "industry_labels", "ppp_factors", "workforce_totals")
 
+LOADED = "loaded"
+
 LOADED_FACTS = (
     "fact string, area_id bigint, industry_id bigint, year int, value decimal(12,2), employment_count bigint, "
     "source string"
@@ -44,14 +46,14 @@ def _run_stage(store: Store, run_id: str | None, stage: str, work: Callable[[],
         files.create(store.spark, marker)
 
 
-def _try_feed(store: Store, run_id: str | None, feed: str, load: Callable[[], object]) -> bool:
-    """Whether the feed loaded. One agency's failure, whatever its cause, must not hold up the other's figures."""
+def _try_feed(store: Store, run_id: str | None, feed: str, load: Callable[[], object]) -> dict[str, str]:
+    """How the feed fared. One agency's failure, whatever its cause, must not hold up the other's figures."""
     try:
         _run_stage(store, run_id, f"{feed}_feed", load)
-    except Exception:
+    except Exception as error:
         log.exception("The %s feed failed. Its earlier raw tables stay in use.", feed)
-        return False
-    return True
+        return {"feed": feed, "status": "failed", "error": str(error).partition("\n")[0]}
+    return {"feed": feed, "status": LOADED, "error": ""}
 
 
 def _raw_tables(store: Store) -> dict[str, DataFrame]:
@@ -72,13 +74,13 @@ def _load_warehouse(store: Store, lookups: dict[str, DataFrame], strict: bool) -
         log.info("Table %s holds %d of %d rows read.", counts.table_name, counts.rows_loaded, counts.rows_read)
 
 
-def _loaded_facts(store: Store) -> list[DataFrame]:
-    tables = {fact: warehouse_table(store, fact) for fact in PANEL_OF}
-    return [
-        conform(table.read(), LOADED_FACTS, fact=F.lit(fact), value=F.col(PANEL_FIGURES[PANEL_OF[fact]]))
-        for fact, table in tables.items()
-        if table.exists()
-    ]
+def loaded_facts(store: Store) -> DataFrame:
+    """The rows of all three facts, each with its headline figure as ``value``."""
+    tables = {fact: warehouse_table(store, fact).read_or_empty() for fact in PANEL_OF}
+    return stack_sources(
+        conform(rows, LOADED_FACTS, fact=F.lit(fact), value=F.col(PANEL_FIGURES[PANEL_OF[fact]]))
+        for fact, rows in tables.items()
+    )
 
 
 def full_refresh(
@@ -89,11 +91,13 @@ def full_refresh(
     run_id: str | None = None,
     years: Years = PANEL_YEARS,
     strict: bool = False,
+    catalog: str | None = None,
 ) -> DataFrame:
     """Archive and decode the landed responses, rebuild the panels, reload the star schema, and return its facts.
 
-    A failing feed is reported and its earlier raw tables are used; any other error stops the run. Without
-    ``load_warehouse`` the run ends at the panels and returns no rows.
+    A failing feed is reported and its earlier raw tables are used; any other error stops the run. The table
+    ``feed_status`` tells how each feed fared. Without ``load_warehouse`` the run ends at the panels and returns no
+    rows. ``catalog`` names a schema to publish the star schema in.
     """
     store = Store(spark, out_dir)
     lookups = read_required(spark, source, *LOOKUPS)
@@ -101,7 +105,7 @@ def full_refresh(
 
     load_cubes = partial(load_cube_feed, store, responses, since=years[0])
     load_series = partial(load_series_feed, store, responses, lookups["series_catalog"], years)
-    _, *feeds_loaded = run_together(
+    _, *feeds = run_together(
         spark,
         partial(_run_stage, store, run_id, "archive", partial(archive_responses, store, responses)),
         partial(_try_feed, store, run_id, "cube", load_cubes),
@@ -109,9 +113,16 @@ def full_refresh(
     )
 
     # Stages built on stale raw tables are not recorded as finished, so a resumed run builds them again.
-    record_as = run_id if all(feeds_loaded) else None
-    _run_stage(store, record_as, "panels", lambda: write_panels(store, lookups | _raw_tables(store), years, strict))
-    if load_warehouse:
-        _run_stage(store, record_as, "warehouse", partial(_load_warehouse, store, lookups, strict))
-    facts = _loaded_facts(store) if load_warehouse else []
-    return stack_sources(facts) if facts else empty_table(spark, LOADED_FACTS)
+    record_as = run_id if all(feed["status"] == LOADED for feed in feeds) else None
+    clean = partial(write_panels, store, lookups | _raw_tables(store), years, strict)
+    run_together(
+        spark,
+        partial(store.table("feed_status").replace, literal_rows(spark, feeds)),
+        partial(_run_stage, store, record_as, "panels", clean),
+    )
+    if not load_warehouse:
+        return empty_table(spark, LOADED_FACTS)
+    _run_stage(store, record_as, "warehouse", partial(_load_warehouse, store, lookups, strict))
+    if catalog:
+        publish_warehouse(store, catalog)
+    return loaded_facts(store)

@@ -10,21 +10,26 @@ def _two_places(figure: str) -> str:
     return f"round({figure}::VARCHAR::DECIMAL(38,14), 2) AS {figure}"
 
 
-FULL_REFRESH = f"""
-WITH cube_cells AS MATERIALIZED ({RAW_ANNUAL_ROWS}),
-series_points AS MATERIALIZED (SELECT series_id, year, period, value FROM ({RAW_MONTHLY_ROWS})),
-panels AS MATERIALIZED (
-    SELECT * REPLACE ({_two_places("unemployment_rate")}, {_two_places("wage_local")},
-                      {_two_places("wage_annual_usd_ppp")}, {_two_places("employment_pct")})
-    FROM ({BUILD_PANELS})
-),
-unemployment_panel AS (SELECT * FROM panels WHERE panel = 'unemployment'),
-wage_panel AS (SELECT * FROM panels WHERE panel = 'wages'),
-employment_panel AS (SELECT * FROM panels WHERE panel = 'employment')
-SELECT 'employment' AS fact, area_id, industry_id, year, employment_pct::DECIMAL(12,2) AS value,
-       employment_count, source
-FROM ({EMPLOYMENT_FACT})
-UNION ALL SELECT 'wages', area_id, industry_id, year, wage_annual_usd_ppp::DECIMAL(12,2), NULL, source
-FROM ({WAGES_FACT})
-UNION ALL SELECT 'unemployment', area_id, NULL, year, unemployment_rate, NULL, source FROM ({UNEMPLOYMENT_FACT})
-"""
+def facts_from(cells: str, points: str) -> str:
+    """The facts that cleaning and loading make of these raw rows."""
+    return f"""
+    WITH cube_cells AS MATERIALIZED ({cells}),
+    series_points AS MATERIALIZED (SELECT series_id, year, period, value FROM ({points})),
+    panels AS MATERIALIZED (
+        SELECT * REPLACE ({_two_places("unemployment_rate")}, {_two_places("wage_local")},
+                          {_two_places("wage_annual_usd_ppp")}, {_two_places("employment_pct")})
+        FROM ({BUILD_PANELS})
+    ),
+    unemployment_panel AS (SELECT * FROM panels WHERE panel = 'unemployment'),
+    wage_panel AS (SELECT * FROM panels WHERE panel = 'wages'),
+    employment_panel AS (SELECT * FROM panels WHERE panel = 'employment')
+    SELECT 'employment' AS fact, area_id, industry_id, year, employment_pct::DECIMAL(12,2) AS value,
+           employment_count, source
+    FROM ({EMPLOYMENT_FACT})
+    UNION ALL SELECT 'wages', area_id, industry_id, year, wage_annual_usd_ppp::DECIMAL(12,2), NULL, source
+    FROM ({WAGES_FACT})
+    UNION ALL SELECT 'unemployment', area_id, NULL, year, unemployment_rate, NULL, source FROM ({UNEMPLOYMENT_FACT})
+    """
+
+
+FULL_REFRESH = facts_from(RAW_ANNUAL_ROWS, RAW_MONTHLY_ROWS)

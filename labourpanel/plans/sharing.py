@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from labourpanel.operators.shaping import filter_period, stack_named
 from labourpanel.schemas import CLEAN_PANELS
 from labourpanel.session import run_together
-from labourpanel.sources.csv_files import read_deliveries
+from labourpanel.sources.csv_files import read_deliveries, replace_csv_table
 from labourpanel.sources.database import publish_table
 from labourpanel.sources.inputs import MissingInput, Source, read_available, read_required
 from labourpanel.sources.store import OutDir, Store
@@ -43,8 +43,9 @@ def publish_panels(spark: SparkSession, source: Source, out_dir: OutDir = None)
         raise MissingInput("There is no panel to publish.")
 
     def publish(name: str) -> DataFrame:
-        table = publish_table(panels[name], name, store.table(f"published/{name}"))
-        return table.select("year", "area", F.col(PANEL_FIGURES[name]).alias("figure"))
+        table = store.table(f"published/{name}")
+        table.replace(panels[name])
+        return publish_table(table, name).select("year", "area", F.col(PANEL_FIGURES[name]).alias("figure"))
 
     published = run_together(spark, *(partial(publish, name) for name in panels))
     return (
@@ -64,10 +65,10 @@ def export_range(spark: SparkSession, source: Source, out_dir: OutDir = None, ye
     panels = read_required(spark, source, *PANELS)
 
     def export(name: str) -> DataFrame:
-        table = store.table(f"exports/{name}", file_format="csv")
-        table.replace(filter_period(panels[name], years))
-        log.info("Exported %s to %s.", name, *table.folders())
-        return table.read()
+        path = f"{store.path}/exports/{name}"
+        written = replace_csv_table(filter_period(panels[name], years), path)
+        log.info("Exported %s to %s.", name, path)
+        return written
 
     exported = run_together(spark, *(partial(export, name) for name in panels))
     return stack_named(dict(zip(panels, exported)), "panel").select("panel", *EXPORT_COLUMNS)

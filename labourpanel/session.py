@@ -10,12 +10,16 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from labourpanel.sources import files
+
 Result = TypeVar("Result")
 
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
+    # JSON may repeat a key, and the last value then counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Split a hot join key over many tasks even where that costs one more shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -74,10 +78,12 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 def materialise(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back.
 
-    That cuts the lineage in a way that survives lost executors, and shows the optimiser the true size.
+    That cuts the lineage in a way that survives lost executors, and shows the optimiser the true size. The new
+    folder lasts as long as the application.
     """
     path = fresh_folder(rows.sparkSession, "scratch")
     rows.write.parquet(path)
+    files.remove_at_exit(rows.sparkSession, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -3,16 +3,14 @@
 import csv
 import logging
 import uuid
-from collections import defaultdict
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
-from functools import partial, reduce
-from urllib.parse import unquote
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
+from labourpanel.session import materialise
 from labourpanel.sources import files
 from labourpanel.sources.inputs import MissingInput, empty_table, existing
 
@@ -29,8 +27,8 @@ DIALECT = {
 
 BYTE_ORDER_MARK = "\ufeff"
 
-# Headers are fetched this many at a time, as each costs a round trip to the store.
-HEADER_READERS = 16
+# Quoted line breaks keep Spark from splitting a file, so each is kept small enough for one task.
+ROWS_PER_FILE = 1_000_000
 
 
 class MissingColumn(ValueError):
@@ -44,12 +42,26 @@ def csv_reader(spark: SparkSession) -> DataFrameReader:
 
 
 def write_csv_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write a new folder of headed UTF-8 files, one per task. Use a ``StoredTable`` to replace an earlier one."""
-    rows.write.options(**DIALECT).partitionBy(*partition_by).csv(path)
+    """Write a new folder of headed UTF-8 files of bounded size."""
+    rows.write.options(**DIALECT, maxRecordsPerFile=ROWS_PER_FILE).partitionBy(*partition_by).csv(path)
 
 
-def _typed(field: StructField) -> Column:
-    text = F.col(f"`{field.name}`")
+def replace_csv_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Make ``path`` a folder that holds these rows and no others, and return them as read back.
+
+    The new folder takes the place of the earlier one only when it is complete. The earlier one is kept, in
+    ``_history`` beside it.
+    """
+    spark, (parent, _, name) = rows.sparkSession, path.rpartition("/")
+    history = f"{parent}/_history/{name}-{uuid.uuid4().hex}"
+    write_csv_table(rows, f"{history}-draft", partition_by)
+    if files.exists(spark, files.escape_glob(path)):
+        files.move(spark, path, f"{history}-replaced")
+    files.move(spark, f"{history}-draft", path)
+    return csv_reader(spark).load(files.escape_glob(path), schema=rows.schema).select(rows.columns)
+
+
+def _typed(field: StructField, text: Column) -> Column:
     if isinstance(field.dataType, StringType):
         return text
     figure = F.when(~F.trim(text).isin("", "NaN"), text)
@@ -58,27 +70,19 @@ def _typed(field: StructField) -> Column:
     return figure.cast(field.dataType)
 
 
-def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
-    """The files of a delivery, grouped by the column names in their first line."""
-    paths = sorted(map(unquote, spark.read.text(existing(spark, path)).inputFiles()))
-    groups = defaultdict(list)
-    with ThreadPoolExecutor(HEADER_READERS) as pool:
-        for file, line in zip(paths, pool.map(partial(files.first_line, spark), paths)):
-            if line:
-                groups[tuple(next(csv.reader([line.removeprefix(BYTE_ORDER_MARK)])))].append(file)
-    if not groups:
-        raise MissingInput(f"Input {path} holds no CSV file.")
-    return groups
+def _first_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``file`` of a delivery with its ``header`` line, as the executors find them."""
+    lines = spark.read.text(existing(spark, path)).filter("_metadata.file_block_start = 0 AND value <> ''")
+    by_file = lines.withColumn("n", F.monotonically_increasing_id()).groupBy(F.col("_metadata.file_path").alias("file"))
+    return materialise(by_file.agg(F.min_by("value", "n").alias("header")))
 
 
-def _read_alike(spark: SparkSession, paths: list[str], header: Sequence[str], declared: StructType) -> DataFrame:
-    missing = [name for name in declared.names if name not in header]
+def _names_in(header: str, file: str, declared: StructType) -> list[str]:
+    names = next(csv.reader([header.removeprefix(BYTE_ORDER_MARK)]))
+    missing = [name for name in declared.names if name not in names]
     if missing:
-        raise MissingColumn(f"{paths[0]} lacks the columns {', '.join(missing)}.")
-    names = [name if name in declared.names else f"unused_{place}" for place, name in enumerate(header)]
-    as_text = StructType([StructField(name, StringType()) for name in names])
-    texts = csv_reader(spark).load([files.escape_glob(path) for path in paths], schema=as_text)
-    return texts.select(*(_typed(field).alias(field.name) for field in declared))
+        raise MissingColumn(f"{file} lacks the columns {', '.join(missing)}.")
+    return names
 
 
 def read_csv_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -88,8 +92,26 @@ def read_csv_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     are ignored, and fractions in whole-number columns are cut toward zero.
     """
     declared = StructType.fromDDL(schema)
-    alike = _files_by_header(spark, path).items()
-    return reduce(DataFrame.unionByName, (_read_alike(spark, paths, header, declared) for header, paths in alike))
+    first_lines = _first_lines(spark, path)
+    kinds = first_lines.groupBy("header").agg(F.min("file")).collect()
+    headers = {header: _names_in(header, file, declared) for header, file in kinds}
+    if not headers:
+        raise MissingInput(f"Input {path} holds no CSV file.")
+
+    widths = set(map(len, headers.values()))
+    as_text = StructType([StructField(f"field_{place}", StringType()) for place in range(max(widths))])
+    # Where the files differ in width, a short row is no sign of damage.
+    texts = csv_reader(spark).load(path, schema=as_text, mode="FAILFAST" if len(widths) == 1 else "PERMISSIVE")
+    if len(headers) == 1:
+        texts = texts.withColumn("header", F.lit(*headers))
+    else:
+        texts = texts.withColumn("file", F.col("_metadata.file_path")).join(first_lines, "file")
+
+    def text_of(name: str) -> Column:
+        places = {header: F.col(f"field_{names.index(name)}") for header, names in headers.items()}
+        return F.coalesce(*(F.when(F.col("header") == header, place) for header, place in places.items()))
+
+    return texts.select(*(_typed(field, text_of(field.name)).alias(field.name) for field in declared))
 
 
 def read_optional(spark: SparkSession, path: str, schema: str) -> DataFrame:

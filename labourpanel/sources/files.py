@@ -28,14 +28,31 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [path.rpartition("/")[2] for path in listing.splitlines()]
 
 
-def first_line(spark: SparkSession, path: str) -> str | None:
-    """The first line of a UTF-8 file, which may be compressed; None if the file is empty."""
+def read(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
     file_system, location = _locate(spark, path)
-    java = spark._jvm
-    codec = java.org.apache.hadoop.io.compress.CompressionCodecFactory(file_system.getConf()).getCodec(location)
-    stream = codec.createInputStream(file_system.open(location)) if codec else file_system.open(location)
-    with closing(java.java.io.BufferedReader(java.java.io.InputStreamReader(stream, "UTF-8"))) as lines:
-        return lines.readLine()
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in all files below the path."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a folder a new path, at which there must be nothing yet."""
+    (file_system, location), (_, target) = _locate(spark, path), _locate(spark, new_path)
+    file_system.mkdirs(target.getParent())
+    if file_system.exists(target) or not file_system.rename(location, target):
+        raise OSError(f"{path} could not be moved to {new_path}.")
+
+
+def remove_at_exit(spark: SparkSession, path: str) -> None:
+    """Have a folder that this application made itself removed when the application ends."""
+    file_system, location = _locate(spark, path)
+    file_system.deleteOnExit(location)
 
 
 def escape_glob(path: str) -> str:

@@ -7,6 +7,7 @@ Here every write goes to a new numbered folder, and counts only once an empty ma
     wages/version=2/part-*.parquet
     wages/_published/1.full          the whole table
     wages/_published/2.patch         rows appended or upserted since
+    wages/_published/3.swap          rows in place of all those whose keys are in wages/_keys/version=3
 
 A patch costs only its own rows, however large the table is. Nothing is ever deleted, so running readers are
 safe; :meth:`StoredTable.superseded` lists what a retention job may remove. A table has one writer at a time.
@@ -27,36 +28,51 @@ from pyspark.sql.types import StructType
 
 from labourpanel.session import fresh_folder, observed
 from labourpanel.sources import files
-from labourpanel.sources.csv_files import csv_reader, write_csv_table
+from labourpanel.sources.csv_files import replace_csv_table
 from labourpanel.sources.inputs import MissingInput, empty_table
 
 log = logging.getLogger(__name__)
 
 OutDir = str | os.PathLike | None
 
-# Reading resolves upserts with a join. After this many, they are folded into a new full version.
+# Reading resolves upserts with a join. Every so many, they are folded into a new full version if they have come to
+# outweigh the old one, so that rewriting costs no more than a constant factor.
 MAX_PATCHES = 100
 
 # Kept beside every version's rows, so that a table can be read by its name alone.
 LAYOUT_FILE = "_layout.json"
 
+Kind = Literal["full", "patch", "swap"]
+
 
 class Version(NamedTuple):
     number: int
-    kind: Literal["full", "patch"]
+    kind: Kind
     label: str = ""
 
 
+def _without_outdated(rows: DataFrame, replaced: DataFrame) -> DataFrame:
+    """The rows whose key no later ``version`` in ``replaced`` has. Rebalancing lets Spark split a hot key."""
+    key = replaced.drop("version").columns
+    latest = replaced.groupBy(key).agg(F.max("version").alias("version")).hint("rebalance")
+    same_key = [F.col(f"stored.{name}") == F.col(f"latest.{name}") for name in key]
+    outdated = F.col("stored.version") < F.col("latest.version")
+    return rows.alias("stored").join(latest.alias("latest"), [*same_key, outdated], "left_anti")
+
+
 @dataclass
 class StoredTable:
-    """A Parquet or CSV table in a folder. With a ``key``, a patch replaces all earlier rows of its keys."""
+    """A Parquet table in a folder. With a ``key``, a patch replaces all earlier rows of its keys.
+
+    The folder ``csv_copy``, if given, always holds just the current rows, for readers outside this library.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType | str | None = None
     key: Sequence[str] = ()
     partition_by: Sequence[str] = ()
-    file_format: Literal["parquet", "csv"] = "parquet"
+    csv_copy: str | None = None
 
     def __post_init__(self) -> None:
         if isinstance(self.schema, str):
@@ -72,10 +88,11 @@ class StoredTable:
             raise MissingInput(f"Table {self.path} has not been written.")
         rows = self._load(live)
         if self.key and len(live) > 1:
-            patched = self._load(live[1:]).groupBy(*self.key).agg(F.max("version").alias("version"))
-            same_key = [F.col(f"stored.{name}") == F.col(f"patched.{name}") for name in self.key]
-            outdated = F.col("stored.version") < F.col("patched.version")
-            rows = rows.alias("stored").join(patched.alias("patched"), [*same_key, outdated], "left_anti")
+            rows = _without_outdated(rows, self._load(live[1:]).select(*self.key, "version"))
+        swaps = [number for number, kind, _ in self._published() if kind == "swap" and number in live]
+        if swaps:
+            folders = (files.escape_glob(f"{self.path}/_keys/version={number}") for number in swaps)
+            rows = _without_outdated(rows, self.spark.read.option("basePath", f"{self.path}/_keys").parquet(*folders))
         return rows.drop("version")
 
     def read_or_empty(self) -> DataFrame:
@@ -87,11 +104,8 @@ class StoredTable:
         self.schema = self.schema or rows.schema
         number = max(self._written(), default=0) + 1
         rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
-        if self.file_format == "csv":
-            write_csv_table(rows, self._folder(number), self.partition_by)
-        else:
-            rows.write.partitionBy(*self.partition_by).parquet(self._folder(number))
-        layout = {"schema": self.schema.jsonValue(), "key": list(self.key), "file_format": self.file_format}
+        rows.write.partitionBy(*self.partition_by).parquet(self._folder(number))
+        layout = {"schema": self.schema.jsonValue(), "key": list(self.key)}
         files.create(self.spark, f"{self._folder(number)}/{LAYOUT_FILE}", json.dumps(layout))
         return Draft(self, number)
 
@@ -110,8 +124,13 @@ class StoredTable:
         if not self.key:
             raise ValueError(f"Table {self.path} has no key to upsert by.")
         self.append(rows)
-        if len(self._live()) > MAX_PATCHES:
-            self.replace(self.read())
+        self.compact_if_due()
+
+    def compact_if_due(self) -> None:
+        base, *patches = self.folders()
+        if patches and len(patches) % MAX_PATCHES == 0:
+            if sum(files.size(self.spark, patch) for patch in patches) >= files.size(self.spark, base):
+                self.replace(self.read())
 
     def folders(self) -> list[str]:
         """The folders that hold the table's current files."""
@@ -139,9 +158,8 @@ class StoredTable:
         return [version.number for version in published if version.number >= base]
 
     def _load(self, numbers: Sequence[int]) -> DataFrame:
-        reader = csv_reader(self.spark) if self.file_format == "csv" else self.spark.read.format("parquet")
         folders = [files.escape_glob(self._folder(number)) for number in numbers]
-        rows = reader.load(folders, schema=self.schema, basePath=self.path)
+        rows = self.spark.read.load(folders, "parquet", schema=self.schema, basePath=self.path)
         if "version" not in rows.columns:
             # Folders without a single data file show Spark no partition column.
             rows = rows.withColumn("version", F.lit(0))
@@ -162,9 +180,17 @@ class Draft:
     def read(self) -> DataFrame:
         return self.table._load([self.number]).drop("version")
 
-    def publish(self, kind: Literal["full", "patch"] = "full", label: str = "") -> None:
+    def publish(self, kind: Kind = "full", label: str = "") -> None:
         marker = f"{self.number}.{kind}.{label}".rstrip(".")
         files.create(self.table.spark, f"{self.table.path}/_published/{marker}")
+        if self.table.csv_copy:
+            replace_csv_table(self.table.read(), self.table.csv_copy, self.table.partition_by)
+
+    def swap_in(self, keys: DataFrame) -> None:
+        """Publish the rows in place of all earlier ones with these keys, even of keys that now have no rows."""
+        keys.write.parquet(f"{self.table.path}/_keys/version={self.number}")
+        self.publish("swap")
+        self.table.compact_if_due()
 
 
 class Store:
@@ -178,13 +204,19 @@ class Store:
         """The table of that name, for its writer; ``layout`` takes the other fields of :class:`StoredTable`."""
         return StoredTable(self.spark, f"{self.path}/{name}", schema, **layout)
 
+    def csv_table(self, name: str, schema: str, partition_by: Sequence[str] = ()) -> StoredTable:
+        """A table that is CSV in the folder ``name``, and Parquet, which jobs can split and prune, beside it."""
+        return self.table(f"{name}.parquet", schema, partition_by=partition_by, csv_copy=f"{self.path}/{name}")
+
     def read(self, name: str) -> DataFrame:
-        """The current rows of any table that a job has written here, whatever its format and key."""
+        """The current rows of any table that a job has stored here, whatever its key."""
+        if self.table(f"{name}.parquet").exists():
+            name = f"{name}.parquet"
         folders = self.table(name).folders()
         if not folders:
             raise MissingInput(f"Table {self.path}/{name} has not been written.")
-        layout = json.loads(files.first_line(self.spark, f"{folders[-1]}/{LAYOUT_FILE}"))
-        return self.table(name, StructType.fromJson(layout.pop("schema")), **layout).read()
+        layout = json.loads(files.read(self.spark, f"{folders[-1]}/{LAYOUT_FILE}"))
+        return self.table(name, StructType.fromJson(layout["schema"]), key=layout["key"]).read()
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Overwrite a table and return it as read back."""

@@ -99,12 +99,24 @@ class TestFullRefresh:
         second = lookups | inputs(spark, responses=responses(rate=9, cube_status=503))
         assert_rows(self.run(spark, second, tmp_path), self.LOADED)
         assert "The cube feed failed" in caplog.text
+        feeds = stored(spark, tmp_path, "feed_status", "feed", "status")
+        assert_rows(feeds, [("cube", "failed"), ("series", "loaded")])
+        plain = spark.read.csv(f"{tmp_path}/panels/wage_panel", header=True)
+        assert_rows(plain.select("wage_local"), [("30.56",)])
+
+
+def test_a_delivery_without_a_usable_response_always_gives_no_rows_and_removes_none(spark, tmp_path):
+    failed = inputs(spark, responses=responses(cube_status=503))
+    assert ingest.ingest_cube_feed(spark, failed, tmp_path).isEmpty()
+    ingest.ingest_cube_feed(spark, inputs(spark, responses=responses()), tmp_path)
+    assert ingest.ingest_cube_feed(spark, failed, tmp_path).isEmpty()
+    assert_rows(stored(spark, tmp_path, "raw/annual", "value"), [("4.125",)])
 
 
 def test_cube_selections_are_an_argument_and_raw_tables_are_replaced(spark, tmp_path):
     source = inputs(spark, responses=responses())
     assert ingest.ingest_cube_feed(spark, source, tmp_path).count() == 1
-    (written,) = tmp_path.glob("raw/annual/*/dataset=unemployment/*.csv")
+    (written,) = tmp_path.glob("raw/annual/dataset=unemployment/*.csv")
     assert tuples(stored(spark, tmp_path, "raw/annual", "dataset", "value")) == [("unemployment", "4.125")]
     assert written.read_text().splitlines()[0] == "response_id,area_id,sex,age,industry,contents,year,value"
     assert ingest.ingest_cube_feed(spark, source, tmp_path, {"unemployment": {"Sex": ["1"]}}).isEmpty()
@@ -152,13 +164,14 @@ class TestWarehouse:
             warehouse.refresh_warehouse(spark, source | inputs(spark, unemployment_panel=self.RATES), tmp_path, True)
         with pytest.raises(warehouse.LoadRefused, match="lack a key"):
             warehouse.refresh_warehouse(spark, source | inputs(spark, areas=AREAS * 2), tmp_path)
+        undated = inputs(spark, unemployment_panel=[("South", None, 3)])
+        with pytest.raises(warehouse.LoadRefused, match="unemployment_without_year"):
+            warehouse.refresh_warehouse(spark, source | undated, tmp_path)
         tables = warehouse.read_warehouse(spark, tmp_path)
         assert tuples(tables["unemployment"].select("area_id", "year")) == [(2, 2019)] and tables["areas"].count() == 2
 
     def test_detail_goes_to_an_outside_database(self, spark, lookups, tmp_path):
-        # Derby is a library inside Spark's own process. It cannot compare its long texts, hence no pushdown.
-        spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
-        database = Database("jdbc:derby:memory:detail;create=true", {"pushDownPredicate": "false"}, connections=2)
+        database = Database.in_process(spark, "detail")
         periods = [(1999, "M13"), (2020, "M02"), (2030, "M13")]
         points = [("U", year, period, None, 4.5, at(0)) for year, period in periods]
         source = lookups | inputs(spark, series_points=[*points, ("U", 2020, "M03", None, 1000, at(0))])
@@ -211,6 +224,9 @@ class TestSharing:
         sharing.export_range(spark, odd_folder, tmp_path)
         exported = sharing.export_range(spark, odd_folder, tmp_path, (2013, 2014))
         assert_rows(exported.select("year").distinct(), [(2013,), (2014,)])
+        plain = spark.read.csv(f"{tmp_path}/exports/unemployment_panel", header=True, multiLine=True, escape='"')
+        assert plain.columns == ["area", "year", "unemployment_rate"]
+        assert_rows(plain.select("year").distinct(), [("2013",), ("2014",)])
 
     def test_delivered_panels_can_be_reported_on(self, spark, tmp_path):
         (tmp_path / "rates.csv").write_text("year,country,unemployment_rate\n2015,North,4.1\n2016,North,4.135\n")

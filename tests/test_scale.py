@@ -4,14 +4,15 @@ import re
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from labourpanel.operators.joins import pair_up
 from labourpanel.operators.outliers import flag_outliers
 from labourpanel.operators.star import resolve_keys
-from labourpanel.plans import charts, cleaning, dashboard, experiments, ingest, monthly, reports, trends
+from labourpanel.plans import charts, cleaning, dashboard, experiments, ingest, monthly, reports, trends, warehouse
 from labourpanel.session import materialise, shared_folder
+from labourpanel.sources.store import Store
 from tests.support import data_folder
 
 # Under these settings, tables of a few megabytes are planned as terabytes would be.
@@ -64,13 +65,38 @@ def test_filters_and_columns_reach_the_scan(spark, settings):
     assert "wage_local" not in plan and plan.count("Exchange") == 2
 
 
+@pytest.fixture
+def written_plans(monkeypatch, settings):
+    """The plans of all Parquet tables that get written."""
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    plans, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer, path):
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    return plans
+
+
 @pytest.mark.parametrize("job", [ingest.flatten_series, ingest.decode_jsonstat])
-def test_bodies_are_parsed_once_and_never_shuffled(spark, job):
-    plan = plan_of(job(spark, data_folder("sf0.001")))
-    assert plan.count("from_json") == 1 and "Exchange" not in plan
+def test_bodies_are_parsed_once_and_never_shuffled(spark, written_plans, job):
+    plans = plan_of(job(spark, data_folder("sf0.001"))) + "".join(written_plans)
+    assert plans.count("from_json") == 1 and "Exchange" not in plans
+
+
+def test_building_the_panels_scans_the_cells_three_times_and_the_points_once(spark, written_plans):
+    cleaning.build_panels(spark, data_folder("sf0.001"))
+    plans = "".join(written_plans)
+    assert (plans.count("cube_cells.parquet"), plans.count("series_points.parquet")) == (3, 1)
+
+
+def test_a_fact_and_its_rejects_share_one_join(spark, written_plans):
+    warehouse.wages_fact(spark, data_folder("sf0.001"))
+    assert len(written_plans) == 2 and all("InMemoryTableScan" in plan for plan in written_plans)
 
 
-def test_a_key_with_a_third_of_the_rows_is_split_over_tasks(spark, settings):
+def test_a_key_with_a_third_of_the_rows_is_split_over_tasks(spark, settings, tmp_path):
     settings(NOTHING_IS_SMALL)
     numbers = spark.range(0, 60_000, numPartitions=8)
     name, hot_id = F.col("id").cast("string"), F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
@@ -79,7 +105,11 @@ def test_a_key_with_a_third_of_the_rows_is_split_over_tasks(spark, settings):
     areas = numbers.select(
         F.col("id").alias("area_id"), name.alias("area_name"), name.alias("agency"), hot_id.alias("control_area_id")
     )
+    patched = Store(spark, tmp_path).table("patched", key=["area"])
+    patched.replace(panel)
+    patched.upsert(panel.filter("area = '1'"))
     joins = [
+        patched.read(),
         flag_outliers(panel, ["area"], "unemployment_rate", 1),
         resolve_keys("unemployment", panel, areas, None),
         pair_up(numbers.select(name.alias("area"), figure), areas),

@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from labourpanel.sources import jsonstat, series
+from labourpanel.sources import csv_files, jsonstat, series
 from labourpanel.sources import store as store_module
 from labourpanel.sources.archive import archive_files, archive_responses
 from labourpanel.sources.csv_files import MissingColumn, read_csv_table, read_deliveries, write_csv_table
@@ -66,8 +66,24 @@ class TestStoredTable:
         assert len(table.folders()) == 1
         assert_rows(table.read(), [("a", 2), ("b", 1)])
 
+    def test_a_large_table_is_not_rewritten_for_small_upserts(self, spark, tmp_path, monkeypatch):
+        monkeypatch.setattr(store_module, "MAX_PATCHES", 2)
+        table = Store(spark, tmp_path).table("t", PAIRS, key=["name"])
+        table.replace(spark.range(5000).selectExpr("md5(string(id)) AS name", "id AS n"))
+        for n in range(3):
+            table.upsert(frame(spark, PAIRS, [("a", n)]))
+        assert len(table.folders()) == 4 and not table.superseded()
+
+    def test_a_csv_copy_holds_only_current_rows_in_bounded_files(self, spark, tmp_path, monkeypatch):
+        monkeypatch.setattr(csv_files, "ROWS_PER_FILE", 2)
+        table = Store(spark, tmp_path).csv_table("raw/t", PAIRS, partition_by=["name"])
+        table.replace(frame(spark, PAIRS, [("gone", 0)]))
+        table.replace(frame(spark, PAIRS, [("a", n) for n in range(5)]).coalesce(1))
+        assert_rows(spark.read.csv(f"{tmp_path}/raw/t", header=True), [(str(n), "a") for n in range(5)])
+        assert len(list(tmp_path.glob("raw/t/name=a/*.csv"))) == 3
+
     def test_unwritten_and_empty_tables_differ(self, spark, tmp_path):
-        table = Store(spark, tmp_path).table("t", PAIRS, partition_by=["name"], file_format="csv")
+        table = Store(spark, tmp_path).csv_table("t", PAIRS, partition_by=["name"])
         with pytest.raises(MissingInput):
             table.read()
         table.replace(frame(spark, PAIRS, []))
@@ -114,7 +130,13 @@ class TestPayloads:
             ' {\n"a": [1], "other": {"closed": false}}\n': [1],
             '{"a": [0], "a": [2]}': [2],
             '{"a": [1, {"b": 2}]}': [1, None],
+            '{"a": [1, {"b": 2}], "t": 1, "t": 2}': [1, None],
             '{"a": [1]': None,
+            '{"a": [1]},"x":1': None,
+            '{"a": [1]},{"a": [1]}': None,
+            '{"a": [1]},{}],"x":[{"a": [1]}': None,
+            '{"a": [1]},{}]}': None,
+            "null": None,
             '{"a": [1]} x': None,
             '{"a": [1]}}': None,
             '{"a": [1]}{"a": [1]}': None,
@@ -131,8 +153,10 @@ class TestPayloads:
         [
             (cube({"a": {"x": "X", "y": "Ø"}}, [1.5, None], note=[{"b": -2}]), jsonstat.DOCUMENT),
             (bundle({"U": [("2020", "M01", "4.1")]}, message=["late"], took=12), series.BUNDLE),
+            ('{"id": "a", "t": 1, "t": 2, "value": {"0": 1, "0": 2}}', jsonstat.DOCUMENT),
+            ('{"message": "hi", "t": 1, "t": 2, "Results": {"series": []}}', series.BUNDLE),
         ],
-        ids=["cube", "series"],
+        ids=["cube", "series", "mistyped cube", "mistyped series"],
     )
     def test_damaged_bodies_are_readable_exactly_when_they_are_still_json(self, spark, body, schema):
         def is_object(text: str) -> bool:
@@ -144,6 +168,7 @@ class TestPayloads:
         cuts = range(len(body))
         damaged = [body[:n] for n in cuts] + [body[n:] for n in cuts]
         damaged += [body[:n] + junk + body[n + 1 :] for n in cuts for junk in ["", *'{}[]",:0\\\n']]
+        damaged += [body[:n] + "}" + body[n:] for n in cuts] + [body + ',"x":1']
         texts = frame(spark, "text string", [(text,) for text in damaged])
         readable = texts.select("text", parse_object(F.col("text"), schema).isNotNull())
         assert_rows(readable, [(text, is_object(text)) for text in damaged])
@@ -151,10 +176,11 @@ class TestPayloads:
     @pytest.mark.parametrize("block_cells", [1, 7, 100])
     def test_cubes_decode_to_what_was_encoded(self, spark, monkeypatch, block_cells):
         monkeypatch.setattr(jsonstat, "BLOCK_CELLS", block_cells)
+        monkeypatch.setattr(jsonstat, "FEW_CODES", block_cells)
         axes = {"a.b": {"x": "X", "y": 'Y "ø"'}, "lone": {"z": "Z"}, "c": {str(n): f"C{n}" for n in range(15)}}
         values = [n / 4 if n % 11 in (3, 4, 7) else None for n in range(30)]
         sparse = {str(n): value for n, value in reversed(list(enumerate(values))) if value is not None}
-        cells = jsonstat.decode_jsonstat(cubes(spark, cube(axes, values), cube(axes, sparse)))
+        cells = jsonstat.decode_jsonstat(cubes(spark, cube(axes, values), cube(axes, sparse)), spread=block_cells == 7)
         expected = [
             (response, n, list(axes), *map(list, zip(*categories)), values[n])
             for response in (0, 1)
@@ -162,6 +188,13 @@ class TestPayloads:
         ]
         assert_rows(cells.select("response_id", "cell", "dimensions", "codes", "labels", "value"), expected)
 
+    def test_tens_of_thousands_of_categories_find_their_labels(self, spark):
+        codes = [f"c{n}" for n in range(40_000)]
+        category = {"index": codes, "label": {code: code.upper() for code in [*codes[:0:-1], "unused"]}}
+        body = cube({"a": dict.fromkeys(codes)}, {"39999": 1}, dimension={"a": {"category": category}})
+        cells = jsonstat.decode_jsonstat(cubes(spark, body)).select("cell", "labels", "value")
+        assert tuples(cells) == [(n, [f"C{n}" if n else "c0"], 1.0 if n == 39_999 else None) for n in range(40_000)]
+
     def test_any_dimension_can_be_selected_by_code(self, spark):
         body = cube({"Region": {"n": "North", "s": "South"}, "tid": {"a": "2009", "b": "2010"}}, [1, 2, 3, 4.50])
         cells = jsonstat.slice_cube(cubes(spark, body), {"wages": {"Region": ["s"]}}, since="2010")
