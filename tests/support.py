@@ -15,6 +15,8 @@ from labourpanel.schemas import INPUTS
 
 
 def data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds the sample tables in sf0.001 and sf0.01.")
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
