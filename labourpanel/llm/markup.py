@@ -55,6 +55,8 @@ _TOKEN = re.compile(
     r"""|<(/?)([a-z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)>?""",
     re.IGNORECASE | re.DOTALL | re.ASCII,
 )
+# Eight digits are already beyond Unicode, and Python refuses to read thousands.
+_DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _LAYOUT_HINT = re.compile(r"\S*\b(?:has|with|no|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -129,7 +131,7 @@ class Page:
         self.elements = [element for element in self.elements if element.digest is not None]
 
     def _text(self, raw: str) -> None:
-        self.pieces.append(text := unescape(raw))
+        self.pieces.append(text := unescape(_DECIMAL_REFERENCE.sub(r"&#\1", raw) if "&#" in raw else raw))
         if stripped := text.strip():
             self._open.parts.append(stripped)
 

@@ -150,18 +150,25 @@ def _search(index: PermutationIndex, queries: Stored, k: int, share: float) -> D
 
 
 def nearest_neighbours(
-    index: PermutationIndex, queries: DataFrame, k: int = 5, recall: float = 0.98, sample: int = 200
+    index: PermutationIndex,
+    queries: DataFrame,
+    k: int = 5,
+    recall: float = 0.98,
+    sample: int = 200,
+    share: float | None = None,
 ) -> DataFrame:
     """For each query ``vec_id``, as ``query_id``, the ``k`` nearest found: ``rank``, ``vec_id`` and cosine ``score``.
 
     Up to ``sample`` queries are first answered by brute force. All queries then rerank half as deep again as it took
-    to reach ``recall`` of those true neighbours, and ``reranked_share`` reports that part of the index.
+    to reach ``recall`` of those true neighbours, and ``reranked_share`` reports that part of the index. A given
+    ``share`` is used instead, and 1 makes the search exact. Rows that tie at the last footrule are all reranked.
 
     A query never finds its own id, and finds another id once, by its nearest vector. Ties go to the smaller id.
     Queries that could not be indexed take no part. Without queries or other vectors there are no rows.
     """
     usable = _usable(queries)
-    truth = _search(index, store(hashed_sample(usable, sample, "vec_id", "embedding")), k, share=1.0)
-    share = min(1.5 * (truth.agg(F.percentile("depth", recall)).first()[0] or 0.0), 1.0)
+    if share is None:
+        truth = _search(index, store(hashed_sample(usable, sample, "vec_id", "embedding")), k, share=1.0)
+        share = min(1.5 * (truth.agg(F.percentile("depth", recall)).first()[0] or 0.0), 1.0)
     found = _search(index, usable, k, share).drop("depth")
-    return found.withColumn("reranked_share", F.lit(share))
+    return found.withColumn("reranked_share", F.lit(float(share)))

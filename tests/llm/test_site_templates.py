@@ -35,6 +35,7 @@ LONG = text(1, 80)
         ("<div class=topnav>n</div><div class=post><header><h1>T</h1></header><p>a<p class=cookieBar>c", "T\na"),
         (f"<div class='text sidebar-right'><h1>T</h1><p>a</div><div class=commentlist><p>{LONG}</div>", "T\na"),
         ("<article><h2 id=related-work>Related</h2><pre>x <span class=comment># y</span></pre>", "Related\nx # y"),
+        pytest.param(f"&#{'0' * 5000}65; &#{'9' * 5000};", "A \ufffd", id="endless references"),
         pytest.param("<div>" * 20_000 + "deep" + "</span>" * 20_000, "deep", id="deep"),
     ],
 )
