@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from labourpanel.session import materialise
 from labourpanel.study import Years, each_year
 
 # Variation below this share of the total is rounding noise.
@@ -33,7 +34,7 @@ def two_way_fixed_effects(panel: DataFrame, unit: str, outcome: str, exposure: s
     series = Window.partitionBy(unit)
     raw = [*(F.col("year") == year for year in each_year(years)), F.col(exposure), F.col(outcome)]
     deviations = F.array(*(column.cast("double") - F.avg(column.cast("double")).over(series) for column in raw))
-    rows = panel.withColumn("within", deviations)
+    rows = materialise(panel.withColumn("within", deviations))
     within = [F.col("within")[place] for place in range(len(raw))]
 
     upper = np.triu_indices(len(raw))

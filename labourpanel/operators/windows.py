@@ -14,6 +14,7 @@ from labourpanel.functions.exact import Exact
 from labourpanel.functions.pooled import FractionSum, SumRatio
 from labourpanel.functions.units import percent_of
 from labourpanel.operators.joins import join_summary
+from labourpanel.session import materialise
 
 
 def along(keys: Sequence[str]) -> WindowSpec:
@@ -94,6 +95,7 @@ def adjacent_difference(rows: DataFrame, order: str, value: str) -> DataFrame:
     A global ``lag`` would run in one task. Instead, one evenly drawn key per shuffle partition cuts the order into
     ranges, and every range runs its own ``lag``. The row at a cut is lent to the next range to precede its first.
     """
+    rows = materialise(rows)
     ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     drawn = sorted(row[0] for row in rows.select(order).orderBy(F.xxhash64(order)).take(ranges)) or [None]
     cuts, home = F.lit(drawn), F.col("home")

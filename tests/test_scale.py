@@ -51,9 +51,9 @@ def final_plan_of(rows: DataFrame) -> str:
         trends.widening_forecast,
     ],
 )
-def test_no_forced_broadcast_cross_join_global_window_or_python(spark, settings, job):
+def test_no_forced_broadcast_cross_join_global_window_or_python(spark, settings, written_plans, job):
     settings(NOTHING_IS_SMALL)
-    plan = plan_of(job(spark, data_folder("sf0.001")))
+    plan = plan_of(job(spark, data_folder("sf0.001"))) + "".join(written_plans)
     assert not re.search("Broadcast|Cartesian|NestedLoop|Python", plan)
     assert not re.search(r"Window .*\n.*Sort .*\n.*Exchange SinglePartition", plan)
 
