@@ -42,6 +42,10 @@ CHROME_WORDS = (
 CHROME_PREFIXES = "main page site sub top".split()
 CHROME_SUFFIXES = "area bar box links list slot unit wrap wrapper".split()
 
+# Captions with which a box says the same to its readers, and the most pieces of text that one has.
+CHROME_CAPTIONS = re.compile(r"\W*(?:\d+ |reader )?(?:advertisement|comments|replies|sponsored)[\W\d]*", re.IGNORECASE)
+CAPTION_PIECES = 4
+
 # A container is a menu if links make up more than this share of its text.
 MENU_LINK_SHARE = 0.7
 
@@ -91,7 +95,7 @@ class Element:
         if names and self.block.tag != "pre":
             words = _NAME_WORD.findall(_GENERATED_NAME.sub("", _LAYOUT_HINT.sub("", names[:SHORT_TEXT])))
             marks = {mark[1].lower() for mark in map(_CHROME_WORD.fullmatch, words) if mark}
-            self.kind += " " + attributes.get("class", "")
+            self.kind += " " + attributes.get("class", names)
             self.is_main |= attributes.get("role") == "main"
             self.is_header |= marks == {"header"}
             self.is_chrome |= bool(marks)
@@ -182,6 +186,10 @@ class _Remainder:
     def size(self, element: Element) -> int:
         return self._sums[element.end] - self._sums[element.start]
 
+    def opens(self, inner: Element, outer: Element) -> bool:
+        """Whether no text of ``outer`` comes before ``inner``."""
+        return self._sums[inner.start] == self._sums[outer.start]
+
     def text(self, element: Element) -> str:
         blocks: list[list[str]] = [[]]
         for piece in self.pieces[element.start : element.end]:
@@ -202,6 +210,20 @@ def _ancestry(elements: list[Element]) -> set[Element]:
     return found
 
 
+def _captioned(page: Page, everything: _Remainder) -> set[Element]:
+    """The boxes that open with a chrome caption: short ones, and those of any length where it is a heading."""
+    boxes = {element for element in page.elements if element.tag in ("div", "section")}
+    short = {box for box in boxes if everything.size(box) <= SHORT_TEXT}
+    return {box for box in short if CHROME_CAPTIONS.fullmatch(page.pieces[box.start] or "")} | {
+        caption.parent
+        for caption in page.elements
+        if caption.parent in (boxes if caption.tag in HEADINGS else short)
+        and everything.opens(caption, caption.parent)
+        and caption.end - caption.start <= CAPTION_PIECES
+        and CHROME_CAPTIONS.fullmatch(everything.text(caption))
+    }
+
+
 def _without_chrome(page: Page) -> _Remainder:
     """Blank menus and what the markup marks as chrome, but no wrapper of the whole page and no article's headline."""
     everything = _Remainder(page.pieces, [])
@@ -210,8 +232,11 @@ def _without_chrome(page: Page) -> _Remainder:
     headed = _ancestry([element for element in page.elements if element.tag == "h1" or element.is_main])
     paragraphs = [element for element in page.elements if element.tag == "p" and unlinked.size(element)]
     prose, articles = _ancestry(paragraphs), {paragraph.parent for paragraph in paragraphs} - {page.root}
+    captioned = _captioned(page, everything) - headed
 
     def is_chrome(element: Element) -> bool:
+        if element in captioned:
+            return True
         if not element.is_chrome:
             may_be_menu = element.tag in CONTAINERS or element.tag in ("ul", "ol", "td")
             is_linked = unlinked.size(element) < (1 - MENU_LINK_SHARE) * everything.size(element)
@@ -219,16 +244,19 @@ def _without_chrome(page: Page) -> _Remainder:
         if element.is_header:
             parent = element.parent
             return not (parent.tag == "article" or parent.is_main or (parent in articles and element in headed))
-        return element not in headed or unlinked.size(element) <= unmarked.size(page.root)
+        may_wrap_page = element in headed if headed else element.tag == "form" and unlinked.size(element) > SHORT_TEXT
+        return not may_wrap_page or unlinked.size(element) <= unmarked.size(page.root)
 
     return _Remainder(page.pieces, list(filter(is_chrome, page.elements)))
 
 
-def _holder(block: Element) -> Element:
-    """The container of a paragraph. A block without inner blocks is a paragraph whatever its tag."""
-    while block.parent and (block.is_leaf or (block.tag in PARAGRAPHS and block.tag != "td")):
-        block = block.parent.block
-    return block
+def _holders(page: Page, blocks: list[Element]) -> dict[Element, Element]:
+    """Each paragraph's container, and each container itself. A block without inner blocks is always a paragraph."""
+    holders = {page.root: page.root}
+    for block in blocks:
+        is_paragraph = block.is_leaf or (block.tag in PARAGRAPHS and block.tag != "td")
+        holders[block] = holders[block.parent.block] if is_paragraph else block
+    return holders
 
 
 def _article(page: Page, own: _Remainder) -> Element:
@@ -242,23 +270,26 @@ def _article(page: Page, own: _Remainder) -> Element:
         return best
 
     scope = next((block for block in blocks if block.is_main), page.root)
-    held = Counter({scope: own.size(scope)})
+    holders, held = _holders(page, blocks), Counter({scope: own.size(scope)})
     for block in blocks:
         if scope.holds(block.parent.block):
-            held[_holder(block)] += own.size(block)
-            held[_holder(block.parent.block)] -= own.size(block)
+            held[holders[block]] += own.size(block)
+            held[holders[block.parent.block]] -= own.size(block)
     best = max(held, key=held.get)
     earlier = (block for block in reversed(headlines) if scope.holds(block) and block.start < best.end)
     if headline := next(earlier, None):
-        around = _holder(headline)
+        around = holders[headline]
         beside_headline = own.size(around) - own.size(headline)
-        if beside_headline > SHORT_TEXT or 3 * beside_headline >= held[best]:
-            return around
-        while not best.holds(headline):
-            best = best.parent
-    elif any(block.parent is best.parent and block.kind == best.kind and block is not best for block in held):
-        return best.parent
-    return best
+        is_lead = best is not around and best.parent is around.parent and sum(b.parent is around for b in blocks) <= 2
+        if is_lead or beside_headline < min(SHORT_TEXT, held[best] / 3):
+            while not best.holds(headline):
+                best = best.parent
+            return best
+        best = around
+        if best.kind in ("div", "td"):
+            return best
+    continues = any(block.parent is best.parent and block.kind == best.kind and block is not best for block in held)
+    return best.parent if continues else best
 
 
 def main_text(page: Page, frequent: Container[int] = (), constant: Container[int] = ()) -> str:
@@ -268,9 +299,11 @@ def main_text(page: Page, frequent: Container[int] = (), constant: Container[int
     are constant, because articles quote, copy and license each other. Even those stay where they are the article.
     """
     shown = _without_chrome(page)
-    for template in (frequent, constant, ()):
+    headed = _ancestry([element for element in page.elements if element.tag == "h1" and shown.size(element)])
+    marked = [element for element in headed if element.tag == "article"]
+    for template in (frequent, constant, ()) if marked else (frequent, constant):
         own = _Remainder(shown.pieces, [element for element in page.elements if element.digest in template])
-        if own.size(page.root) or (template is constant and not any(each.tag == "article" for each in page.elements)):
+        if any(map(own.size, marked or [page.root])):
             break
     article = _article(page, own)
     inside = [element for element in page.elements if article.holds(element) and not element.holds(article)]

@@ -35,8 +35,13 @@ LONG = text(1, 80)
         ("<div class=topnav>n</div><div class=post><header><h1>T</h1></header><p>a<p class=cookieBar>c", "T\na"),
         (f"<div class='text sidebar-right'><h1>T</h1><p>a</div><div class=commentlist><p>{LONG}</div>", "T\na"),
         ("<article><h2 id=related-work>Related</h2><pre>x <span class=comment># y</span></pre>", "Related\nx # y"),
+        (f"<article><h1>T</h1><p>a<div><b>Sponsored</b>x</div><p>b<div><h3>2 comments</h3><p>{LONG}</div>", "T\na\nb"),
+        (f"<div><div><h1>T</h1><p>{LONG}</div><div><p>{LONG}<p>end</div></div>x", f"T\n{LONG}\n{LONG}\nend"),
+        (f"<div><section><h1>T</h1><p>{LONG}</section><section><p>b</section></div><div>c</div>", f"T\n{LONG}\nb"),
+        (f"<div class=a><h1>T</h1><p>{LONG}</div><div><div class=c><p>{LONG}<p>{LONG}</div></div>", f"T\n{LONG}"),
+        (f"<form><h2>T</h2><p>{LONG}</form>", f"T\n{LONG}"),
         pytest.param(f"&#{'0' * 5000}65; &#{'9' * 5000};", "A \ufffd", id="endless references"),
-        pytest.param("<div>" * 20_000 + "deep" + "</span>" * 20_000, "deep", id="deep"),
+        pytest.param("<div>" * 9000 + "<blockquote>" * 20_000 + "deep" + "</span>" * 20_000, "deep", id="deep"),
     ],
 )
 def test_a_single_page(page, expected):
@@ -52,6 +57,12 @@ def test_any_tag_soup_gives_trimmed_lines(parts):
         assert not extracted or all(line and line == line.strip() for line in extracted.split("\n"))
 
 
+def test_an_article_that_recurs_in_whole_is_no_template():
+    page = Page("<div>Seen 3 times</div><article><h1>T</h1><p>a</p></article>")
+    recurring = Page("<article><h1>T</h1><p>a</p></article>").subtrees()
+    assert main_text(page, recurring, recurring) == "T\na"
+
+
 def test_subtree_hashes_ignore_attributes_but_not_structure():
     digests = [Page(page).subtrees() for page in ("<p id=1>a </p>", "<p id=2>a", "<div>a</div>")]
     assert digests[0] == digests[1] != digests[2]
