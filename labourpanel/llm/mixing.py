@@ -71,11 +71,14 @@ def allocate_budget(leaves: DataFrame, levels: Sequence[Level], budget: int, max
     wanted = leaves
     for level, path in zip(levels, paths):
         wanted = wanted.where(level.weight(path) > 0)
-    budgets = leaves.sparkSession.range(1).select(F.array().cast("array<string>"), F.lit(budget).cast("long"))
+    budgets = None
     for depth, (level, path) in enumerate(zip(levels, paths)):
         nodes = wanted.groupBy(path.alias("path")).agg((F.sum("supply") * max_epochs).alias("capacity"))
         children = nodes.withColumns({"parent": F.slice("path", 1, depth), "weight": level.weight(F.col("path"))})
-        budgets = _share_out(children.join(budgets.toDF("parent", "parent_budget"), "parent"))
+        if budgets is None:
+            budgets = _share_out(children.withColumn("parent_budget", F.lit(budget).cast("long")))
+        else:
+            budgets = _share_out(children.join(budgets.toDF("parent", "parent_budget"), "parent"))
     return leaves.join(budgets, "path", "left").fillna(0, ["budget"])
 
 
