@@ -11,8 +11,9 @@ weighted Jaccard similarity reaches the threshold, and a class is a connected co
    have no further link, which clears those that merely share a passage. The rest meet block against block.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +26,12 @@ from labourpanel.llm.frames import Stored, packed, screen, store, unpacked
 from labourpanel.llm.text import chunks, plain_words, shingles, text_runs
 from labourpanel.session import materialise
 
-# Shingles per block, on average. A text counts as at least the second number, which bounds the texts per block.
+# Shingles per block, on average. Small blocks are cheaper to compare with their hub, and large ones are copied less
+# often when blocks meet each other.
+HUB_BLOCK_SHINGLES = 1 << 15
 BLOCK_SHINGLES = 1 << 18
+
+# A text counts as at least so many shingles, which bounds the texts per block.
 LEAST_SHINGLES = 1 << 8
 
 # Shingles that one matrix product compares.
@@ -63,7 +68,7 @@ class Similarity:
         return pa.StructArray.from_arrays([weights, keys], ["weight", "buckets"])
 
 
-def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
+def _overlaps(sets: Sequence[np.ndarray]) -> np.ndarray:
     """The sizes of the intersections of different sets, by matrix products over the elements that are shared."""
     elements = np.concatenate(sets)
     owners = np.repeat(np.arange(len(sets)), [len(members) for members in sets])
@@ -73,35 +78,46 @@ def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
     columns = np.unique(first[codes[is_shared]], return_inverse=True)[1]
     owners = owners[is_shared]
     overlaps = np.zeros((len(sets), len(sets)), np.int32)
-    for start in range(0, columns.max(initial=-1) + 1, PRODUCT_COLUMNS):
+    width = columns.max(initial=-1) + 1
+    for start in range(0, width, PRODUCT_COLUMNS):
         here = (columns >= start) & (columns < start + PRODUCT_COLUMNS)
         present, rows = np.unique(owners[here], return_inverse=True)
-        incidence = np.zeros((len(present), PRODUCT_COLUMNS), np.float32)
+        incidence = np.zeros((len(present), min(PRODUCT_COLUMNS, width - start)), np.float32)
         incidence[rows, columns[here] - start] = 1
         overlaps[np.ix_(present, present)] += (incidence @ incidence.T).astype(np.int32)
     return overlaps
 
 
-def _spanning_links(tile: pa.Table, similarity: Similarity) -> pa.Table:
+def _spanning_links(labels: np.ndarray, sets: Sequence[np.ndarray], threshold: float) -> pa.RecordBatch:
     """Links from each ``label`` to the smallest one that it is connected with inside the tile."""
-    labels, sets = np.asarray(tile["label"]), similarity.occurrences(tile["text"].combine_chunks())
     sizes, overlaps = np.array([len(members) for members in sets]), _overlaps(sets)
-    is_linked = overlaps / (sizes[:, None] + sizes - overlaps) >= similarity.threshold
+    is_linked = overlaps / (sizes[:, None] + sizes - overlaps) >= threshold
     smallest, is_open = labels.copy(), np.ones(len(labels), bool)
     for root in np.argsort(labels):
         reached = np.flatnonzero(is_open[root] & (labels == labels[root]))
         while len(reached):
             smallest[reached], is_open[reached] = labels[root], False
             reached = np.flatnonzero(is_linked[reached].any(axis=0) & is_open)
-    return pa.table({"label": labels, "smallest": smallest}).filter(labels != smallest)
+    return pa.record_batch({"label": labels[labels != smallest], "smallest": smallest[labels != smallest]})
+
+
+def _link_tiles(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
+    """The links of rows sorted by tile. Most tiles hold two texts, so many are cut into shingles at once."""
+    members = (
+        member
+        for batch in chunks(batches)
+        for member in zip(*batch.drop_columns("text").to_pydict().values(), similarity.occurrences(batch["text"]))
+    )
+    for _, tile in groupby(members, key=lambda member: member[:2]):
+        _, _, labels, sets = zip(*tile)
+        yield _spanning_links(np.array(labels), sets, similarity.threshold)
 
 
 def _compare(members: DataFrame, bodies: DataFrame, similarity: Similarity) -> Stored:
     """The labels that result from comparing, within each ``hub`` and ``tile``, the texts of the nodes."""
-    tiles = members.select("hub", "tile", "node", "label").join(bodies.select("node", "text"), "node")
-    links = tiles.groupBy("hub", "tile").applyInArrow(
-        lambda tile: _spanning_links(tile, similarity), "label long, smallest long"
-    )
+    tiles = members.join(bodies, "node").select("hub", "tile", "label", "text")
+    ordered = tiles.repartition("hub", "tile").sortWithinPartitions("hub", "tile")
+    links = ordered.mapInArrow(lambda batches: _link_tiles(batches, similarity), "label long, smallest long")
     return connected_components(links)
 
 
@@ -115,9 +131,12 @@ def _stars(nodes: DataFrame) -> DataFrame:
     return materialise(members.join(hubs.side, "bucket").select("hub", "node", "weight").distinct())
 
 
-def _blocks_for(is_counted: Column) -> Column:
-    load = F.when(is_counted, F.greatest("weight", F.lit(LEAST_SHINGLES))).otherwise(0)
-    return F.least(F.ceil(F.sum(load) / BLOCK_SHINGLES), F.count_if(is_counted))
+def _load(is_counted: Column) -> Column:
+    return F.sum(F.when(is_counted, F.greatest("weight", F.lit(LEAST_SHINGLES))).otherwise(0))
+
+
+def _blocks_for(is_counted: Column, shingles_per_block: Column | int) -> Column:
+    return F.least(F.ceil(_load(is_counted) / shingles_per_block), F.count_if(is_counted))
 
 
 def _block_among(blocks: str) -> Column:
@@ -152,11 +171,14 @@ def _remaining_tiles(members: DataFrame, bodies: DataFrame, similarity: Similari
     weighed = members.join(_foreign_weights(members, bodies, similarity).side, "node")
     hopeful = materialise(weighed.where(F.col("foreign") >= F.floor(needed)))
 
-    # The largest class of a star is its core, whose blocks need not meet each other.
+    # The largest class of a star is its core, whose blocks need not meet each other. They are made no larger than
+    # what they do meet, since comparing the core with itself inside a tile is wasted.
     classes = hopeful.groupBy("hub", "label").count()
     cores = store(classes.groupBy("hub").agg(F.max(F.struct("count", "label"))["label"].alias("core")))
     sided, in_core = hopeful.join(cores.side, "hub"), F.col("label") == F.col("core")
-    sizes = sided.groupBy("hub").agg(_blocks_for(~in_core).alias("outer"), _blocks_for(in_core).alias("inner"))
+    like_outer = F.least(F.greatest(_load(~in_core), F.lit(HUB_BLOCK_SHINGLES)), F.lit(BLOCK_SHINGLES))
+    outer, inner = _blocks_for(~in_core, BLOCK_SHINGLES), _blocks_for(in_core, like_outer)
+    sizes = sided.groupBy("hub").agg(outer.alias("outer"), inner.alias("inner"))
     block = F.when(in_core, F.col("outer") + _block_among("inner")).otherwise(_block_among("outer"))
     partners = F.when(in_core, F.col("outer")).otherwise(F.col("outer") + F.col("inner"))
     return (
@@ -177,7 +199,8 @@ def _node_labels(documents: DataFrame, nodes: DataFrame, similarity: Similarity)
     once = texts.dropDuplicates(["digest"]).join(wanted.side, "digest")
     bodies = materialise(once.select("node", F.make_valid_utf8("text").alias("text")))
 
-    large = store(stars.groupBy("hub").agg(_blocks_for(F.lit(True)).alias("blocks")).where(F.col("blocks") > 1))
+    blocks = _blocks_for(F.lit(True), HUB_BLOCK_SHINGLES).alias("blocks")
+    large = store(stars.groupBy("hub").agg(blocks).where(F.col("blocks") > 1))
     is_hub = F.col("node") == F.col("hub")
     tiles = F.when(is_hub, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(_block_among("blocks")))
     tiled = stars.join(large.side, "hub", "left").fillna(1, ["blocks"]).withColumn("tile", F.explode(tiles))

@@ -56,6 +56,7 @@ def test_classes_equal_brute_force_on_odd_rows_and_at_the_threshold(spark):
 
 
 def test_stars_cut_into_many_blocks_lose_no_link(spark, monkeypatch, without_broadcasts):
+    monkeypatch.setattr(near_duplicates, "HUB_BLOCK_SHINGLES", 1000)
     monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 3000)
     texts = [edited(prose(1, 200), seed, 1) for seed in range(60)]
     texts += [edited(prose(2, 120), seed, 2) for seed in range(70)]
