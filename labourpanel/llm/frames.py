@@ -80,9 +80,9 @@ def sum_before(rows: DataFrame, by: Sequence[str], draw: str, value: Column) ->
     """Add ``before``: the sum of ``value`` over the earlier rows of a ``by`` group, in order of the hash ``draw``.
 
     A plain window would sort each group in one task. Here the leading bits of the hash cut it into even ranges,
-    each summed on its own, and only the totals of a group's ranges meet.
+    about one per shuffle partition. Each is summed on its own, and only the totals of a group's ranges meet.
     """
-    bits = (16 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))).bit_length()
+    bits = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")).bit_length()
     ranged = rows.withColumn("range", F.shiftright(draw, 64 - bits))
     keys = [*by, "range"]
 
