@@ -17,13 +17,16 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labourpanel.llm.frames import packed, sum_before, unpacked
+from labourpanel.llm.frames import packed, store, sum_before, unpacked
 from labourpanel.session import materialise
 
 # Grid cells fetched per pass, and capacities whose cuts are looked at per pass. Neither changes the capacity.
 CELLS_PER_PASS = 1 << 14
 PROBES_PER_PASS = 16
 
+# A row that is repeated more often than this is numbered by many tasks. It gets the same slots either way.
+REPEATS_PER_TASK = 10_000
+
 Cell = tuple[int, int]
 """The offsets that are equal to the second number after a right shift by the first."""
 
@@ -123,12 +126,31 @@ def _count_up_to(value: Column, bounds: Sequence[int], skipped: int = 0) -> Colu
     return F.when(value < bounds[middle], _count_up_to(value, bounds[:middle], skipped)).otherwise(above)
 
 
+def _numbered(placed: DataFrame, largest_group: int) -> DataFrame:
+    """Each ``row`` and its ``shard``, with the number of rows ``before`` it there in order of ``draw``.
+
+    Copies of one row share a draw. A crowd of them queues as one heavy row, and is then numbered by a salt.
+    """
+    key, weight, wanted = ["shard", "draw"], F.col("count"), ["row", "shard", "before"]
+    may_be_crowded = largest_group > REPEATS_PER_TASK
+    crowds = store(placed.groupBy(key).count().where(weight > REPEATS_PER_TASK)) if may_be_crowded else None
+    if crowds is None or not crowds.count:
+        return sum_before(placed, ["shard"], "draw", F.lit(1)).select(wanted)
+    others = placed.join(crowds.side, key, "left_anti").withColumn("count", F.lit(1))
+    queued = sum_before(others.unionByName(crowds.rows, allowMissingColumns=True), ["shard"], "draw", weight)
+    starts = store(queued.where(weight > 1).select(*key, F.col("before").alias("start")))
+    # Written down, since a repeated task could salt the same copies differently.
+    salted = materialise(placed.join(starts.side, key).withColumn("salt", F.xxhash64(F.monotonically_increasing_id())))
+    copies = sum_before(salted, key, "salt", F.lit(1)).withColumn("before", F.col("before") + F.col("start"))
+    return queued.where(weight == 1).select(wanted).union(copies.select(wanted))
+
+
 def assign_shards(rows: DataFrame, shards: int, group: Column, size: Column, seed: int = 0) -> DataFrame:
     """Add each row's ``shard``, its gapless ``slot`` there from 0, and the ``capacity`` that no shard exceeds.
 
     Rows with equal ``group`` share a shard, and null is a group like any other. No contiguous partition of the
     groups has a smaller largest shard, and with enough groups no shard is empty. Slots follow a seeded hash of
-    ``doc_id`` and group, so a shard, or one huge group, is numbered by many tasks.
+    ``doc_id`` and group, so a shard, one huge group or one much repeated row is numbered by many tasks.
 
     Every row is returned once; repeated rows get neighbouring slots. A null or negative ``size`` counts as 0. An
     empty table gives no rows. Input columns named like the new ones are replaced.
@@ -141,8 +163,9 @@ def assign_shards(rows: DataFrame, shards: int, group: Column, size: Column, see
         size=F.greatest(size.cast("long"), F.lit(0)),
         draw=F.xxhash64(F.lit(seed), "doc_id", group),
     )
-    sizes = materialise(keyed.groupBy("group").agg(F.sum("size").alias("size")).where(F.col("size") > 0))
-    total = sizes.agg(F.sum("size")).first()[0]
+    groups = materialise(keyed.groupBy("group").agg(F.sum("size").alias("size"), F.count("*").alias("rows")))
+    total, largest_group = groups.agg(F.sum("size"), F.max("rows")).first()
+    sizes = groups.where(F.col("size") > 0).drop("rows")
     capacity, first_groups = 0, []
     if total:
         outline = Outline(materialise(sum_before(sizes, [], "group", F.col("size"))), total)
@@ -150,7 +173,7 @@ def assign_shards(rows: DataFrame, shards: int, group: Column, size: Column, see
         at_cuts = outline.groups.where(F.col("before").isin(even_cuts(outline.known, capacity, shards)))
         first_groups = sorted(row.group for row in at_cuts.collect())
     placed = keyed.withColumn("shard", _count_up_to(F.col("group"), first_groups))
-    numbered = sum_before(placed, ["shard"], "draw", F.lit(1)).withColumnRenamed("before", "slot")
+    numbered = _numbered(placed, largest_group or 0).withColumnRenamed("before", "slot")
     return unpacked(numbered.withColumn("capacity", F.lit(capacity).cast("long")), "shard", "slot", "capacity")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from labourpanel.llm import sharding
 from tests.llm.support import ODD_DOCUMENTS, documents
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, tuples
 
 
 def best_capacity(sizes, shards):
@@ -54,6 +54,18 @@ def test_a_coarse_outline_still_finds_the_least_capacity(spark, monkeypatch, cop
     assert all(sorted(own) == list(range(len(own))) for own in slots.values())
 
 
+def test_a_much_repeated_row_gets_the_same_slots_from_many_tasks(spark, monkeypatch, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "16"})
+    rows = [(n, f"text {n}") for n in range(200)] + [(None, "same")] * 900 + [(7, None)] * 100 + [(8, "same")] * 2
+    table = documents(spark, rows)
+    plain = sharding.assign_shards(table, 3, F.col("text"), F.length("text"))
+    monkeypatch.setattr(sharding, "REPEATS_PER_TASK", 50)
+    spread = sharding.assign_shards(table, 3, F.col("text"), F.length("text"))
+    placed = spread.withColumn("task", F.spark_partition_id()).collect()
+    assert Counter(row[:-1] for row in placed) == Counter(tuples(plain))
+    assert max(Counter(row.task for row in placed if row.doc_id is None).values()) < 300
+
+
 def test_written_shards_give_back_every_odd_row(spark, tmp_path):
     table = documents(spark, ODD_DOCUMENTS)
     assigned = sharding.assign_shards(table.withColumn("slot", F.lit("clash")), 24, F.col("text"), F.length("text"))
