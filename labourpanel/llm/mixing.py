@@ -49,17 +49,27 @@ def spaced_token_count(text: Column) -> Column:
     return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(r"\S+")).cast("long") + 1
 
 
-def _share_out(children: DataFrame) -> DataFrame:
-    """Split each ``parent_budget`` by ``weight``, raising all shares alike until those below capacity absorb it."""
-    by_fullness = Window.partitionBy("parent").orderBy(F.col("capacity") / F.col("weight"), "path")
-    fuller = by_fullness.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    by_room = Window.partitionBy("parent").orderBy((F.col("capacity") / F.col("weight")).desc(), F.desc("path"))
-    # The tokens per unit of weight if just the siblings before this one ran short. The largest such rate is right.
-    left_over = F.col("parent_budget") - F.sum("capacity").over(fuller) + F.col("capacity")
-    rate = left_over / F.sum("weight").over(by_room.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    share = F.max("rate").over(Window.partitionBy("parent")) * F.col("weight")
-    budget = F.round(F.least(F.col("capacity"), share)).cast("long")
-    return children.withColumn("rate", rate).select("path", budget.alias("budget"))
+def _share_out(children: DataFrame, budgets: DataFrame | int) -> DataFrame:
+    """Split each parent's budget by ``weight``, raising all shares alike until those below ``capacity`` absorb it.
+
+    ``budgets`` holds the ``budget`` of each parent's ``path``, or is that of the root. Siblings of equal weight and
+    capacity are counted first. Capacities are whole numbers, so per weight a task sees no more rows than the square
+    root of twice the parent's capacity, however many children it has.
+    """
+    alike = children.groupBy("parent", "capacity", "weight").count()
+    if isinstance(budgets, DataFrame):
+        alike = alike.join(budgets.withColumnRenamed("path", "parent"), "parent")
+    else:
+        alike = alike.withColumn("budget", F.lit(budgets).cast("long"))
+    capacity, weight = F.col("capacity") * F.col("count"), F.col("weight") * F.col("count")
+    room = F.struct(F.col("capacity") / F.col("weight"), "weight", "capacity")
+    up_to_here = Window.partitionBy("parent").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # The tokens per unit of weight if just the siblings with less room ran short. The largest such rate is right.
+    left_over = F.col("budget") - F.sum(capacity).over(up_to_here.orderBy(room)) + capacity
+    rate = left_over / F.sum(weight).over(up_to_here.orderBy(room.desc()))
+    rates = store(alike.withColumn("rate", rate).groupBy("parent").agg(F.max("rate").alias("rate")))
+    budget = F.round(F.least(F.col("capacity"), F.col("rate") * F.col("weight"))).cast("long")
+    return children.join(rates.side, "parent").select("path", budget.alias("budget"))
 
 
 def allocate_budget(leaves: DataFrame, levels: Sequence[Level], budget: int, max_epochs: int) -> DataFrame:
@@ -71,14 +81,11 @@ def allocate_budget(leaves: DataFrame, levels: Sequence[Level], budget: int, max
     wanted = leaves
     for level, path in zip(levels, paths):
         wanted = wanted.where(level.weight(path) > 0)
-    budgets = None
+    budgets = budget
     for depth, (level, path) in enumerate(zip(levels, paths)):
         nodes = wanted.groupBy(path.alias("path")).agg((F.sum("supply") * max_epochs).alias("capacity"))
         children = nodes.withColumns({"parent": F.slice("path", 1, depth), "weight": level.weight(F.col("path"))})
-        if budgets is None:
-            budgets = _share_out(children.withColumn("parent_budget", F.lit(budget).cast("long")))
-        else:
-            budgets = _share_out(children.join(budgets.toDF("parent", "parent_budget"), "parent"))
+        budgets = _share_out(children, budgets)
     return leaves.join(budgets, "path", "left").fillna(0, ["budget"])
 
 
