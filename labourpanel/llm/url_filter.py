@@ -129,8 +129,12 @@ def _log_probability(levels: Column, side: str) -> Column:
 
 
 def log_ratios(urls: DataFrame, models: CharacterModels) -> DataFrame:
-    """For distinct ``url`` values, the ``log_ratio``: how much likelier a character is if rejected, on average."""
-    occurrences = urls.select("url", _grams(models.order).alias("longest"))
+    """For distinct ``url`` values, the ``log_ratio``: how much likelier a character is if rejected, on average.
+
+    Each character travels with a digest of its URL, so the work grows with a URL's length and not with its square.
+    """
+    keyed = urls.select("url", F.unhex(F.left(F.sha2("url", 256), F.lit(32))).alias("digest"))
+    occurrences = keyed.select("digest", _grams(models.order).alias("longest"))
     endings = occurrences.select("longest").distinct().withColumn("gram", _endings("longest", models.order))
     counted = endings.withColumn("context", _context("gram")).join(models.grams.side, "gram", "left")
     figures = [side + suffix for side in SIDES for suffix in ("", "_total", "_kinds")]
@@ -139,7 +143,8 @@ def log_ratios(urls: DataFrame, models: CharacterModels) -> DataFrame:
     difference = _log_probability(F.col("levels"), "rejected") - _log_probability(F.col("levels"), "accepted")
     steps = store(by_gram.select("longest", F.round(difference / RESOLUTION).cast("long").alias("steps")))
     mean = F.sum("steps") * RESOLUTION / F.count("*")
-    return occurrences.join(steps.side, "longest").groupBy("url").agg(mean.alias("log_ratio"))
+    ratios = occurrences.join(steps.side, "longest").groupBy("digest").agg(mean.alias("log_ratio"))
+    return keyed.join(ratios, "digest").drop("digest")
 
 
 def _calibrate(scored: DataFrame) -> tuple[float, float]:
