@@ -4,8 +4,8 @@ Published figures are decimals, so their means and ratios often fall exactly on
 lands just beside the tie (32.3 thousand persons become 32299), and Spark's decimal division rounds early. An
 :class:`Exact` figure therefore carries a fraction of two whole numbers, which settles every such case.
 
-A fraction that outgrows 38 digits does not fail the job: rounding then uses the double that travels with it.
-Means of such figures, whose common denominator has no bound, are in ``pooled``.
+Products, quotients and differences stay exact however many digits their fractions grow to. Means of such figures,
+whose common denominator has no bound, are in ``pooled``.
 """
 
 from __future__ import annotations
@@ -17,14 +17,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, IntegralType, StructType
 
-WHOLE = "decimal(38,0)"
+from labourpanel.functions.wholes import WHOLE, Whole
 
 # Floating-point input is read as a decimal with this many places.
 FLOAT_PLACES = 9
 
-# Where only the double is left, whatever lies this many places beyond the last one shown is taken for noise.
-FALLBACK_PLACES = 7
-
 
 def decimal_places(kind: DataType) -> int:
     if isinstance(kind, DecimalType):
@@ -36,14 +33,14 @@ def decimal_places(kind: DataType) -> int:
 class Exact:
     """The fraction ``top / bottom`` with its value as a double. Nulls and zero divisors give null."""
 
-    top: Column
-    bottom: Column
+    top: Whole
+    bottom: Whole
     approx: Column
 
     @classmethod
     def fraction(cls, top: Column, bottom: Column) -> Exact:
         top, bottom = top.try_cast(WHOLE), bottom.try_cast(WHOLE)
-        return cls(top, bottom, F.try_divide(top.cast("double"), bottom.cast("double")))
+        return cls(Whole(top), Whole(bottom), F.try_divide(top.cast("double"), bottom.cast("double")))
 
     @classmethod
     def quotient(cls, total: Column, count: Column, places: int) -> Exact:
@@ -54,7 +51,7 @@ class Exact:
     @classmethod
     def whole(cls, number: Column | int) -> Exact:
         number = F.lit(number)
-        return cls(number.cast(WHOLE), F.lit(1), number.cast("double"))
+        return cls(Whole(number.cast(WHOLE)), Whole(F.lit(1)), number.cast("double"))
 
     @classmethod
     def of(cls, rows: DataFrame, name: str) -> Exact:
@@ -66,39 +63,42 @@ class Exact:
 
     @classmethod
     def unpack(cls, name: str) -> Exact:
-        return cls(F.col(f"{name}.top"), F.col(f"{name}.bottom"), F.col(f"{name}.approx"))
+        return cls(Whole.unpack(f"{name}.top"), Whole.unpack(f"{name}.bottom"), F.col(f"{name}.approx"))
 
     def pack(self) -> Column:
         """One struct column that can pass through joins and windows."""
-        return F.struct(self.approx.alias("approx"), self.top.alias("top"), self.bottom.alias("bottom"))
+        return F.struct(self.approx.alias("approx"), *self.top.fields("top"), *self.bottom.fields("bottom"))
 
     def __sub__(self, other: Exact | int) -> Exact:
         other = _as_exact(other)
-        top = F.try_subtract(F.try_multiply(self.top, other.bottom), F.try_multiply(other.top, self.bottom))
-        return Exact(top, F.try_multiply(self.bottom, other.bottom), self.approx - other.approx)
+        top = self.top * other.bottom - other.top * self.bottom
+        return Exact(top, self.bottom * other.bottom, self.approx - other.approx)
 
     def __mul__(self, other: Exact | int) -> Exact:
         other = _as_exact(other)
-        top = F.try_multiply(self.top, other.top)
-        return Exact(top, F.try_multiply(self.bottom, other.bottom), self.approx * other.approx)
+        return Exact(self.top * other.top, self.bottom * other.bottom, self.approx * other.approx)
 
     def __truediv__(self, other: Exact | int) -> Exact:
         other = _as_exact(other)
-        top = F.try_multiply(self.top, other.bottom)
-        return Exact(top, F.try_multiply(self.bottom, other.top), F.try_divide(self.approx, other.approx))
+        return Exact(self.top * other.bottom, self.bottom * other.top, F.try_divide(self.approx, other.approx))
 
     def stand_in(self, places: int) -> Column:
         """A double that rounds and truncates just as the figure times ``10^places`` would.
 
         Floating point finds the nearest multiple of one half. Whole-number products then tell whether the figure lies
-        below, on or above it, which takes no slow decimal division.
+        below, on or above it, which takes no slow decimal division. Long arithmetic takes over where they overflow.
         """
-        top, bottom = F.try_multiply(self.top, F.lit(2 * 10**places)), self.bottom.cast("double")
-        halves = F.rint(F.try_divide(top.cast("double"), bottom))
-        excess = F.try_subtract(top, F.try_multiply(halves.try_cast("bigint").cast(WHOLE), self.bottom))
-        side = F.signum(excess.cast("double") * bottom)
-        without_noise = F.round(self.approx * 10**places, FALLBACK_PLACES)
-        return F.when(self.approx.isNotNull(), F.coalesce(halves / 2 + side / 4, without_noise))
+        top, bottom = self.top * Whole(F.lit(2 * 10**places)), self.bottom.value.cast("double")
+
+        def excess(halves: Column) -> Whole:
+            # A double too large for a bigint has no fraction left to settle.
+            return top - Whole(F.coalesce(halves.try_cast("bigint"), F.lit(0)).cast(WHOLE)) * self.bottom
+
+        halves = F.rint(F.try_divide(top.value.cast("double"), bottom))
+        by_decimals = halves / 2 + F.signum(excess(halves).value.cast("double") * bottom) / 4
+        rough_halves = F.rint(self.approx * (2 * 10**places))
+        by_digits = rough_halves / 2 + (excess(rough_halves) * self.bottom).long_sign() / 4
+        return F.when(self.approx.isNotNull(), F.coalesce(by_decimals, by_digits))
 
 
 class Roundable(Protocol):

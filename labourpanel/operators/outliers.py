@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from labourpanel.functions.exact import WHOLE, Exact, round_sql
+from labourpanel.functions.exact import Exact, round_sql
+from labourpanel.functions.wholes import WHOLE
 from labourpanel.functions.verdicts import NORMAL, outlier_class
 from labourpanel.operators.aggregates import group_moments
 from labourpanel.operators.joins import join_summary

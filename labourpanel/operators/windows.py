@@ -75,8 +75,8 @@ def index_vs_mean(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     Such a group, a year for instance, spans all areas. It is aggregated and joined back rather than windowed.
     """
     figure = Exact.of(rows, value)
-    alike = rows.groupBy(*by, figure.bottom.alias("bottom"))
-    totals = alike.agg(F.sum(figure.top).alias("top"), F.count(figure.approx).alias("figures"))
+    alike = rows.groupBy(*by, figure.bottom.value.alias("bottom"))
+    totals = alike.agg(F.sum(figure.top.value).alias("top"), F.count(figure.approx).alias("figures"))
     mean = FractionSum.mean(Exact.fraction(F.col("top"), F.col("bottom")), weight=F.col("figures"))
     group_mean = FractionSum.unpack("group_mean")
     means = totals.groupBy(*by).agg(mean.pack().alias("group_mean")).withColumn("mean_sign", group_mean.sign())

@@ -56,12 +56,24 @@ def test_nulls_and_zero_divisors_give_null(spark):
     assert tuples(rows.select(round_sql(fraction()), truncate(twice_inverted))) == [(None, None)] * 3
 
 
-def test_fractions_beyond_38_digits_fall_back_to_doubles(spark):
+def test_a_tie_beyond_38_digits_is_still_a_tie(spark):
     rows = frame(spark, FRACTIONS, [(35 * 10**30, 100 * 10**30)])
     square = fraction() * fraction()
     assert tuples(rows.select(round_sql(square, 3), round_even(square, 3))) == [(0.123, 0.122)]
 
 
+def test_fractions_beyond_38_digits_round_as_rational_arithmetic_does(spark):
+    draw = random.Random(0)
+    scales = (draw.choice([-1, 1]) * draw.randint(10**25, 10**31) for _ in range(45))
+    pairs = [(draw.randint(-(10**6), 10**6) * scale + n % 3 - 1, 200 * scale) for n, scale in enumerate(scales)]
+    pairs += [(7 * 10**33 - 1, 10**33), (-7 * 10**33 + 1, 10**33), (7 * 10**33, 10**33)]
+    squared = frame(spark, FRACTIONS, pairs).withColumn("square", (fraction() * fraction()).pack())
+    figure = Exact.unpack("square") / fraction() - 3
+    rounded = squared.select(round_sql(figure, 2).alias("away"), round_even(figure, 2).alias("even"), truncate(figure))
+    values = [Fraction(*pair) - 3 for pair in pairs]
+    assert tuples(rounded) == [(half_away(value, 2), float(round(value, 2)), int(value)) for value in values]
+
+
 def test_doubles_are_read_as_the_decimals_they_show(spark):
     rows = frame(spark, "x double", [(2.675,), (8.345,), (0.125,)])
     figure = Exact.of(rows, "x")
