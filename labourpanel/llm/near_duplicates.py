@@ -89,12 +89,15 @@ def _overlaps(sets: Sequence[np.ndarray]) -> np.ndarray:
 
 
 def _spanning_links(labels: np.ndarray, sets: Sequence[np.ndarray], threshold: float) -> pa.RecordBatch:
-    """Links from each ``label`` to the smallest one that it is connected with inside the tile."""
+    """At most one link per text, from its ``label`` to a smaller one, that together join all labels linked in the tile.
+
+    A label may repeat on texts that are not linked here. Each text is reached only once, so it keeps its link.
+    """
     sizes, overlaps = np.array([len(members) for members in sets]), _overlaps(sets)
     is_linked = overlaps / (sizes[:, None] + sizes - overlaps) >= threshold
     smallest, is_open = labels.copy(), np.ones(len(labels), bool)
     for root in np.argsort(labels):
-        reached = np.flatnonzero(is_open[root] & (labels == labels[root]))
+        reached = np.flatnonzero(is_open[root] & is_open & (labels == labels[root]))
         while len(reached):
             smallest[reached], is_open[reached] = labels[root], False
             reached = np.flatnonzero(is_linked[reached].any(axis=0) & is_open)

@@ -1,7 +1,7 @@
 import random
 import re
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, permutations
 
 import numpy as np
 import pytest
@@ -67,6 +67,32 @@ def test_stars_cut_into_many_blocks_lose_no_link(spark, monkeypatch, without_bro
     assert_rows(near_duplicates.near_duplicate_classes(documents(spark, rows)).drop("is_representative"), expected)
 
 
+def test_a_link_survives_an_unlinked_text_of_the_same_class_in_its_tile():
+    for tile in permutations([(1, np.arange(10)), (2, np.arange(9)), (2, np.arange(20, 30))]):
+        labels, sets = zip(*tile)
+        links = near_duplicates._spanning_links(np.array(labels), sets, 0.8)
+        assert links.to_pylist() == [{"label": 2, "smallest": 1}]
+
+
+def test_chains_that_meet_only_in_one_text_stay_whole_across_blocks(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "HUB_BLOCK_SHINGLES", 512)
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 768)
+
+    def rewritten(group, passages):
+        return " ".join(f"g{group}{'x' if n // 24 in passages and n % 24 >= 10 else 'w'}{n}" for n in range(204))
+
+    # Texts are linked if they differ in one passage, and not if they differ in two.
+    chains = [(), *((n,) for n in range(4)), *((n, n + 4) for n in range(4))]
+    rows = list(enumerate(rewritten(group, passages) for group in range(30) for passages in chains))
+    expected = brute_force_classes(rows)
+    assert {row[2] for row in expected} == {len(chains)}
+    # Short bands put a whole group in one star, so that no smaller star finds its links too.
+    classes = near_duplicates.near_duplicate_classes(
+        documents(spark, rows), near_duplicates.Similarity(bands=6, band_size=1)
+    )
+    assert_rows(classes.drop("is_representative"), expected)
+
+
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     rows = [(4, text(1)), (2, text(1) + " more"), (None, text(1)), (3, text(2)), (3, text(2)), (None, text(3))]
     table = documents(spark, rows).withColumns({"key": F.lit("k"), "row": F.create_map(F.lit(1), F.lit(2))})
