@@ -1,9 +1,10 @@
 """The main text of web pages, by removing each site's template.
 
-Every element subtree of every page is hashed, and Spark counts on how many of a host's pages each hash occurs.
-What recurs on many of them is the site's template, whatever its markup is called, and is deleted. Adverts and
-comments differ from page to page, and a host may have a single page, so ``markup`` also drops what a page itself
-marks as not being its article.
+Every element subtree of every page is hashed, and Spark counts on how many pages of a *section* each hash occurs.
+The sections of a page are its host and every folder on its path, such as ``/de/`` and ``/de/sport/``. What recurs on
+many of a section's pages is its template, whatever its markup is called, and is deleted there. Adverts and comments
+differ from page to page, and a host may have a single page, so ``markup`` also drops what a page itself marks as
+not being its article.
 
 Only hashes are shuffled, and they are summed before that, so a host with a third of all pages is no bottleneck.
 """
@@ -11,18 +12,18 @@ Only hashes are shuffled, and they are summed before that, so a host with a thir
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labourpanel.llm import markup
-from labourpanel.llm.frames import packed, store, unpacked
+from labourpanel.llm.frames import Stored, packed, store, unpacked
 from labourpanel.llm.url_filter import host_of
 from labourpanel.session import materialise
 
 # Stands for the page as a whole among its subtree hashes, which are never negative.
 WHOLE_PAGE = -1
 
-# A subtree on this share of a host's pages is deleted even from among the article's paragraphs.
+# A subtree on this share of a section's pages is deleted even from among the article's paragraphs.
 CONSTANT_SHARE = 0.8
 
 
@@ -43,28 +44,37 @@ def _main_texts(html: pa.Array, frequent: pa.Array, constant: pa.Array) -> pa.Ar
     return pa.array(map(markup.main_text, _pages(html), map(digests, frequent), map(digests, constant)), pa.string())
 
 
+def _sections(url: Column) -> Column:
+    """A hash for each folder that holds the page, from the innermost outwards, and last that of its host."""
+    path = F.regexp_extract(F.coalesce(url, F.lit("")), r"://[^/?#]*([^?#]*)", 1)
+    folders, host = F.regexp_extract_all(path, F.lit("/([^/]+)(?=/)")), F.array(F.xxhash64(host_of(url)))
+    return F.aggregate(folders, host, lambda outer, name: F.array_prepend(outer, F.xxhash64(outer[0], name)))
+
+
 def learn_templates(pages: DataFrame, min_pages: int = 3, min_share: float = 0.02) -> DataFrame:
-    """Per ``host``, the hashes of its ``frequent`` subtrees, and of the ``constant`` ones among them.
+    """Per ``host`` and ``section``, the hashes of its ``frequent`` subtrees, and of the ``constant`` ones among them.
 
-    A subtree is frequent if it is on ``min_pages`` pages and on ``min_share`` of the host's. Copies of one article
-    count as one page. A host's list is thus at most ``1 / min_share`` times as long as an average page's.
+    A subtree is frequent if it is on ``min_pages`` pages and on ``min_share`` of the section's. Copies of one article
+    count as one page. A section's list is thus at most ``1 / min_share`` times as long as an average page's.
     """
     outline = F.arrow_udf(_outlines, "article long, subtrees array<long>")
-    hosted = pages.select(host_of(F.col("url")).alias("host"), "html").where(F.col("host") != "")
-    outlined = hosted.select("host", outline("html").alias("page"))
-    distinct = outlined.groupBy("host", "page.article").agg(F.min("page.subtrees").alias("subtrees"))
-    counted = distinct.select("host", F.explode("subtrees").alias("subtree")).groupBy("host", "subtree").count()
+    hosted = pages.select(host_of(F.col("url")).alias("host"), "url", "html").where(F.col("host") != "")
+    outlined = hosted.select("host", "url", outline("html").alias("page"))
+    placed = outlined.select("host", F.explode(_sections(F.col("url"))).alias("section"), "page")
+    keys = ["host", "section"]
+    distinct = placed.groupBy(*keys, "page.article").agg(F.min("page.subtrees").alias("subtrees"))
+    counted = distinct.select(*keys, F.explode("subtrees").alias("subtree")).groupBy(*keys, "subtree").count()
     recurring = materialise(counted.where(F.col("count") >= min_pages))
     is_whole = F.col("subtree") == WHOLE_PAGE
-    totals = store(recurring.where(is_whole).select("host", F.col("count").alias("pages")))
+    totals = store(recurring.where(is_whole).select(*keys, F.col("count").alias("pages")))
     share = F.col("count") / F.col("pages")
-    # The extra page keeps a host of three or four pages from making anything constant.
+    # The extra page keeps a section of three or four pages from making anything constant.
     is_constant = F.col("count") / (F.col("pages") + 1) > CONSTANT_SHARE
     return (
         recurring.where(~is_whole)
-        .join(totals.side, "host")
+        .join(totals.side, keys)
         .where(share >= min_share)
-        .groupBy("host")
+        .groupBy(keys)
         .agg(
             F.collect_list("subtree").alias("frequent"),
             F.collect_list(F.when(is_constant, F.col("subtree"))).alias("constant"),
@@ -72,14 +82,34 @@ def learn_templates(pages: DataFrame, min_pages: int = 3, min_share: float = 0.0
     )
 
 
+def _with_templates(pages: DataFrame, known: Stored) -> DataFrame:
+    """The packed pages with the ``frequent`` and ``constant`` hashes of all their sections together.
+
+    Many pages have a folder to themselves, so the lists are merged once per ``nearest`` section that has a template.
+    """
+    sections = _sections(F.col("url"))
+    paths = pages.select(sections.alias("sections")).distinct()
+    nested = paths.select(F.col("sections")[0].alias("folder"), F.posexplode("sections").alias("steps", "section"))
+    held = nested.join(known.side, "section", "left_semi").groupBy("folder")
+    folders = materialise(held.agg(F.min_by("section", "steps").alias("nearest"), F.array_agg("section").alias("all")))
+    inherited = folders.select("nearest", F.explode("all").alias("section")).distinct().join(known.side, "section")
+    lists = (F.array_distinct(F.flatten(F.collect_list(name))).alias(name) for name in ("frequent", "constant"))
+    nearest, merged = store(folders.drop("all")), store(inherited.groupBy("nearest").agg(*lists))
+    return packed(pages, folder=sections[0]).join(nearest.side, "folder", "left").join(merged.side, "nearest", "left")
+
+
 def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
     """Add the ``text`` of each page's article, from ``url`` and ``html``: one block per line, references decoded.
 
-    ``templates`` are learned from the pages themselves unless given. Every row is returned, repeated ones too,
-    and pages are read whole. Null or empty html, or a page without an article, gives an empty text. A page whose
-    URL is null or has no host has no template. An input column named ``text`` is replaced.
+    ``templates`` are learned from the pages themselves unless given; without a ``section`` column they hold for whole
+    hosts. Every row is returned, repeated ones too, and pages are read whole. Null or empty html, or a page without
+    an article, gives an empty text. A page whose URL is null or has no host has no template. An input column named
+    ``text`` is replaced.
     """
-    known = store(learn_templates(pages) if templates is None else templates.select("host", "frequent", "constant"))
-    joined = packed(pages, host=host_of(F.col("url"))).join(known.side, "host", "left")
+    if templates is None:
+        templates = learn_templates(pages)
+    elif "section" not in templates.columns:
+        templates = templates.withColumn("section", F.xxhash64("host"))
+    joined = _with_templates(pages, store(templates.select("section", "frequent", "constant")))
     extract = F.arrow_udf(_main_texts, "string")
     return unpacked(joined.withColumn("text", extract("row.html", "frequent", "constant")), "text")

@@ -90,6 +90,35 @@ def test_templates_are_counted_per_host(spark, without_broadcasts):
     assert_rows(extracted.select("page_id", "text"), expected)
 
 
+def test_templates_of_a_section_are_deleted_there_and_nowhere_else(spark, without_broadcasts):
+    notice, box = "<p>Translated by volunteers.</p>", "<div><h3>Results</h3><p>Two to one.</p></div>"
+    rows, expected = [], []
+
+    def add(folder, count, extra, kept=""):
+        for n in range(len(rows), len(rows) + count):
+            page = f"<article><h1>Title {n}</h1><p>{text(n)}</p>{extra}<p>Thanks for reading.</p></article>"
+            rows.append((n, f"https://a.example{folder}{n}?from=/de/{n}/", page))
+            expected.append((n, f"Title {n}\n{text(n)}{kept}"))
+
+    # The notice is on a quarter of the host's pages. The box is on under 2% of them, and of those in /de/.
+    add("/en/", 700, "")
+    add("/de/", 240, notice)
+    add("/de/sport/", 3, notice + box)
+    add("/de/sport/2024/05/", 1, notice + box)
+    add("/en/sport/", 1, notice + box, "\nTranslated by volunteers.\nResults\nTwo to one.")
+    add("/", 1, notice, "\nTranslated by volunteers.")
+    assert_rows(extract_main_text(frame(spark, PAGES, rows)).select("page_id", "text"), expected)
+
+
+def test_given_templates_without_sections_hold_for_their_whole_host(spark):
+    notice = Page("<p>Notice</p>").subtrees()
+    templates = spark.createDataFrame([("a.example", notice, notice)], ["host", "frequent", "constant"])
+    urls = ["https://a.example", "https://a.example/de/x/1", "https://b.example/de/x/1"]
+    pages = frame(spark, PAGES, [(n, url, "<p>Own</p><p>Notice</p>") for n, url in enumerate(urls)])
+    extracted = extract_main_text(pages, templates).select("page_id", "text")
+    assert_rows(extracted, [(0, "Own"), (1, "Own"), (2, "Own\nNotice")])
+
+
 def test_sample_pages_give_exactly_their_articles(spark):
     folder = data_folder("sf0.01")
 
