@@ -21,16 +21,14 @@ from pyspark.sql import functions as F
 
 from labourpanel.llm.block_max import BlockMaxIndex, Sparse
 from labourpanel.llm.frames import hashed_sample, packed, store, unpacked
-from labourpanel.llm.text import chunks, plain_words, shingles, text_runs
-from labourpanel.session import materialise
+from labourpanel.llm.near_duplicates import near_duplicate_classes
+from labourpanel.llm.text import chunks, plain_words, text_runs
+from labourpanel.session import materialise, run_together
 
 # A cue word reaches this G statistic (p of about 0.0001) and multiplies the odds of being toxic at least so.
 LEAST_G = 15.0
 LEAST_ODDS_RATIO = 30.0
 
-# Examples with one label and one smallest shingle of so many words are near copies, and only one of them is used.
-FAMILY_SHINGLE = 5
-
 # A vote weighs cosine / (1 + NEARNESS_OFFSET - cosine). The overall toxic share votes with PRIOR_WEIGHT.
 NEARNESS_OFFSET = 0.1
 PRIOR_WEIGHT = 0.5
@@ -102,20 +100,23 @@ def _logistic(log_odds: np.ndarray | float) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * log_odds)
 
 
-def _families(texts: pa.Array) -> pa.Array:
-    hashes = (each for part in text_runs(texts) for each in shingles(plain_words(texts[part]), FAMILY_SHINGLE))
-    return pa.array([int(each.view(np.int64).min()) if len(each) else 0 for each in hashes], pa.int64())
-
-
 def _sample_examples(documents: DataFrame, labels: DataFrame, size: int) -> DataFrame:
-    """``doc_id``, ``is_toxic`` and ``text`` of at most ``size`` labelled documents, without near copies."""
+    """``doc_id``, ``is_toxic`` and ``text`` of at most ``size`` labelled documents, without near copies.
+
+    Copies would make their ordinary words look telling, so each class of verified near copies with one label counts
+    once. Texts that merely share a passage all stay.
+    """
     known = labels.select("doc_id", F.col("toxic").cast("boolean").alias("is_toxic")).dropna()
     sample = hashed_sample(store(known.groupBy("doc_id").agg(F.max("is_toxic").alias("is_toxic"))), size, "doc_id")
     labelled = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     texts = materialise(labelled.groupBy("doc_id", "is_toxic").agg(F.make_valid_utf8(F.max("text")).alias("text")))
-    families = texts.select("doc_id", "is_toxic", F.arrow_udf(_families, "long")("text").alias("family"))
-    firsts = store(families.groupBy("is_toxic", "family").agg(F.min("doc_id").alias("doc_id")).select("doc_id"))
-    return texts.join(firsts.side, "doc_id", "left_semi")
+
+    def representatives(is_toxic: bool) -> DataFrame:
+        classes = near_duplicate_classes(texts.where(F.col("is_toxic") == is_toxic))
+        return classes.where("is_representative").select("doc_id")
+
+    toxic, clean = run_together(texts.sparkSession, lambda: representatives(True), lambda: representatives(False))
+    return texts.join(store(toxic.union(clean)).side, "doc_id", "left_semi")
 
 
 def _count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

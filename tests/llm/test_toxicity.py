@@ -64,6 +64,14 @@ def test_held_out_documents_are_judged_right_and_their_labels_are_not_used(spark
     assert all(row.evidence[0].doc_id % 7 == 0 for row in scored if row.predicted)
 
 
+def test_only_verified_near_copies_with_one_label_count_as_one_example(spark):
+    sharing_a_passage = [(n, f"{text(1, 60)} {text(100 + n, 30)}") for n in range(40)]
+    copies = [(n, f"{text(2, 200)} {n}") for n in range(40, 46)]
+    labels = frame(spark, LABELS, [(n, int(n < 43)) for n in range(46)])
+    examples = toxicity._sample_examples(documents(spark, sharing_a_passage + copies), labels, 100)
+    assert sorted(row.doc_id for row in examples.collect()) == [*range(40), 40, 43]
+
+
 def test_odd_rows_and_labels_under_tight_bounds(spark):
     rows, labels = labelled_corpus()
     labels += [(None, 1), (9001, None), (9002, 0), (9009, 0), (7, 0), (7, 1)]
