@@ -7,7 +7,6 @@ Here every write goes to a new numbered folder, and counts only once an empty ma
     wages/version=2/part-*.parquet
     wages/_published/1.full          the whole table
     wages/_published/2.patch         rows appended or upserted since
-    wages/_published/3.swap          rows in place of all those whose keys are in wages/_keys/version=3
 
 A patch costs only its own rows, however large the table is. Nothing is ever deleted, so running readers are
 safe; :meth:`StoredTable.superseded` lists what a retention job may remove. A table has one writer at a time.
@@ -42,7 +41,7 @@ MAX_PATCHES = 100
 # Kept beside every version's rows, so that a table can be read by its name alone.
 LAYOUT_FILE = "_layout.json"
 
-Kind = Literal["full", "patch", "swap"]
+Kind = Literal["full", "patch"]
 
 
 class Version(NamedTuple):
@@ -89,10 +88,6 @@ class StoredTable:
         rows = self._load(live)
         if self.key and len(live) > 1:
             rows = _without_outdated(rows, self._load(live[1:]).select(*self.key, "version"))
-        swaps = [number for number, kind, _ in self._published() if kind == "swap" and number in live]
-        if swaps:
-            folders = (files.escape_glob(f"{self.path}/_keys/version={number}") for number in swaps)
-            rows = _without_outdated(rows, self.spark.read.option("basePath", f"{self.path}/_keys").parquet(*folders))
         return rows.drop("version")
 
     def read_or_empty(self) -> DataFrame:
@@ -155,6 +150,8 @@ class StoredTable:
     def _live(self) -> list[int]:
         published = self._published()
         base = max((version.number for version in published if version.kind == "full"), default=0)
+        if any(version.kind != "patch" for version in published if version.number > base):
+            raise ValueError(f"Table {self.path} has a version of unknown kind and must be written anew.")
         return [version.number for version in published if version.number >= base]
 
     def _load(self, numbers: Sequence[int]) -> DataFrame:
@@ -186,12 +183,6 @@ class Draft:
         if self.table.csv_copy:
             replace_csv_table(self.table.read(), self.table.csv_copy, self.table.partition_by)
 
-    def swap_in(self, keys: DataFrame) -> None:
-        """Publish the rows in place of all earlier ones with these keys, even of keys that now have no rows."""
-        keys.write.parquet(f"{self.table.path}/_keys/version={self.number}")
-        self.publish("swap")
-        self.table.compact_if_due()
-
 
 class Store:
     """The folder in which jobs keep their tables: ``out_dir``, or else a new one in the shared folder."""

@@ -113,3 +113,33 @@ def test_a_delivery_redoes_only_its_areas_even_across_a_stop(spark, source, tmp_
     assert tuples(warehouse.read_warehouse(spark, tmp_path)["unemployment"].where("area_id = 3")) == untouched
     rejects = Store(spark, tmp_path).read("quarantine/delivered_cubes")
     assert_rows(rejects.select("response_id", "reason"), [(3, "no_selected_cells")])
+
+
+def test_reloaded_areas_leave_one_version_with_just_the_current_rows(spark, source, tmp_path):
+    store, others = Store(spark, tmp_path), [("North ", 2020, 5), ("North ", 2021, 4300), ("Nowhere", 2020, 1)]
+    first = [("North", 2019, 3), ("North", 2020, 4300), ("O'Øst; --", 2020, 9), *others]
+    warehouse.reload_star_schema(store, source | inputs(spark, unemployment_panel=first))
+    redone = inputs(spark, unemployment_panel=[("North", 2020, 4), ("North", 2021, 5000)], wage_panel=[])
+    for _ in range(2):
+        warehouse.reload_areas(store, source | redone, source["areas"].where("area_id != 2").select("area_id"))
+
+    def stored(name):
+        (folder,) = store.table(name).folders()
+        return spark.read.parquet(folder)
+
+    facts = stored("warehouse/unemployment")
+    assert_rows(facts.select("area_id", "year", F.col("unemployment_rate") * 1.0), [(1, 2020, 4.0), (2, 2020, 5.0)])
+    assert facts.select("id").distinct().count() == 2
+    assert_rows(stored("warehouse/wages").select("area_id"), [(2,)])
+    rejects = stored("quarantine/unemployment_fact").select("area", "year")
+    assert_rows(rejects, [("North", 2021), ("North ", 2021), ("Nowhere", 2020)])
+
+
+def test_a_version_of_unknown_kind_is_refused_rather_than_read_as_more_rows(spark, tmp_path):
+    table = Store(spark, tmp_path).table("numbers")
+    table.replace(spark.range(2))
+    table.stage(spark.range(1)).publish("swap")
+    with pytest.raises(ValueError, match="unknown kind"):
+        table.read()
+    table.replace(spark.range(3))
+    assert table.read().count() == 3
