@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
+from labourpanel.operators.joins import split_by_keys
 from labourpanel.session import materialise, observed
 
 # The largest table, in uncompressed bytes, that is sent to every executor.
@@ -53,11 +54,7 @@ def screen(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
 
     The keys are hashed into a bitmap of fixed size, so the broadcast is bounded however many they are.
     """
-    word = F.pmod(F.shiftright(F.xxhash64(key), 6), F.lit(SCREEN_WORDS))
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.xxhash64(key).bitwiseAND(63).cast("int"))
-    bitmap = wanted.groupBy(word.alias("screen_word")).agg(F.bit_or(bit).alias("screen_bits"))
-    is_set = (word == F.col("screen_word")) & (F.col("screen_bits").bitwiseAND(bit) != 0)
-    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+    return split_by_keys(rows, wanted, [key], SCREEN_WORDS)[0]
 
 
 def document_key() -> Column:

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 # The most keys that narrow_to will send to every executor.
 BROADCAST_KEYS = 1_000_000
 
+# The 64-bit words in the bitmap of split_by_keys.
+BITMAP_WORDS = 1 << 20
+
 ARMS = ("treated", "control")
 
 
@@ -35,6 +38,22 @@ def narrow_to(rows: DataFrame, wanted: DataFrame, key: str, limit: int = BROADCA
     return rows.join(F.broadcast(keys), key, "left_semi") if keys.count() <= limit else rows
 
 
+def split_by_keys(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], words: int = BITMAP_WORDS
+) -> tuple[DataFrame, DataFrame]:
+    """Without shuffling ``rows``: those whose keys may be in ``wanted``, and those whose keys are certainly not.
+
+    The keys, which must have the same types on both sides, are hashed into a bitmap of fixed size. The broadcast is
+    thus bounded however many they are.
+    """
+    draw = F.xxhash64(*keys)
+    word = F.pmod(F.shiftright(draw, 6), F.lit(words))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), draw.bitwiseAND(63).cast("int"))
+    bitmap = F.broadcast(wanted.groupBy(word.alias("screen_word")).agg(F.bit_or(bit).alias("screen_bits")))
+    is_set = (word == F.col("screen_word")) & (F.col("screen_bits").bitwiseAND(bit) != 0)
+    return rows.join(bitmap, is_set, "left_semi"), rows.join(bitmap, is_set, "left_anti")
+
+
 def known_areas(rows: DataFrame, areas: DataFrame) -> DataFrame:
     """Rows whose ``area`` is exactly the name of an area."""
     return rows.join(areas.select(F.col("area_name").alias("area")), "area", "left_semi")

@@ -5,11 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labourpanel.functions.parsing import MONTHS
+from labourpanel.functions.parsing import ANNUAL_AVERAGE, MONTHS
 
 OBSERVATION = ("series_id", "year", "period")
 CUBE = ("area_id", "dataset")
 
+# A *sheet* is one row for these periods of a series and year, with a list each for ``fetched_at``, ``value`` and
+# ``action``. Any other period code has a sheet to itself, in which it takes the first place.
+SHEET_PERIODS = (*MONTHS, ANNUAL_AVERAGE)
+SHEET = ("series_id", "year", "first_period")
+
 KEPT = "kept"
 INSERTED = "inserted"
 
@@ -24,14 +29,49 @@ def latest_fetch(where: Column | None = None) -> Column:
 
 
 def current_values(points: DataFrame) -> DataFrame:
-    """One row per observation, with the ``fetched_at`` and ``value`` that count."""
-    return points.groupBy(*OBSERVATION).agg(latest_fetch().alias("latest")).select(*OBSERVATION, "latest.*")
+    """Sheets with the ``fetched_at`` and ``value`` that count for each observation, as in :func:`latest_fetch`.
+
+    The points of one fetch are folded into one row by a hash aggregate, so single points are never sorted or shuffled.
+    """
+    place, slots = F.array_position(F.lit(list(SHEET_PERIODS)), F.col("period")), range(len(SHEET_PERIODS))
+    first_period = F.when(place > 0, SHEET_PERIODS[0]).otherwise(F.col("period"))
+    slotted = points.withColumns({"first_period": first_period, "slot": F.greatest(place - 1, F.lit(0)).cast("int")})
+    fetches = slotted.groupBy(*SHEET, "fetched_at").agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1), F.col("slot"))).alias("filled"),
+        *(F.max(F.when(F.col("slot") == slot, F.col("value"))).alias(f"value_{slot}") for slot in slots),
+    )
+    # A fetch without a time comes before all others.
+    age = F.coalesce(F.unix_micros("fetched_at"), F.lit(-(1 << 63)))
+    return fetches.groupBy(*SHEET).agg(
+        F.bit_or("filled").alias("filled"),
+        F.array(*(F.max(F.when(_is_filled(slot), F.col("fetched_at"))) for slot in slots)).alias("fetched_at"),
+        F.array(*(F.max_by(f"value_{slot}", F.when(_is_filled(slot), age)) for slot in slots)).alias("value"),
+    )
+
+
+def _is_filled(slot: Column | int) -> Column:
+    """Whether a sheet holds an observation in that place. ``filled`` has one bit for each."""
+    return F.bit_get("filled", F.lit(slot)) == 1
+
+
+def each_observation(sheets: DataFrame) -> DataFrame:
+    """Sheets as one row per observation. One that no delivery has changed yet has the ``action`` kept."""
+    slot = F.col("slot")
+    places = sheets.select("*", F.posexplode(F.lit(list(SHEET_PERIODS))).alias("slot", "period"))
+    return places.filter(_is_filled(slot)).select(
+        "series_id",
+        "year",
+        F.when(slot == 0, F.col("first_period")).otherwise(F.col("period")).alias("period"),
+        F.get("value", slot).alias("value"),
+        F.get("fetched_at", slot).alias("fetched_at"),
+        F.coalesce(F.get("action", slot), F.lit(KEPT)).alias("action"),
+    )
 
 
 def current_years(points: DataFrame, periods: Sequence[str] = MONTHS) -> DataFrame:
     """One row per series and year, listing the ``latest`` fetch of each of the periods; null where there is none.
 
-    For work by year this shuffles about a sixth of the bytes that :func:`current_values` would, and only once.
+    For work by year this shuffles about a sixth of the bytes that one row per observation would, and only once.
     """
     slotted = points.filter(F.col("period").isin(*periods))
     slotted = slotted.withColumn("slot", F.array_position(F.lit(list(periods)), F.col("period")))
@@ -58,15 +98,31 @@ def each_period(years: DataFrame) -> DataFrame:
 
 
 def observation_changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The incoming current values that are new or strictly newer than the stored ones, with their ``action``."""
-    earlier = stored.select(*OBSERVATION, F.col("value").alias("stored_value"), F.col("fetched_at").alias("stored_at"))
-    is_new = F.col("stored_at").isNull()
-    is_same = F.col("value").eqNullSafe(F.col("stored_value"))
-    action = F.when(is_new, INSERTED).when(is_same, "confirmed").otherwise("revised")
+    """The sheets that incoming current values change, as they are afterwards.
+
+    An observation that is new or strictly newer than the stored one gets its ``action``; the others stay as stored.
+    """
+    lists = ("fetched_at", "value", "action")
+    earlier = stored.select(*SHEET, *(F.col(name).alias(f"stored_{name}") for name in ("filled", *lists)))
+
+    def change(fetched_at: Column, slot: Column) -> Column:
+        stored_at = F.get("stored_fetched_at", slot)
+        is_same = F.get("value", slot).eqNullSafe(F.get("stored_value", slot))
+        replacement = F.when(is_same, "confirmed").otherwise("revised")
+        return F.when(fetched_at.isNotNull() & stored_at.isNull(), INSERTED).when(fetched_at > stored_at, replacement)
+
+    def merged(name: str) -> Column:
+        def entry(action: Column, slot: Column) -> Column:
+            return F.when(action.isNull(), F.get(f"stored_{name}", slot)).otherwise(F.get(name, slot))
+
+        return F.transform("action", entry).alias(name)
+
+    filled = F.col("filled").bitwiseOR(F.coalesce("stored_filled", F.lit(0)))
     return (
-        incoming.join(earlier, list(OBSERVATION), "left")
-        .filter(is_new | (F.col("fetched_at") > F.col("stored_at")))
-        .select(*incoming.columns, action.alias("action"))
+        incoming.join(earlier, list(SHEET), "left")
+        .withColumn("action", F.transform("fetched_at", change))
+        .filter(F.exists("action", F.isnotnull))
+        .select(*SHEET, filled.alias("filled"), *map(merged, lists))
     )
 
 

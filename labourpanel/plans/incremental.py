@@ -16,7 +16,7 @@ from labourpanel.operators.revisions import CUBE, snapshot_decisions
 from labourpanel.operators.shaping import stack_named
 from labourpanel.plans.cleaning import clean_panels
 from labourpanel.plans.ingest import CUBE_SELECTIONS
-from labourpanel.plans.merges import point_changes, point_table, start_point_table
+from labourpanel.plans.merges import current_series_points, point_changes, start_point_table
 from labourpanel.plans.refresh import LOOKUPS, loaded_facts
 from labourpanel.plans.warehouse import reload_areas, reload_star_schema
 from labourpanel.schemas import INPUTS
@@ -40,12 +40,12 @@ def _stale_table(store: Store) -> StoredTable:
 
 def _build(store: Store, source: Source, lookups: Mapping[str, DataFrame]) -> None:
     cells = _cell_table(store)
-    _, points = run_together(
+    run_together(
         store.spark,
         partial(cells.replace, read_input(store.spark, source, "cube_cells")),
         partial(start_point_table, store, source),
     )
-    raw = {"cube_cells": cells.read(), "series_points": points.read()}
+    raw = {"cube_cells": cells.read(), "series_points": current_series_points(store.spark, store.path)}
     reload_star_schema(store, {**lookups, **clean_panels(store, {**lookups, **raw})})
     _stale_table(store).replace(empty_table(store.spark, "area_id bigint"))
 
@@ -72,7 +72,7 @@ def _reload_stale(store: Store, lookups: Mapping[str, DataFrame]) -> None:
         raw = {
             "cube_cells": join_summary(_cell_table(store).read(), affected, ["area_id"], "left_semi"),
             "series_catalog": lookups["series_catalog"].join(affected, "area_id", "left_semi"),
-            "series_points": point_table(store).read(),
+            "series_points": current_series_points(store.spark, store.path),
         }
         reload_areas(store, {**lookups, **clean_panels(store, {**lookups, **raw})}, affected)
         stale.replace(affected.limit(0))
@@ -89,10 +89,13 @@ def apply_delivery(
     store = Store(spark, out_dir)
     if not _stale_table(store).exists():
         raise MissingInput(f"{store.path} holds no incrementally kept warehouse.")
-    cells, points = run_together(spark, *(partial(find, store, responses) for find in (_newer_cells, point_changes)))
+    sheets = start_point_table(store, {})
+    cells, points = run_together(
+        spark, partial(_newer_cells, store, responses), lambda: materialise(point_changes(store, responses))
+    )
     revised = lookups["series_catalog"].join(points.select("series_id").distinct(), "series_id", "left_semi")
     _stale_table(store).append(cells.select("area_id").union(revised.select("area_id")).distinct())
-    run_together(spark, partial(_cell_table(store).upsert, cells), partial(point_table(store).upsert, points))
+    run_together(spark, partial(_cell_table(store).upsert, cells), partial(sheets.upsert, points))
     _reload_stale(store, lookups)
 
 

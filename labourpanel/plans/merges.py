@@ -12,14 +12,15 @@ from pyspark.sql import functions as F
 from labourpanel.functions.exact import unrounded
 from labourpanel.functions.parsing import FIGURE, MONTHS
 from labourpanel.operators.aggregates import annual_mean, collapse_duplicates
-from labourpanel.operators.joins import narrow_to
+from labourpanel.operators.joins import narrow_to, split_by_keys
 from labourpanel.operators.revisions import (
     CUBE,
     INSERTED,
     KEPT,
-    OBSERVATION,
+    SHEET,
     current_values,
     current_years,
+    each_observation,
     observation_changes,
     snapshot_decisions,
     with_month_totals,
@@ -33,7 +34,10 @@ from labourpanel.sources.store import OutDir, Store, StoredTable
 from labourpanel.study import RATE
 
 CURRENT_CELLS = INPUTS["cube_cells"] + ", response_id bigint, cell bigint"
-CURRENT_POINTS = f"series_id string, year int, period string, value {FIGURE}, fetched_at timestamp, action string"
+CURRENT_POINTS = (
+    "series_id string, year int, first_period string, filled int, "
+    f"fetched_at array<timestamp>, value array<{FIGURE}>, action array<string>"
+)
 CURRENT_RATES = "area string, year int, unemployment_rate double, previous_rate double, action string"
 
 
@@ -75,26 +79,37 @@ def replace_cube_snapshots(spark: SparkSession, source: Source, out_dir: OutDir
 
 
 def point_table(store: Store) -> StoredTable:
-    return store.table("current/series_points", CURRENT_POINTS, key=OBSERVATION)
+    """The table of current values, in sheets. :func:`current_series_points` reads it observation by observation."""
+    return store.table("current/series_sheets", CURRENT_POINTS, key=SHEET)
+
+
+def current_series_points(spark: SparkSession, out_dir: OutDir) -> DataFrame:
+    """The values that :func:`merge_series_revisions` keeps, ready to be a cleaner's ``series_points``."""
+    return each_observation(point_table(Store(spark, out_dir)).read())
 
 
 def start_point_table(store: Store, source: Source) -> StoredTable:
-    """The table of current values, created from the stored points if it does not exist yet."""
-    table = point_table(store)
+    """The table of current values, created from the stored points if it does not exist yet.
+
+    A folder that still keeps its current values row by row, in ``current/series_points``, goes on from those.
+    """
+    table, by_row = point_table(store), "current/series_points"
     if not table.exists():
-        points = read_input(store.spark, source, "series_points")
-        table.replace(current_values(points).withColumn("action", F.lit(KEPT)))
+        has_rows = store.table(by_row).exists()
+        points = store.read(by_row) if has_rows else read_input(store.spark, source, "series_points")
+        table.replace(conform(current_values(points), CURRENT_POINTS))
     return table
 
 
 def point_changes(store: Store, responses: DataFrame) -> DataFrame:
-    """The delivered observations that are new or newer than the current ones. Unreadable ones are quarantined."""
+    """The sheets for which new or newer observations are delivered. Unreadable observations are quarantined."""
     with cached(series.parse_bundles(responses)) as bundles:
         flattened = series.flatten_series(bundles)
         incoming = series.valid_observations(flattened).withColumn("value", F.col("value").cast(FIGURE))
-        changes = observation_changes(point_table(store).read(), current_values(incoming))
         set_aside = partial(store.quarantine, "revisions", series.rejected_observations(flattened))
-        return run_together(store.spark, partial(materialise, changes), set_aside)[0]
+        delivered, _ = run_together(store.spark, partial(materialise, current_values(incoming)), set_aside)
+    concerned, _ = split_by_keys(point_table(store).read(), delivered, SHEET)
+    return observation_changes(concerned, delivered)
 
 
 def merge_series_revisions(spark: SparkSession, source: Source, out_dir: OutDir = None) -> DataFrame:
@@ -105,7 +120,7 @@ def merge_series_revisions(spark: SparkSession, source: Source, out_dir: OutDir
     store = Store(spark, out_dir)
     table = start_point_table(store, source)
     table.upsert(point_changes(store, read_input(spark, source, "responses")))
-    return table.read().withColumn("value", F.col("value").cast("double"))
+    return current_series_points(spark, store.path).withColumn("value", F.col("value").cast("double"))
 
 
 def _rates_of_complete_years(spark: SparkSession, source: Source) -> DataFrame:

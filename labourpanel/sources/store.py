@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from labourpanel.operators.joins import split_by_keys
 from labourpanel.session import fresh_folder, observed
 from labourpanel.sources import files
 from labourpanel.sources.csv_files import replace_csv_table
@@ -38,6 +39,9 @@ OutDir = str | os.PathLike | None
 # outweigh the old one, so that rewriting costs no more than a constant factor.
 MAX_PATCHES = 100
 
+# From this size on, a second scan pays: it keeps the rows that no patch touches out of that join's shuffle.
+LARGE_TABLE_BYTES = 8 << 20
+
 # Kept beside every version's rows, so that a table can be read by its name alone.
 LAYOUT_FILE = "_layout.json"
 
@@ -85,9 +89,7 @@ class StoredTable:
         live = self._live()
         if not live:
             raise MissingInput(f"Table {self.path} has not been written.")
-        rows = self._load(live)
-        if self.key and len(live) > 1:
-            rows = _without_outdated(rows, self._load(live[1:]).select(*self.key, "version"))
+        rows = self._resolve(live) if self.key and len(live) > 1 else self._load(live)
         return rows.drop("version")
 
     def read_or_empty(self) -> DataFrame:
@@ -154,6 +156,13 @@ class StoredTable:
             raise ValueError(f"Table {self.path} has a version of unknown kind and must be written anew.")
         return [version.number for version in published if version.number >= base]
 
+    def _resolve(self, live: Sequence[int]) -> DataFrame:
+        replaced = self._load(live[1:]).select(*self.key, "version")
+        if files.size(self.spark, self._folder(live[0])) < LARGE_TABLE_BYTES:
+            return _without_outdated(self._load(live), replaced)
+        touched, untouched = split_by_keys(self._load(live[:-1]), replaced, self.key)
+        return _without_outdated(touched, replaced).unionByName(untouched).unionByName(self._load(live[-1:]))
+
     def _load(self, numbers: Sequence[int]) -> DataFrame:
         folders = [files.escape_glob(self._folder(number)) for number in numbers]
         rows = self.spark.read.load(folders, "parquet", schema=self.schema, basePath=self.path)
