@@ -9,7 +9,7 @@ whose box cannot beat that by more than the tolerance. Equal paths fall into one
 import math
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labourpanel.operators.joins import join_summary
@@ -18,6 +18,9 @@ from labourpanel.operators.paths import coordinates, squared_distance
 # Grids are skipped on the way down as long as no cell opens into more than this many.
 FAN_OUT = 128
 
+# A task weighs the cells of about this many queries, so more queries make more tasks and not larger ones.
+QUERIES_PER_TASK = 2048
+
 
 class _Grids:
     """Grid ``level`` has cells ``2^level`` times as wide as the finest, whose diagonal is ``margin``."""
@@ -48,11 +51,19 @@ class _Grids:
 
     def sub_cells(self, candidates: DataFrame, parent_level: int, level: int) -> DataFrame:
         path = coordinates("path", self.dimensions)
-        return candidates.groupBy(self.cell(parent_level).alias("open"), self.cell(level).alias("cell")).agg(
+        cells = candidates.groupBy(self.cell(parent_level).alias("open"), self.cell(level).alias("cell")).agg(
             F.min(F.struct("id", "path")).alias("member"),
-            F.array(*map(F.min, path)).alias("low"),
-            F.array(*map(F.max, path)).alias("high"),
+            *(F.min(x).alias(name) for name, x in zip(self.columns("low"), path)),
+            *(F.max(x).alias(name) for name, x in zip(self.columns("high"), path)),
         )
+        return self.spread(cells, "member.path", "member").withColumn("member", F.col("member.id"))
+
+    def columns(self, point: str) -> list[str]:
+        return [f"{point}_{place}" for place in range(self.dimensions)]
+
+    def spread(self, rows: DataFrame, path: str, point: str) -> DataFrame:
+        """A path as plain columns, which are read once per row and not again for every pair that it enters."""
+        return rows.withColumns(dict(zip(self.columns(point), coordinates(path, self.dimensions))))
 
 
 def near_neighbours(
@@ -67,23 +78,41 @@ def near_neighbours(
     """For each query, a candidate no farther than ``factor`` times the nearest one's distance plus ``margin``.
 
     Both inputs have a unique ``id`` and a ``path`` with entries from 0 to ``extent``. The result has ``id``,
-    ``neighbour`` and the true Euclidean ``distance``. ``candidates`` is read once per level, so store it first.
+    ``neighbour`` and the true Euclidean ``distance``. Both are read several times, so store them first.
     """
     grids = _Grids(dimensions, extent, margin)
-    path = coordinates("path", dimensions)
-    corners = zip(path, coordinates("low", dimensions), coordinates("high", dimensions))
+    path, member, lows, highs = (list(map(F.col, grids.columns(name))) for name in ("query", "member", "low", "high"))
+    corners = zip(path, lows, highs)
     to_box = F.sqrt(squared_distance(path, [F.greatest(low, F.least(x, high)) for x, low, high in corners]))
-    to_member = F.sqrt(squared_distance(path, coordinates("member.path", dimensions)))
+    to_member = F.sqrt(squared_distance(path, member))
     met_cell = F.col("cell").isNotNull()
-    seen = F.when(met_cell, F.struct(to_member.alias("distance"), F.col("member.id").alias("neighbour")))
-    is_promising = met_cell & (to_box * factor + margin < F.col("best.distance"))
-    # A query's closed cells become one row under a key of its own, which meets no cell and crowds no task.
-    still_open = F.when(is_promising, F.col("cell")).otherwise(F.xxhash64("id", F.lit("closed")))
+    seen = F.when(met_cell, F.struct(to_member.alias("distance"), F.col("member").alias("neighbour")))
+    # A cell is worth opening while the best distance so far is above its ``limit``.
+    limit = F.when(met_cell, to_box * factor + margin)
+    to_beat = F.coalesce("best.distance", F.lit(math.inf))
+    # Each query also asks for a cell of its own, which meets nothing and crowds no task. That row carries its path.
+    asked = F.explode(F.array_append("open", F.xxhash64("id", F.lit("closed"))))
+    still_open = F.filter("options", lambda option: option["limit"] < to_beat)["cell"]
+    tasks = max(math.ceil(queries.count() / QUERIES_PER_TASK), queries.sparkSession.sparkContext.defaultParallelism)
 
     nothing_yet = F.lit(None).cast(f"struct<distance: double, neighbour: {dict(candidates.dtypes)['id']}>")
-    frontier = queries.select("id", "path", nothing_yet.alias("best"), grids.cell(grids.top).alias("open"))
+    frontier = queries.select("id", "path", nothing_yet.alias("best"), F.array(grids.cell(grids.top)).alias("open"))
+    frontier = frontier.repartition(tasks, "id")
     for parent_level, level in pairwise(grids.descent(candidates, fan_out)):
-        met = join_summary(frontier, grids.sub_cells(candidates, parent_level, level), ["open"], "left")
-        met = met.withColumn("best", F.min(F.least("best", seen)).over(Window.partitionBy("id")))
-        frontier = met.select("id", "path", "best", still_open.alias("open")).distinct()
-    return frontier.select("id", "best.neighbour", "best.distance").dropna().distinct()
+        cells = grids.sub_cells(candidates, parent_level, level)
+        met = join_summary(grids.spread(frontier, "path", "query").withColumn("open", asked), cells, ["open"], "left")
+        # Most cells lie wholly beyond the best distance. They are dropped before anything is sorted or shuffled.
+        within_reach = met.filter(~met_cell | (to_box <= to_beat)).select(
+            "id",
+            F.when(~met_cell, F.col("path")).alias("path"),
+            F.least("best", seen).alias("best"),
+            F.when(limit < to_beat, F.struct("cell", limit.alias("limit"))).alias("option"),
+        )
+        by_query = within_reach.repartition(tasks, "id").groupBy("id")
+        weighed = by_query.agg(
+            F.first("path", ignorenulls=True).alias("path"),
+            F.min("best").alias("best"),
+            F.collect_list("option").alias("options"),
+        )
+        frontier = weighed.select("id", "path", "best", still_open.alias("open"))
+    return frontier.select("id", "best.neighbour", "best.distance").dropna()

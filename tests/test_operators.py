@@ -86,6 +86,14 @@ def test_near_neighbours_keep_their_bound(spark, factor, fan_out):
         assert distance <= factor * distances[query].min() + 0.005
 
 
+def test_more_queries_make_more_tasks_rather_than_larger_ones(spark):
+    queries = spark.range(30_000).withColumn("path", F.array(F.col("id") % 100 + 0.25))
+    candidates = spark.range(10).withColumn("path", F.array(F.col("id") * 10.0 + 5))
+    matches = near_neighbours(queries, candidates, 1, 100).withColumn("task", F.spark_partition_id()).toArrow()
+    assert np.bincount(matches["task"]).max() < 2500
+    assert_rows(matches.select(["id", "neighbour"]), [(query, query % 100 // 10) for query in range(30_000)])
+
+
 def test_narrowing_broadcasts_only_within_its_limit(spark):
     rows, wanted = spark.range(10), spark.range(3)
     assert narrow_to(rows, wanted, "id", limit=3).count() == 3
