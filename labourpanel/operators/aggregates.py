@@ -50,9 +50,17 @@ def annual_mean(totals: DataFrame, where: Column | None = None) -> Exact:
     return Exact.quotient(total, figures, decimal_places(totals.schema["total"].dataType))
 
 
-def pivot_measures(totals: DataFrame, measures: Sequence[str]) -> list[Column]:
-    """Aggregates: one packed :func:`annual_mean` for each value of ``measure``, named after it."""
-    return [annual_mean(totals, F.col("measure") == name).pack().alias(name) for name in measures]
+def pivot_measures(measures: Sequence[str]) -> list[Column]:
+    """Aggregates: for each value of ``measure``, the ``<measure>_total`` of ``value`` and its ``<measure>_figures``."""
+    values = {name: F.when(F.col("measure") == name, F.col("value")) for name in measures}
+    parts = {"total": F.sum, "figures": F.count}
+    return [parts[part](value).alias(f"{name}_{part}") for name, value in values.items() for part in parts]
+
+
+def measure_mean(pivoted: DataFrame, measure: str) -> Exact:
+    """The unweighted mean of one measure in a row of :func:`pivot_measures`; null if it has no figures."""
+    total, figures = f"{measure}_total", f"{measure}_figures"
+    return Exact.quotient(F.col(total), F.col(figures), decimal_places(pivoted.schema[total].dataType))
 
 
 def period_means(yearly: DataFrame, keys: Sequence[str], value: str, periods: Mapping[str, Years]) -> DataFrame:

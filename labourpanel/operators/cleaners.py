@@ -7,13 +7,13 @@ one row per key and year rather than every copy of every cell.
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from labourpanel.functions.exact import Exact, round_even, unrounded
 from labourpanel.functions.parsing import coerce_number, coerce_year
 from labourpanel.functions.units import THOUSAND, annualise, per_capita, percent_of, scale_count, share_to_count
-from labourpanel.operators.aggregates import annual_mean, annual_totals, pivot_measures
+from labourpanel.operators.aggregates import annual_mean, annual_totals, measure_mean, pivot_measures
 from labourpanel.operators.harmonise import (
     AMBIGUOUS,
     classify_measures,
@@ -51,15 +51,17 @@ def _typed_cells(cells: DataFrame) -> DataFrame:
 
 
 def cell_totals(cells: DataFrame, *datasets: str) -> DataFrame:
-    """What the cleaners of industry cubes work on: annual totals per dataset, area, industry label and ``measure``.
+    """What the cleaners of industry cubes work on: annual totals per dataset, area and industry label.
 
-    A ``wording`` that reads as both wage bill and headcount is kept apart, with its number of ``cells``.
+    The wage ``bill`` and the ``heads`` stand side by side; outside the wage cubes, every figure counts heads.
+    A ``wording`` that reads as both is kept apart, with its number of ``cells``.
     """
-    measure = F.when(F.col("dataset") == "wages", classify_measures(F.col("contents"), WAGE_MEASURES))
+    by_wording = classify_measures(F.col("contents"), WAGE_MEASURES)
+    measure = F.when(F.col("dataset") == "wages", by_wording).otherwise("heads")
     marked = _typed_cells(cells.filter(F.col("dataset").isin(*datasets))).withColumn("measure", measure)
     wording = F.when(F.col("measure").contains(AMBIGUOUS), F.col("contents")).alias("wording")
-    alike = marked.groupBy("dataset", "area_id", "year", F.col("industry").alias("industry_code"), "measure", wording)
-    return alike.agg(F.sum("value").alias("total"), F.count("value").alias("figures"), F.count("*").alias("cells"))
+    alike = marked.groupBy("dataset", wording, "area_id", "year", F.col("industry").alias("industry_code"))
+    return alike.agg(*pivot_measures(list(WAGE_MEASURES)), F.count("*").alias("cells"))
 
 
 def _industry_totals(totals: DataFrame, dataset: str, years: Years) -> DataFrame:
@@ -87,6 +89,18 @@ def clean_annual_rate(cells: DataFrame, areas: DataFrame, years: Years = PANEL_Y
     return conform(rates, CLEAN_PANELS["unemployment_panel"], unemployment_rate=F.col("value"))
 
 
+def _wage_totals_by_name(totals: DataFrame, areas: DataFrame) -> DataFrame:
+    """One row per ``area`` name, year and industry label. Only areas that share a name are grouped again."""
+    is_shared = F.count("*").over(Window.partitionBy("area")) > 1
+    named = totals.join(_names(areas, "country", "currency").withColumn("is_shared", is_shared), "area_id")
+    namesakes = named.filter(F.col("is_shared")).groupBy("area", "year", "industry_code")
+    pooled = namesakes.agg(
+        *(F.min_by(name, "area_id").alias(name) for name in ("country", "currency")),
+        *(F.sum(name).alias(name) for name in ("bill_total", "bill_figures", "heads_total", "heads_figures")),
+    )
+    return named.filter(~F.col("is_shared")).select(pooled.columns).union(pooled)
+
+
 def wages_from_wage_bill(
     totals: DataFrame,
     areas: DataFrame,
@@ -96,13 +110,10 @@ def wages_from_wage_bill(
     fallback_factor: Decimal | None = FALLBACK_PPP_FACTOR,
 ) -> DataFrame:
     """Annual wages per person from the bills and headcounts in :func:`cell_totals`, in local currency and dollars."""
-    measured = _industry_totals(totals, "wages", years).filter(F.col("measure").isin(*WAGE_MEASURES))
-    named = measured.filter(F.col("figures") > 0).join(_names(areas, "country", "currency"), "area_id")
-    wide = named.groupBy("area", "year", "industry_code").agg(
-        *(F.min_by(name, "area_id").alias(name) for name in ("country", "currency")),
-        *pivot_measures(named, list(WAGE_MEASURES)),
-    )
-    wages = wide.withColumn("wage", per_capita(Exact.unpack("bill"), Exact.unpack("heads")).pack())
+    measured = _industry_totals(totals, "wages", years).filter(F.col("bill_figures") + F.col("heads_figures") > 0)
+    wide = _wage_totals_by_name(measured, areas)
+    means = wide.withColumns({name: measure_mean(wide, name).pack() for name in WAGE_MEASURES})
+    wages = means.withColumn("wage", per_capita(Exact.unpack("bill"), Exact.unpack("heads")).pack())
     converted = ppp_convert(wages, factors, Exact.unpack("wage"), fallback_factor)
     return conform(
         harmonise_labels(converted, "industry_code", crosswalk),
@@ -117,8 +128,9 @@ def employment_from_breakdown(
     totals: DataFrame, areas: DataFrame, crosswalk: DataFrame, years: Years = PANEL_YEARS
 ) -> DataFrame:
     """Headcounts from :func:`cell_totals`, and shares of the breakdown's own total row, which is not their sum."""
+    heads = totals.withColumnsRenamed({"heads_total": "total", "heads_figures": "figures"})
     # Copies are already combined, so one shuffle by area and year can serve both the mean and the share.
-    named = _industry_totals(totals, "employment", years).join(_names(areas), "area_id").repartition("area", "year")
+    named = _industry_totals(heads, "employment", years).join(_names(areas), "area_id").repartition("area", "year")
     yearly = named.groupBy("area", "year", "industry_code").agg(annual_mean(named).pack().alias("thousands"))
     shares = ratio_to_benchmark(yearly, ["area"], "thousands", F.col("industry_code") == TOTAL_LABEL)
     return conform(
