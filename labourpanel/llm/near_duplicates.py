@@ -146,20 +146,30 @@ def _block_among(blocks: str) -> Column:
     return F.pmod(F.xxhash64("node"), F.col(blocks))
 
 
-def _foreign_weights(members: DataFrame, bodies: DataFrame, similarity: Similarity) -> Stored:
-    """Per node, how many of its shingle occurrences are also in a text of another class."""
+def _posting_lists(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
+    """Per chunk of texts, one row for each ``shingle``: its ``nodes``, and their ``lowest`` and ``highest`` label."""
+    for batch in chunks(batches):
+        sets = similarity.occurrences(batch["text"])
+        owners = np.repeat(np.arange(len(sets)), [len(members) for members in sets])
+        holders = {name: batch[name].take(owners) for name in ("node", "label")}
+        postings = pa.table({"shingle": np.concatenate(sets).view(np.int64), **holders})
+        by_shingle = postings.group_by("shingle", use_threads=False)
+        lists = by_shingle.aggregate([("node", "list"), ("label", "min"), ("label", "max")])
+        names = {"shingle": "shingle", "node_list": "nodes", "label_min": "lowest", "label_max": "highest"}
+        yield from lists.select(list(names)).rename_columns(list(names.values())).to_batches()
+
 
-    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches):
-            hashes = [members.view(np.int64) for members in similarity.occurrences(batch["text"])]
-            yield batch.select(["node", "label"]).append_column("shingles", pa.array(hashes, pa.list_(pa.int64())))
+def _foreign_weights(members: DataFrame, bodies: DataFrame, similarity: Similarity) -> Stored:
+    """Per node, how many of its shingle occurrences are also in a text of another class.
 
+    A shingle is looked up once per chunk of texts, however many of them hold it.
+    """
     texts = bodies.join(store(members.select("node", "label").distinct()).side, "node").select("node", "label", "text")
-    listed = materialise(texts.mapInArrow(explode, "node long, label long, shingles array<long>"))
-    postings = listed.select("node", "label", F.explode("shingles").alias("shingle"))
-    spread = postings.groupBy("shingle").agg((F.min("label") < F.max("label")).alias("crosses"))
+    layout = "shingle long, nodes array<long>, lowest long, highest long"
+    lists = materialise(texts.mapInArrow(lambda batches: _posting_lists(batches, similarity), layout))
+    spread = lists.groupBy("shingle").agg((F.min("lowest") < F.max("highest")).alias("crosses"))
     crossing = store(spread.where("crosses").select("shingle"))
-    foreign = postings.join(crossing.side, "shingle", "left_semi")
+    foreign = lists.join(crossing.side, "shingle", "left_semi").select(F.explode("nodes").alias("node"))
     return store(foreign.groupBy("node").agg(F.count("*").alias("foreign")))
 
 

@@ -99,3 +99,21 @@ def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     kept = near_duplicates.drop_near_duplicates(table)
     assert kept.columns == table.columns
     assert_rows(kept.select("doc_id", "text", "key"), [(*rows[n], "k") for n in (1, 3, 5)])
+
+
+def test_a_common_passage_is_looked_up_once_per_chunk_and_counts_for_every_text(spark, monkeypatch):
+    passage = " ".join(f"p{n}" for n in range(24))
+    rows = [(node, node // 100, f"{passage} class{node // 100}") for node in range(300)]
+    texts = spark.createDataFrame(rows, "node long, label long, text string").coalesce(1)
+    lookups, join = [], type(texts).join
+
+    def record_and_join(left, right, on=None, how=None):
+        joined = join(left, right, on, how)
+        if on == "shingle":
+            lookups.append(joined.count())
+        return joined
+
+    monkeypatch.setattr(type(texts), "join", record_and_join)
+    weights = near_duplicates._foreign_weights(texts.drop("text"), texts.drop("label"), near_duplicates.Similarity())
+    assert_rows(weights.rows, [(node, 20) for node in range(300)])
+    assert lookups == [20]
