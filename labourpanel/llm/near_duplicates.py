@@ -159,18 +159,26 @@ def _posting_lists(batches: Iterator[pa.RecordBatch], similarity: Similarity) ->
         yield from lists.select(list(names)).rename_columns(list(names.values())).to_batches()
 
 
+def _count_listings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per batch of posting lists, one row for each ``node``, with the number of lists that name it as ``foreign``."""
+    for batch in batches:
+        yield pa.record_batch(batch["nodes"].flatten().value_counts().flatten(), names=["node", "foreign"])
+
+
 def _foreign_weights(members: DataFrame, bodies: DataFrame, similarity: Similarity) -> Stored:
     """Per node, how many of its shingle occurrences are also in a text of another class.
 
-    A shingle is looked up once per chunk of texts, however many of them hold it.
+    A shingle is looked up once per chunk of texts, however many of them hold it. Its holders are counted inside their
+    lists, so a common passage never becomes a row for each of its shingles in each text.
     """
     texts = bodies.join(store(members.select("node", "label").distinct()).side, "node").select("node", "label", "text")
     layout = "shingle long, nodes array<long>, lowest long, highest long"
     lists = materialise(texts.mapInArrow(lambda batches: _posting_lists(batches, similarity), layout))
     spread = lists.groupBy("shingle").agg((F.min("lowest") < F.max("highest")).alias("crosses"))
     crossing = store(spread.where("crosses").select("shingle"))
-    foreign = lists.join(crossing.side, "shingle", "left_semi").select(F.explode("nodes").alias("node"))
-    return store(foreign.groupBy("node").agg(F.count("*").alias("foreign")))
+    holders = lists.join(crossing.side, "shingle", "left_semi").select("nodes")
+    partial = holders.mapInArrow(_count_listings, "node long, foreign long")
+    return store(partial.groupBy("node").agg(F.sum("foreign").alias("foreign")))
 
 
 def _remaining_tiles(members: DataFrame, bodies: DataFrame, similarity: Similarity) -> DataFrame:

@@ -8,3 +8,18 @@ def without_broadcasts(monkeypatch, settings):
     """Take the way that tables too large to broadcast take."""
     monkeypatch.setattr(frames, "BROADCAST_BYTES", -1)
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+
+@pytest.fixture
+def tallies(spark, monkeypatch):
+    """Each time that shared shingles are summed per text: how many rows go in, and for how many texts."""
+    frame_type, sizes = type(spark.range(0)), []
+    group_by = frame_type.groupBy
+
+    def record_and_group(rows, *keys):
+        if keys and set(rows.columns) - {"foreign"} == {"node"}:
+            sizes.append((rows.count(), rows.select("node").distinct().count()))
+        return group_by(rows, *keys)
+
+    monkeypatch.setattr(frame_type, "groupBy", record_and_group)
+    return sizes

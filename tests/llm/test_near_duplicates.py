@@ -1,6 +1,7 @@
 import random
 import re
 from collections import Counter
+from functools import reduce
 from itertools import combinations, permutations
 
 import numpy as np
@@ -117,3 +118,30 @@ def test_a_common_passage_is_looked_up_once_per_chunk_and_counts_for_every_text(
     weights = near_duplicates._foreign_weights(texts.drop("text"), texts.drop("label"), near_duplicates.Similarity())
     assert_rows(weights.rows, [(node, 20) for node in range(300)])
     assert lookups == [20]
+
+
+@pytest.mark.parametrize("holders, words", [(100, 24), (400, 204)])
+def test_a_common_passage_gives_one_row_per_text_however_long_it_is(spark, tallies, holders, words):
+    passage = " ".join(f"p{n}" for n in range(words))
+    rows = [(node, node, f"{passage} own{node}") for node in range(holders)]
+    texts = spark.createDataFrame(rows, "node long, label long, text string").coalesce(1)
+    weights = near_duplicates._foreign_weights(texts.drop("text"), texts.drop("label"), near_duplicates.Similarity())
+    assert_rows(weights.rows, [(node, words - 4) for node in range(holders)])
+    assert tallies == [(holders, holders)]
+
+
+def test_shared_shingles_add_up_over_tasks_and_batches(spark, settings, without_broadcasts):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = [(node, node // 4, f"{text(node // 6, 30)} {'la ' * node} {text(100 + node, 9)}") for node in range(40)]
+
+    def bag(content):
+        words = content.split()
+        return Counter(tuple(words[start : start + 5]) for start in range(len(words) - 4))
+
+    def elsewhere(label):
+        return reduce(Counter.__or__, (bag(content) for _, other, content in rows if other != label))
+
+    texts = spark.createDataFrame(rows, "node long, label long, text string")
+    weights = near_duplicates._foreign_weights(texts.drop("text"), texts.drop("label"), near_duplicates.Similarity())
+    assert_rows(weights.rows, [(node, (bag(content) & elsewhere(label)).total()) for node, label, content in rows])
