@@ -72,6 +72,15 @@ def test_only_verified_near_copies_with_one_label_count_as_one_example(spark):
     assert sorted(row.doc_id for row in examples.collect()) == [*range(40), 40, 43]
 
 
+def test_examples_with_a_common_passage_all_stay_and_are_weighed_in_one_row_each(spark, tallies):
+    rows = [(n, f"{text(1, 100)} {text(100 + n, 20)}") for n in range(300)]
+    labels = frame(spark, LABELS, [(n, 1) for n in range(300)])
+    examples = toxicity._sample_examples(documents(spark, rows), labels, 1000)
+    assert sorted(row.doc_id for row in examples.collect()) == [*range(300)]
+    ((summed, texts),) = tallies
+    assert summed == texts > 100
+
+
 def test_odd_rows_and_labels_under_tight_bounds(spark):
     rows, labels = labelled_corpus()
     labels += [(None, 1), (9001, None), (9002, 0), (9009, 0), (7, 0), (7, 1)]
