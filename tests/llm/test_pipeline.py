@@ -32,3 +32,14 @@ def test_every_stage_takes_effect_on_odd_rows_and_survives_an_empty_table(spark,
     assert set(ids["mixing"]) < set(ids["decontamination"]) and ids["mixing"].count(9004) == 2
     assert ids["sharding"] == ids["mixing"]
     assert docs.select("shard").distinct().count() == 24
+
+
+def test_a_common_passage_drops_no_document_and_is_weighed_in_one_row_per_text(spark, tmp_path, tallies):
+    docs = documents(spark, [(n, f"{text(1, 100)} {text(100 + n, 20)}") for n in range(300)])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    frame(spark, LABELS, [(n, 0) for n in range(300)]).write.parquet(str(tmp_path / "labels.parquet"))
+    for stage in (corpus_pipeline.drop_toxic, corpus_pipeline.drop_copies):
+        docs = materialise(stage(spark, docs, str(tmp_path)))
+        assert docs.count() == 300
+        summed, texts = tallies.pop()
+        assert summed == texts > 100
